@@ -304,8 +304,8 @@ SELECT account_id, name, count(*) AS n, min(unit_price) AS min_price, max(unit_p
   avg(CAST(unit_price AS DOUBLE)) AS mean_price,
   arg_min(transaction_date, (unit_price, transaction_date, item_id)) AS min_date,
   arg_min(transaction_date, (-unit_price, transaction_date, item_id)) AS max_date,
-  arg_min({'m': location_name}, (unit_price, transaction_date, item_id)).m AS min_merchant,
-  arg_min({'m': location_name}, (-unit_price, transaction_date, item_id)).m AS max_merchant
+  arg_min({{'m': location_name}}, (unit_price, transaction_date, item_id)).m AS min_merchant,
+  arg_min({{'m': location_name}}, (-unit_price, transaction_date, item_id)).m AS max_merchant
 FROM r GROUP BY 1, 2
 """
 
