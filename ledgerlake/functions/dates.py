@@ -44,7 +44,7 @@ def day_first_date(text: Column) -> Column:
     """
     return F.when(
         text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
-        F.try_to_date(text, F.lit("d/M/yyyy")),
+        F.try_to_date(text, "d/M/yyyy"),
     )
 
 

@@ -23,6 +23,7 @@ from ledgerlake.functions.text import (
 )
 from ledgerlake.operators.ranking import position_within, top_k_within, totals_within
 from ledgerlake.operators.views import (
+    CASH_LEDGER_SQL,
     CASH_VIEW_SQL,
     cash_ledger,
     filter_ledger,
