@@ -14,6 +14,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlake.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def intake_messages_job(spark: SparkSession, root: str) -> DataFrame:
     return intake_messages(read_table(spark, root, "messages"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _unescape(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else html.unescape(t))
 
