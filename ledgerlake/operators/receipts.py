@@ -142,7 +142,7 @@ def repair_recurrence(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     items = F.coalesce(F.col("tx.itens"), F.array())
     n0 = F.coalesce(integer(F.col("tx.quantidade_parcelas")), F.lit(1))
     first_qty = F.filter(items, lambda it: number(it["quantidade"]) > 1)
-    from_items = number(F.element_at(first_qty, 1)["quantidade"]).cast("int")
+    from_items = number(F.try_element_at(first_qty, F.lit(1))["quantidade"]).cast("int")
     n1 = F.when(n0 <= 1, F.coalesce(from_items, n0)).otherwise(n0)
     n2 = F.when(n1 <= 1, F.coalesce(_count_from_text(text), n1)).otherwise(n1)
     rec = rec.withColumn("_n", n2).withColumn("_nums", _text_numbers(text))
