@@ -308,7 +308,7 @@ def normalize_terms_job(spark: SparkSession, root: str) -> DataFrame:
 BROADCAST_LIMIT_ROWS = 100_000
 
 
-def _small_dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+def small_dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
     """Broadcast a dimension only after checking its size; otherwise leave the join to the planner."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
@@ -326,7 +326,7 @@ def categorize_merchants(transactions: DataFrame, rules: DataFrame) -> DataFrame
     t = transactions.filter(F.col("location_name").isNotNull()).select(
         "account_id", "id", F.lower(F.col("location_name")).alias("_loc")
     )
-    hits = t.join(_small_dimension(r), F.regexp_like(F.col("_loc"), F.col("_pattern")))
+    hits = t.join(small_dimension(r), F.regexp_like(F.col("_loc"), F.col("_pattern")))
     best = hits.groupBy("account_id", "id").agg(
         F.min(F.struct("priority", F.lower(F.col("keyword")).alias("_k"), "keyword", "macro", "category")).alias("w")
     )
@@ -356,7 +356,7 @@ def check_taxonomy(items: DataFrame, transactions: DataFrame, taxonomy: DataFram
         F.col("transaction_type").alias("_type"), _taxonomy_key(F.col("macro")).alias("_macro"),
         _taxonomy_key(F.col("category")).alias("_cat"),
     ).distinct().withColumn("_ok", F.lit(True))
-    j = it.join(_small_dimension(allowed), ["_type", "_macro", "_cat"], "left")
+    j = it.join(small_dimension(allowed), ["_type", "_macro", "_cat"], "left")
     ok = F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("_macro") != "") & (F.col("_cat") != "")
     return j.select("account_id", "id", ok.alias("allowed"))
 
