@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fold_ascii, trim_ws
@@ -196,3 +196,33 @@ def learn_item_categories(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def learn_item_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return learn_item_categories(read_table(spark, root, "transaction_items"), read_table(spark, root, "taxonomy"))
+
+
+def replay_actions(settlement: Settlement) -> DataFrame:
+    """Apply payments and invoice payments in recorded order, one round per conflicting action.
+
+    Round *r* applies the *r*-th request of every installment and of every
+    invoice (by created_at, then action_id) to the ledger left by round *r − 1*,
+    so a second payment of an anticipated installment settles it, and repeats of
+    settled rows do nothing, exactly as one-at-a-time processing would. The
+    number of rounds is the largest number of requests for one key, a single
+    aggregated number; each round's tables are checkpointed to cut lineage.
+    """
+    spark = settlement.transactions.sparkSession
+    checkpoint_root(spark)
+    by_inst = Window.partitionBy("account_id", "installment_id").orderBy("created_at", "action_id")
+    by_invoice = Window.partitionBy("account_id", "month", "bank", F.coalesce(F.col("variant"), F.lit(""))).orderBy(
+        "created_at", "action_id")
+    pays = settlement.payments.filter(F.col("payment_date").isNotNull()).withColumn("_round", F.row_number().over(by_inst))
+    invs = settlement.invoice_payments.withColumn("_round", F.row_number().over(by_invoice))
+    rounds = pays.select("_round").unionByName(invs.select("_round")).agg(F.max("_round")).first()[0] or 0
+    tx, inst = settlement.transactions, settlement.installments
+    for r in range(1, rounds + 1):
+        step = Settlement(tx, inst, pays.filter(F.col("_round") == r).drop("_round"),
+                          invs.filter(F.col("_round") == r).drop("_round"), settlement.credit_cards)
+        tx, inst = step.transactions_after().checkpoint(), step.installments_after().checkpoint()
+    return inst.withColumn("rounds", F.lit(rounds))
+
+
+def replay_actions_job(spark: SparkSession, root: str) -> DataFrame:
+    return replay_actions(settlement_from(spark, root))
