@@ -38,7 +38,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 4)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 4)
+        return None if math.isnan(v) else _Approx(v)
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
@@ -50,8 +50,21 @@ def _norm(v):
     return v
 
 
+class _Approx(float):
+    """A double compared with a small tolerance, sorted on a coarse value."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-6)
+
+    def __hash__(self):
+        return hash(round(float(self), 3))
+
+    def __repr__(self):
+        return repr(float(self))
+
+
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{float(x):.3f}" if isinstance(x, _Approx) else str(x)) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
