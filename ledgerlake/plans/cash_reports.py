@@ -352,7 +352,7 @@ def spend_breakdown(cash: DataFrame, month, by: str = "macro_category") -> DataF
     per_account = Window.partitionBy("account_id")
     return groups.select(
         "account_id", "value", "amount",
-        (F.col("amount") * 100 / F.sum("amount").over(per_account)).cast("double").alias("share"),
+        F.try_divide(F.col("amount") * 100, F.sum("amount").over(per_account)).cast("double").alias("share"),
         F.row_number().over(per_account.orderBy(F.col("amount").desc(), F.col("value"))).cast("int").alias("rank"),
     )
 
