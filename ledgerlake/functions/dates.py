@@ -25,6 +25,19 @@ def cash_month(text: Column) -> Column:
     )
 
 
+def cash_month_is(text: Column, month) -> Column:
+    """``cash_month(text) == month`` written as a text equality the parquet scan can use.
+
+    A readable ``MM/YYYY`` text names exactly one month, and that month formats
+    back to exactly that text, so the two predicates select the same rows.
+    """
+    if isinstance(month, Column):
+        return cash_month(text) == month
+    if isinstance(month, str):
+        month = dt.date.fromisoformat(month)
+    return text == F.lit(f"{month.month:02d}/{month.year:04d}")
+
+
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import as_date, cash_month
+from ledgerlake.functions.dates import as_date, cash_month, cash_month_is
 from ledgerlake.functions.text import (
     BENEFIT_BANK_WORDS,
     benefit_cash_rule_sql,
@@ -71,7 +71,7 @@ def _d(value) -> str:
 
 def pending_bills(joined: DataFrame, month, as_of=defaults.AS_OF, transaction_id: int | None = None) -> DataFrame:
     """Pending installments of a cash month by due date, flagging overdue ones."""
-    rows = joined.filter((F.col("i.payment_status") == "PENDING") & (cash_month(F.col("i.month")) == as_date(month)))
+    rows = joined.filter((F.col("i.payment_status") == "PENDING") & (cash_month_is(F.col("i.month"), month)))
     if transaction_id is not None:
         rows = rows.filter(F.col("i.transaction_id") == F.lit(transaction_id))
     rows = rows.select(
@@ -129,7 +129,7 @@ def card_invoices(pending: DataFrame) -> DataFrame:
 def _pending_rows(joined: DataFrame, month, as_of) -> DataFrame:
     """pending_bills without the due rank, for reports that only group the rows."""
     return joined.filter(
-        (F.col("i.payment_status") == "PENDING") & (cash_month(F.col("i.month")) == as_date(month))
+        (F.col("i.payment_status") == "PENDING") & (cash_month_is(F.col("i.month"), month))
     ).select(
         F.col("i.account_id").alias("account_id"),
         F.col("i.id").alias("inst_id"),
@@ -147,7 +147,7 @@ def card_invoices_job(spark: SparkSession, root: str) -> DataFrame:
 
 def payables_summary(joined: DataFrame, month) -> DataFrame:
     """Expected and still-pending totals per account and type for a cash month."""
-    rows = joined.filter((F.col("i.payment_status") != "CANCELED") & (cash_month(F.col("i.month")) == as_date(month)))
+    rows = joined.filter((F.col("i.payment_status") != "CANCELED") & (cash_month_is(F.col("i.month"), month)))
     return rows.groupBy(F.col("i.account_id").alias("account_id"), F.col("t.transaction_type").alias("transaction_type")).agg(
         F.sum("i.amount").cast(SUM).alias("expected_total"),
         _sum_if(F.col("i.payment_status") == "PENDING", F.col("i.amount")).alias("pending_total"),
@@ -192,7 +192,7 @@ def cash_flow_statement(joined: DataFrame, month) -> DataFrame:
         F.row_number().over(per_tx.orderBy(F.col("i.id"))).alias("position"),
         F.count("*").over(per_tx).cast("int").alias("plan_size"),
     )
-    rows = numbered.filter((F.col("i.payment_status") != "CANCELED") & (cash_month(F.col("i.month")) == as_date(month)))
+    rows = numbered.filter((F.col("i.payment_status") != "CANCELED") & (cash_month_is(F.col("i.month"), month)))
     return rows.select(
         F.col("i.account_id").alias("account_id"),
         F.col("i.id").alias("inst_id"),
@@ -219,7 +219,7 @@ def cash_flow_statement_job(spark: SparkSession, root: str) -> DataFrame:
 
 def statement_balances(joined: DataFrame, month) -> DataFrame:
     """Realised and forecast balances of the statement, plus the wallet balance."""
-    rows = joined.filter((F.col("i.payment_status") != "CANCELED") & (cash_month(F.col("i.month")) == as_date(month)))
+    rows = joined.filter((F.col("i.payment_status") != "CANCELED") & (cash_month_is(F.col("i.month"), month)))
     rows = rows.select(
         F.col("i.account_id").alias("account_id"),
         F.col("i.amount").alias("amount"),

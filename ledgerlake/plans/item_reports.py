@@ -9,6 +9,8 @@ large account's distinct values are never shuffled row by row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,15 @@ def _items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _in_month(items: DataFrame, month) -> DataFrame:
-    return items.filter(F.col("purchase_month") == as_date(month))
+    """Lines bought in ``month``, as a date range the transactions scan can use to skip row groups."""
+    first = as_date(month)
+    return items.filter((F.col("transaction_date") >= first) & (F.col("transaction_date") < F.add_months(first, 1)))
 
 
 def _in_period(items: DataFrame, period) -> DataFrame:
     if isinstance(period, int):
-        return items.filter(F.year("purchase_month") == F.lit(period))
+        return items.filter((F.col("transaction_date") >= F.lit(dt.date(period, 1, 1)))
+                            & (F.col("transaction_date") <= F.lit(dt.date(period, 12, 31))))
     return _in_month(items, period)
 
 
