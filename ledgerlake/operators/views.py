@@ -21,9 +21,11 @@ from ledgerlake.functions.text import (
     benefit_cash_rule,
     benefit_items_rule,
     benefit_statement_rule,
+    benefit_cash_rule_sql,
     report_name,
     report_name_sql,
-    benefit_cash_rule_sql,
+    strict_name,
+    strict_name_sql,
 )
 
 def _zero() -> Column:
@@ -188,3 +190,22 @@ WHERE t.transaction_type = 'DESPESA'
 
 CASH_LEDGER_SQL = CASH_VIEW_SQL
 ITEM_LEDGER_SQL = ITEM_VIEW_SQL
+
+
+def normalize_names(transactions: DataFrame, credit_cards: DataFrame) -> DataFrame:
+    """Report and strict forms of every distinct merchant name and card bank.
+
+    Names are de-duplicated before cleaning, so each spelling is cleaned once
+    however many rows carry it (a partial aggregate on every executor first).
+    """
+    names = transactions.select(F.lit("location_name").alias("source"), F.col("location_name").alias("raw")).unionByName(
+        credit_cards.select(F.lit("card_bank").alias("source"), F.col("bank").alias("raw"))
+    ).distinct()
+    return names.select("source", "raw", report_name(F.col("raw")).alias("report"), strict_name(F.col("raw")).alias("strict"))
+
+
+NORMALIZE_NAMES_SQL = f"""
+WITH n AS (SELECT DISTINCT 'location_name' AS source, location_name AS raw FROM transactions
+           UNION SELECT DISTINCT 'card_bank', bank FROM credit_cards)
+SELECT source, raw, {report_name_sql('raw')} AS report, {strict_name_sql('raw')} AS strict FROM n
+"""

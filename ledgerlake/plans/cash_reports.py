@@ -24,12 +24,14 @@ from ledgerlake.functions.text import (
 from ledgerlake.operators.ranking import position_within, top_k_within, totals_within
 from ledgerlake.operators.views import (
     CASH_LEDGER_SQL,
+    NORMALIZE_NAMES_SQL,
     CASH_VIEW_SQL,
     cash_ledger,
     filter_ledger,
     flag_benefit,
     liquid,
     live_installments_with_parent,
+    normalize_names,
 )
 from ledgerlake.plans import defaults
 from ledgerlake.sources.tables import read_table
@@ -662,6 +664,10 @@ def filter_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return sliced.select("account_id", "inst_id")
 
 
+def normalize_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return normalize_names(read_table(spark, root, "transactions"), read_table(spark, root, "credit_cards"))
+
+
 def flag_benefit_job(spark: SparkSession, root: str) -> DataFrame:
     return flag_benefit(read_table(spark, root, "transactions"))
 
