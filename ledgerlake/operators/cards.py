@@ -36,12 +36,20 @@ def attach_card_rules(transactions: DataFrame, credit_cards: DataFrame) -> DataF
     """Add ``card_id``, ``closing_day`` and ``due_day`` of each transaction's registered card.
 
     Bank and variant match ignoring case, a NULL variant counting as ''. The
-    result keeps every transaction column; unmatched rows get NULLs.
+    result keeps every transaction column; unmatched rows get NULLs. Rows
+    without a card never take part in the join: they would all hash to one key
+    per account, and they cannot match anyway. A hot (account, card) key on the
+    transaction side is left to AQE's skew-join split, since the registry side
+    of each key is a single row.
     """
-    t = transactions.withColumn("_bank", F.lower(F.col("card_bank"))).withColumn(
-        "_variant", _variant_key(F.col("card_variant"))
+    carded = transactions.filter(F.col("card_bank").isNotNull())
+    t = carded.withColumn("_bank", F.lower(F.col("card_bank"))).withColumn("_variant", _variant_key(F.col("card_variant")))
+    joined = t.join(card_lookup(credit_cards), ["account_id", "_bank", "_variant"], "left").drop("_bank", "_variant")
+    cardless = transactions.filter(F.col("card_bank").isNull()).select(
+        "*", F.lit(None).cast("bigint").alias("card_id"), F.lit(None).cast("int").alias("closing_day"),
+        F.lit(None).cast("int").alias("due_day"),
     )
-    return t.join(card_lookup(credit_cards), ["account_id", "_bank", "_variant"], "left").drop("_bank", "_variant")
+    return joined.unionByName(cardless)
 
 
 def attach_card_rules_job(spark: SparkSession, root: str) -> DataFrame:
@@ -84,13 +92,15 @@ def resolve_cards(receipts: DataFrame, credit_cards: DataFrame, bank_col: str =
     """Decide whether a named card is one registered card of the account, several, or none.
 
     Candidates are the account's cards whose cleaned bank contains the cleaned
-    search bank or is contained in it. The join is an equi-join on account_id
-    with a ``contains`` predicate, so the work per account is its receipts times
-    its cards (about two); no cross product across accounts is formed.
+    search bank or is contained in it. The ``contains`` join runs on the
+    distinct (account, search bank, search variant) keys only, an equi-join on
+    account_id against about two cards each; the verdicts are then joined back
+    to the rows by equality, so many rows naming one card cost one match.
     """
-    r = receipts.select(
+    rows = receipts.select(
         *keys, _search_key(F.col(bank_col)).alias("_sb"), _search_key(F.col(variant_col)).alias("_sv")
     )
+    r = rows.select("account_id", "_sb", "_sv").distinct()
     cards = credit_cards.select(
         F.col("account_id").alias("_acct"), F.col("id").alias("_cid"),
         _search_key(F.col("bank")).alias("_cb"), _search_key(F.col("variant")).alias("_cv"),
@@ -103,7 +113,7 @@ def resolve_cards(receipts: DataFrame, credit_cards: DataFrame, bank_col: str =
     single_ok = (F.col("_sv") == "") | (
         (F.col("_cv") != "") & (F.col("_cv").contains(F.col("_sv")) | F.col("_sv").contains(F.col("_cv")))
     )
-    agg = cand.groupBy(*keys).agg(
+    agg = cand.groupBy("account_id", "_sb", "_sv").agg(
         F.count("_cid").alias("_n"),
         F.min_by("_cid", F.col("_cid")).alias("_only"),
         F.max(F.when(F.col("_cid").isNotNull(), single_ok)).alias("_single_ok"),
@@ -119,7 +129,8 @@ def resolve_cards(receipts: DataFrame, credit_cards: DataFrame, bank_col: str =
         F.when((F.col("_n") == 1) & F.col("_single_ok"), F.col("_only"))
         .when((F.col("_n") > 1), F.col("_exact"))
     )
-    return agg.select(*keys, resolution.alias("resolution"), card_id.alias("card_id"))
+    verdicts = agg.select("account_id", "_sb", "_sv", resolution.alias("resolution"), card_id.alias("card_id"))
+    return rows.join(verdicts, ["account_id", "_sb", "_sv"], "left").select(*keys, "resolution", "card_id")
 
 
 def resolve_cards_job(spark: SparkSession, root: str) -> DataFrame:

@@ -283,22 +283,20 @@ def recent_entries_job(spark: SparkSession, root: str) -> DataFrame:
 # Dashboard headline and wallet
 # ---------------------------------------------------------------------------
 
-def _first_live_installment(cash: DataFrame) -> DataFrame:
-    """The lowest-id live installment of each transaction, anywhere in the ledger."""
-    return cash.groupBy("account_id", "transaction_id").agg(F.min("inst_id").alias("_first_inst"))
+def _with_once_flag(cash: DataFrame) -> DataFrame:
+    """Flag each transaction's lowest-id live installment anywhere in the ledger.
 
-
-def _with_once_flag(rows: DataFrame, cash: DataFrame) -> DataFrame:
-    first = _first_live_installment(cash)
-    return rows.join(first, ["account_id", "transaction_id"], "left").withColumn(
-        "_once", F.col("inst_id") == F.col("_first_inst")
-    )
+    A window over (account_id, transaction_id) needs no shuffle of its own: the
+    cash view comes out of a join on exactly those keys. Callers filter by period
+    after this, so the lowest id is taken over all months.
+    """
+    per_tx = Window.partitionBy("account_id", "transaction_id")
+    return cash.withColumn("_once", F.col("inst_id") == F.min("inst_id").over(per_tx))
 
 
 def month_kpis(cash: DataFrame, month) -> DataFrame:
     """Liquid realised, pending and total income and expense of a cash month."""
-    rows = liquid(cash).filter(F.col("month") == as_date(month))
-    rows = _with_once_flag(rows, cash)
+    rows = _with_once_flag(liquid(cash)).filter(F.col("month") == as_date(month))
     inc, exp = _is("transaction_type", "RECEITA"), _is("transaction_type", "DESPESA")
     paid, pend = _is("payment_status", "PAID"), _is("payment_status", "PENDING")
     out = rows.groupBy("account_id").agg(
@@ -471,7 +469,7 @@ def card_share_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_discounts(cash: DataFrame, year: int) -> DataFrame:
     """Monthly liquid discounts and their running totals, as reported and once per transaction."""
-    rows = _with_once_flag(liquid(cash).filter(F.year("month") == F.lit(year)), cash)
+    rows = _with_once_flag(liquid(cash)).filter(F.year("month") == F.lit(year))
     monthly = rows.groupBy("account_id", "month").agg(
         F.sum("discount_applied").cast(SUM).alias("discount_as_reported"),
         _sum_if(F.col("_once"), F.col("discount_applied")).alias("discount_once"),
