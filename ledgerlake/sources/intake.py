@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, spread
 
 
 def intake_messages(messages: DataFrame, allowed_ids=()) -> DataFrame:
@@ -66,7 +66,7 @@ def page_text(markup: Column) -> Column:
 
 
 def pages_to_text(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", page_text(F.col("html")).alias("text"))
+    return spread(pages).select("page_id", "url", page_text(F.col("html")).alias("text"))
 
 
 def pages_to_text_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, spread
 
 _JSON_OPTS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
@@ -41,26 +41,48 @@ EXTRACTION_SCHEMA = (
 )
 
 
+_COMMENT = r"(?<![:\"/])//[^\r\n]*"
+_PY_LITERAL = r":( ?)(False|True|None)"
+
+
 def json_text(reply: Column) -> Column:
-    """First '{' to last '}', line comments stripped, Python literals rewritten; NULL without braces."""
-    cut = F.regexp_extract(reply, r"(?s)\{.*\}", 0)
-    s = F.when(cut != "", cut)
-    s = F.regexp_replace(s, r"(?<![:\"/])//[^\r\n]*", "")
+    """First '{' to last '}', line comments stripped, Python literals rewritten; NULL without braces.
+
+    The rewrites run only on texts that contain what they rewrite, so most
+    replies pay for one extraction pass.
+    """
+    s = F.nullif(F.regexp_extract(reply, r"(?s)\{.*\}", 0), F.lit(""))
+    s = F.when(s.contains("//"), F.regexp_replace(s, _COMMENT, "")).otherwise(s)
+    fixed = s
     for py, js in (("False", "false"), ("True", "true"), ("None", "null")):
-        s = F.regexp_replace(s, f":( ?){py}", f":$1{js}")
-    return s
+        fixed = F.regexp_replace(fixed, f":( ?){py}", f":$1{js}")
+    return F.when(s.rlike(_PY_LITERAL), fixed).otherwise(s)
 
 
 def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one well-formed JSON object, whatever its fields."""
     parsed = F.from_json(text, "_corrupt STRING", {**_JSON_OPTS, "columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(text.isNotNull() & parsed.isNotNull() & parsed["_corrupt"].isNull(), F.lit(False))
+    return F.coalesce(parsed["_corrupt"].isNull() & text.isNotNull(), F.lit(False))
+
+
+def parse_with(text: Column, schema: str) -> Column:
+    """Parse ``text`` with ``schema`` plus a corrupt-record field ``_corrupt``."""
+    return F.from_json(text, f"{schema}, _corrupt STRING", {**_JSON_OPTS, "columnNameOfCorruptRecord": "_corrupt"})
+
+
+def parsed_ok(text: Column, parsed: Column) -> Column:
+    """Valid when the shaped parse succeeded, or (rarely) when only the shape did not fit."""
+    return F.coalesce(
+        text.isNotNull() & parsed.isNotNull() & (parsed["_corrupt"].isNull() | is_json_object(text)), F.lit(False)
+    )
 
 
 def parse_payloads(replies: DataFrame) -> DataFrame:
     """Recovered JSON text of each reply, whether it parses, and its transaction count."""
-    rows = replies.filter(F.col("reply_text").isNotNull()).withColumn("json_text", json_text(F.col("reply_text")))
-    rows = rows.withColumn("parsed", is_json_object(F.col("json_text")))
-    txs = F.from_json(F.col("json_text"), "transacoes ARRAY<STRING>", _JSON_OPTS)["transacoes"]
+    rows = spread(replies.filter(F.col("reply_text").isNotNull())).withColumn("json_text", json_text(F.col("reply_text")))
+    rows = rows.withColumn("_p", parse_with(F.col("json_text"), "transacoes ARRAY<STRING>"))
+    rows = rows.withColumn("parsed", parsed_ok(F.col("json_text"), F.col("_p")))
+    txs = F.col("_p.transacoes")
     return rows.select(
         "account_id", "message_id", "attempt", "stage", "json_text", "parsed",
         F.when(F.col("parsed") & txs.isNotNull(), F.size(txs)).cast("int").alias("n_transactions"),
@@ -72,21 +94,31 @@ def parse_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_parsed(replies: DataFrame, stage: int, schema: str) -> DataFrame:
-    """Per message, the highest attempt of ``stage`` whose reply parses, read with ``schema``."""
-    rows = replies.filter((F.col("stage") == stage) & F.col("reply_text").isNotNull())
-    rows = rows.withColumn("_json", json_text(F.col("reply_text"))).filter(is_json_object(F.col("_json")))
-    w = Window.partitionBy("account_id", "message_id").orderBy(F.col("attempt").desc(), F.col("replied_at").desc())
-    rows = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+    """Per message, the highest attempt of ``stage`` whose reply parses, read with ``schema``.
+
+    Validity is a column ordered first in the window rather than a filter, so
+    the optimizer cannot push it below the repartition and evaluate the text
+    recovery twice; the shaped parse runs once, on the winning reply only.
+    """
+    rows = spread(replies.filter((F.col("stage") == stage) & F.col("reply_text").isNotNull()))
+    rows = rows.select("account_id", "message_id", "attempt", "replied_at", json_text(F.col("reply_text")).alias("_json"))
+    rows = rows.select("*", is_json_object(F.col("_json")).alias("_ok"))
+    w = Window.partitionBy("account_id", "message_id").orderBy(
+        F.col("_ok").desc(), F.col("attempt").desc(), F.col("replied_at").desc())
+    rows = rows.withColumn("_r", F.row_number().over(w)).filter((F.col("_r") == 1) & F.col("_ok"))
     return rows.select("account_id", "message_id", "attempt",
                        F.from_json(F.col("_json"), schema, _JSON_OPTS).alias("payload"))
 
 
 def receipt_transactions(replies: DataFrame) -> DataFrame:
-    """One row per transaction of each message's latest parsed receipt; ``tx`` holds the raw struct."""
+    """One row per transaction of each message's latest parsed receipt; ``tx`` holds the raw struct.
+
+    The outer explode keeps Spark from inferring a size filter that would parse
+    the reply again below the projection; empty receipts are dropped after it.
+    """
     latest = latest_parsed(replies, 2, RECEIPT_SCHEMA)
-    return latest.select("account_id", "message_id", F.posexplode("payload.transacoes").alias("tx_pos", "tx")).select(
-        "account_id", "message_id", F.col("tx_pos").cast("int"), "tx"
-    )
+    rows = latest.select("account_id", "message_id", F.posexplode_outer("payload.transacoes").alias("tx_pos", "tx"))
+    return rows.filter(F.col("tx_pos").isNotNull()).select("account_id", "message_id", F.col("tx_pos").cast("int"), "tx")
 
 
 def extraction_records(replies: DataFrame) -> DataFrame:
