@@ -50,16 +50,20 @@ FOLD_FROM, FOLD_TO, FOLD_MULTI = _build_fold_tables()
 _NON_ASCII = "[^\\x00-\\x7F]"
 
 
-_MULTI_CLASS = "[" + "".join(ch for ch, _ in FOLD_MULTI) + "]"
+_MULTI_CHARS = "".join(ch for ch, _ in FOLD_MULTI)
+_ASCII_LETTERS_AND_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz "
 
 
 def fold_ascii(c: Column) -> Column:
     """NFKD-decompose and drop every non-ASCII character.
 
-    The one-to-many chain only runs on the rare strings that need it.
+    The one-to-many chain only runs on the rare strings that need it; whether a
+    string needs it is tested with ``translate`` (a character lookup), which is
+    much cheaper than a regular expression over a large character class.
     """
     expanded = reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), FOLD_MULTI, c)
-    s = F.when(c.rlike(_MULTI_CLASS), expanded).otherwise(c)
+    needs = F.length(F.translate(c, _MULTI_CHARS, "")) < F.length(c)
+    s = F.when(needs, expanded).otherwise(c)
     return F.regexp_replace(F.translate(s, FOLD_FROM, FOLD_TO), _NON_ASCII, "")
 
 
@@ -69,10 +73,18 @@ def trim_ws(c: Column) -> Column:
 
 
 def title_runs(c: Column) -> Column:
-    """Title-case each maximal run of ASCII letters; other characters unchanged."""
-    runs = F.regexp_extract_all(c, F.lit("([A-Za-z]+|[^A-Za-z]+)"), 1)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.array_join(cased, "")
+    """Title-case each maximal run of ASCII letters; other characters unchanged.
+
+    ``initcap`` capitalises only after a space, so a space is put after every
+    non-letter, ``initcap`` runs, and exactly those spaces are removed again
+    (each non-letter is followed by its own inserted space, so matching
+    non-letter-plus-space pairs from the left removes only inserted ones). All
+    three steps are code-generated; no per-row lambda is interpreted.
+    """
+    spaced = F.regexp_replace(c, "([^A-Za-z])", "$1 ")
+    general = F.regexp_replace(F.initcap(spaced), "([^A-Za-z]) ", "$1")
+    letters_and_spaces = F.translate(c, _ASCII_LETTERS_AND_SPACE, "") == ""
+    return F.when(letters_and_spaces, F.initcap(c)).otherwise(general)
 
 
 def report_name(c: Column) -> Column:
