@@ -164,11 +164,21 @@ def daily_heatmap_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _named(items: DataFrame, by: str, period) -> DataFrame:
+    """Rows of the period with their ``name`` (cleaned item name or brand), blank names included.
+
+    Callers group by the name and drop blank groups with :func:`_nonblank`
+    afterwards: a row filter on the cleaned name would be pushed below the join
+    and evaluate the name cleaning twice.
+    """
     if by not in ("item", "brand"):
         raise ValueError("by must be 'item' or 'brand'")
     name = F.col("item_name") if by == "item" else F.col("brand")
-    rows = _in_period(items, period).withColumn("name", name)
-    return rows.filter(F.col("name").isNotNull() & (F.trim(F.col("name")) != ""))
+    return _in_period(items, period).withColumn("name", name)
+
+
+def _nonblank(name: str = "name") -> Column:
+    """Aggregate flag: the group's name is set and not blank (all rows of a group share it)."""
+    return F.max(F.col(name).isNotNull() & (F.trim(F.col(name)) != "")).alias("_nonblank")
 
 
 def price_history(items: DataFrame, by: str = "item", period=defaults.YEAR) -> DataFrame:
@@ -179,8 +189,8 @@ def price_history(items: DataFrame, by: str = "item", period=defaults.YEAR) -> D
                           "unit_price"))
     out = rows.groupBy("account_id", "name").agg(
         F.count("*").alias("n"), low.alias("_low"), high.alias("_high"),
-        F.avg(F.col("unit_price").cast("double")).alias("mean_price"),
-    )
+        F.avg(F.col("unit_price").cast("double")).alias("mean_price"), _nonblank(),
+    ).filter(F.col("_nonblank"))
     return out.select(
         "account_id", "name", "n",
         F.col("_low.unit_price").alias("min_price"), F.col("_high.unit_price").alias("max_price"), "mean_price",
@@ -197,8 +207,8 @@ def weekday_prices(items: DataFrame, by: str = "item", period=defaults.YEAR) ->
     """Mean unit price per weekday (0 = Monday) for each item or brand."""
     rows = _named(items, by, period).withColumn("weekday", F.weekday("transaction_date"))
     out = rows.groupBy("account_id", "name", "weekday").agg(
-        F.avg(F.col("unit_price").cast("double")).alias("mean_price")
-    )
+        F.avg(F.col("unit_price").cast("double")).alias("mean_price"), _nonblank()
+    ).filter(F.col("_nonblank"))
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
     return out.select("account_id", "name", F.col("weekday").cast("int"),
                       F.element_at(labels, F.col("weekday") + 1).alias("label"), "mean_price")
@@ -223,8 +233,9 @@ def top_items_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_brands(items: DataFrame, month, k: int = 10) -> DataFrame:
     """Each account's top ``k`` non-blank brands by spend."""
-    rows = _in_month(items, month).filter(F.trim(F.col("brand")) != "")
-    groups = rows.groupBy("account_id", "brand").agg(F.sum("item_total").cast(ITEM_SUM).alias("spend"))
+    groups = _in_month(items, month).groupBy("account_id", "brand").agg(
+        F.sum("item_total").cast(ITEM_SUM).alias("spend"), _nonblank("brand")
+    ).filter(F.col("_nonblank")).drop("_nonblank")
     ranked = top_k_within(groups, ["account_id"], [F.col("spend").desc(), F.col("brand")], k)
     return ranked.select("account_id", "brand", "spend", F.col("rank").cast("int"))
 
