@@ -59,7 +59,7 @@ def _cash(spark: SparkSession, root: str) -> DataFrame:
     return cash_ledger(read_table(spark, root, "installments"), read_table(spark, root, "transactions"))
 
 
-def _joined(spark: SparkSession, root: str) -> DataFrame:
+def joined_ledger(spark: SparkSession, root: str) -> DataFrame:
     return live_installments_with_parent(read_table(spark, root, "installments"), read_table(spark, root, "transactions"))
 
 
@@ -93,7 +93,7 @@ def pending_bills(joined: DataFrame, month, as_of=defaults.AS_OF, transaction_id
 
 
 def pending_bills_job(spark: SparkSession, root: str) -> DataFrame:
-    return pending_bills(_joined(spark, root), defaults.CASH_MONTH)
+    return pending_bills(joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def overdue_bills(joined: DataFrame, month, as_of=defaults.AS_OF) -> DataFrame:
@@ -111,7 +111,7 @@ def overdue_bills(joined: DataFrame, month, as_of=defaults.AS_OF) -> DataFrame:
 
 
 def overdue_bills_job(spark: SparkSession, root: str) -> DataFrame:
-    return overdue_bills(_joined(spark, root), defaults.CASH_MONTH)
+    return overdue_bills(joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def card_invoices(pending: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def card_invoices(pending: DataFrame) -> DataFrame:
     )
 
 
-def _pending_rows(joined: DataFrame, month, as_of) -> DataFrame:
+def pending_rows(joined: DataFrame, month, as_of) -> DataFrame:
     """pending_bills without the due rank, for reports that only group the rows."""
     return joined.filter(
         (F.col("i.payment_status") == "PENDING") & (cash_month_is(F.col("i.month"), month))
@@ -144,7 +144,7 @@ def _pending_rows(joined: DataFrame, month, as_of) -> DataFrame:
 
 
 def card_invoices_job(spark: SparkSession, root: str) -> DataFrame:
-    return card_invoices(_pending_rows(_joined(spark, root), defaults.CASH_MONTH, defaults.AS_OF))
+    return card_invoices(pending_rows(joined_ledger(spark, root), defaults.CASH_MONTH, defaults.AS_OF))
 
 
 def payables_summary(joined: DataFrame, month) -> DataFrame:
@@ -157,7 +157,7 @@ def payables_summary(joined: DataFrame, month) -> DataFrame:
 
 
 def payables_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return payables_summary(_joined(spark, root), defaults.CASH_MONTH)
+    return payables_summary(joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def last_pending_month(installments: DataFrame, by: str = "account") -> DataFrame:
@@ -216,7 +216,7 @@ def cash_flow_statement(joined: DataFrame, month) -> DataFrame:
 
 
 def cash_flow_statement_job(spark: SparkSession, root: str) -> DataFrame:
-    return cash_flow_statement(_joined(spark, root), defaults.CASH_MONTH)
+    return cash_flow_statement(joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def statement_balances(joined: DataFrame, month) -> DataFrame:
@@ -250,7 +250,7 @@ def statement_balances(joined: DataFrame, month) -> DataFrame:
 
 
 def statement_balances_job(spark: SparkSession, root: str) -> DataFrame:
-    return statement_balances(_joined(spark, root), defaults.CASH_MONTH)
+    return statement_balances(joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def recent_entries(statement: DataFrame, k: int = 30) -> DataFrame:
@@ -276,7 +276,7 @@ def recent_entries(statement: DataFrame, k: int = 30) -> DataFrame:
 
 
 def recent_entries_job(spark: SparkSession, root: str) -> DataFrame:
-    return recent_entries(cash_flow_statement(_joined(spark, root), defaults.CASH_MONTH))
+    return recent_entries(cash_flow_statement(joined_ledger(spark, root), defaults.CASH_MONTH))
 
 
 # ---------------------------------------------------------------------------

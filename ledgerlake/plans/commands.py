@@ -26,10 +26,6 @@ from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, snapshot_root, write_ledger
 from ledgerlake.sources.tables import read_table
 
-SECTION_COLUMNS = "account_id bigint, section string, ref string, label string, day date, amount decimal(28,2), " \
-                  "amount2 decimal(28,2), flag boolean, n bigint"
-
-
 def _section(df: DataFrame, section: str, ref: Column, label: Column = None, day: Column = None,
              amount: Column = None, amount2: Column = None, flag: Column = None, n: Column = None) -> DataFrame:
     def lit_or(c, t):
@@ -47,7 +43,7 @@ def bills_report(joined: DataFrame, month, as_of=defaults.AS_OF) -> DataFrame:
     """A month's pending bills, overdue rows of other months, card invoices and payables, as sections."""
     pending = cr.pending_bills(joined, month, as_of)
     overdue = cr.overdue_bills(joined, month, as_of).filter(F.col("other_month"))
-    invoices = cr.card_invoices(cr._pending_rows(joined, month, as_of))
+    invoices = cr.card_invoices(cr.pending_rows(joined, month, as_of))
     payables = cr.payables_summary(joined, month)
     parts = [
         _section(pending, "PENDING", F.col("inst_id"), F.col("location_name"), F.col("due_date"), F.col("amount"),
@@ -66,7 +62,7 @@ def bills_report(joined: DataFrame, month, as_of=defaults.AS_OF) -> DataFrame:
 
 
 def bills_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return bills_report(cr._joined(spark, root), defaults.CASH_MONTH)
+    return bills_report(cr.joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def monthly_statement(joined: DataFrame, month, k: int = 30) -> DataFrame:
@@ -92,7 +88,7 @@ def monthly_statement(joined: DataFrame, month, k: int = 30) -> DataFrame:
 
 
 def monthly_statement_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_statement(cr._joined(spark, root), defaults.CASH_MONTH)
+    return monthly_statement(cr.joined_ledger(spark, root), defaults.CASH_MONTH)
 
 
 def _publish(spark: SparkSession, outputs: dict[str, DataFrame], root: str, name: str) -> DataFrame:

@@ -75,7 +75,7 @@ def snapshot_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/ledger-snapshots"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -90,7 +90,7 @@ def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | Non
     spark = next(iter(tables.values())).sparkSession
     snapshot_id = snapshot_id or f"snapshot-{uuid.uuid4().hex}"
     base = f"{root.rstrip('/')}/{snapshot_id}"
-    if _fs_exists(spark, base):
+    if path_exists(spark, base):
         raise FileExistsError(f"snapshot {snapshot_id} already exists; snapshots are never overwritten")
     counts = []
     for name in LEDGER_TABLES:
@@ -106,7 +106,7 @@ def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | Non
 def read_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> dict[str, DataFrame]:
     """Open a complete snapshot; an incomplete one (no manifest) is refused."""
     base = f"{root.rstrip('/')}/{snapshot_id}"
-    if not _fs_exists(spark, f"{base}/{MANIFEST}/_SUCCESS"):
+    if not path_exists(spark, f"{base}/{MANIFEST}/_SUCCESS"):
         raise FileNotFoundError(f"snapshot {snapshot_id} is not complete")
     names = [r.table_name for r in spark.read.parquet(f"{base}/{MANIFEST}").collect()]
     return {n: spark.read.schema(LEDGER_SCHEMAS[n]).parquet(f"{base}/{n}") for n in names}

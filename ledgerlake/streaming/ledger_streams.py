@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.settle import Settlement
 from ledgerlake.plans.ingest import ingest_receipts
-from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, _fs_exists, write_ledger
+from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, path_exists, write_ledger
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_table, table_path
 from ledgerlake.streaming.state import file_stream, stream_locations
 
@@ -43,7 +43,7 @@ class SnapshotChain:
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         name = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         write_ledger(tables, self.root, name)
-        if _fs_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS"):
+        if path_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS"):
             self.complete.append((batch_id, f"{self.root}/{name}"))
 
 
