@@ -81,6 +81,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root`` (none when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | None = None) -> DataFrame:
     """Write the ledger tables as one snapshot under ``root/snapshot_id``; return what was written.
 

@@ -16,35 +16,34 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.settle import Settlement
 from ledgerlake.plans.ingest import ingest_receipts
-from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, path_exists, write_ledger
+from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, list_folders, path_exists, write_ledger
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_table, table_path
 from ledgerlake.streaming.state import file_stream, stream_locations
 
-ACTION_SCHEMA = (
-    "kind string, account_id bigint, action_id bigint, installment_id bigint, month date, bank string, "
-    "variant string, payment_date date, paid_amount decimal(18,2), new_method string, new_bank string, "
-    "new_variant string, created_at timestamp_ntz"
-)
-
-
 class SnapshotChain:
-    """Ledger snapshots ``<root>/<batch>-<attempt>``; the latest complete one is current."""
+    """Ledger snapshots ``<root>/batch-<id>-<attempt>``; the complete one of the highest batch is current.
+
+    The chain is read from storage each time, so a restarted stream continues
+    from the last committed snapshot, and an attempt that died before its
+    manifest was written is ignored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame]):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
-        self.complete: list[tuple[int, str]] = []
+
+    def latest(self) -> str | None:
+        done = [name for name in list_folders(self.spark, self.root) if name.startswith("batch-")
+                and path_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS")]
+        return max(done) if done else None
 
     def current(self) -> dict[str, DataFrame]:
-        if not self.complete:
+        name = self.latest()
+        if name is None:
             return self.base
-        _, folder = max(self.complete)
-        return {n: self.spark.read.schema(LEDGER_SCHEMAS[n]).parquet(f"{folder}/{n}") for n in LEDGER_TABLES}
+        return {n: self.spark.read.schema(LEDGER_SCHEMAS[n]).parquet(f"{self.root}/{name}/{n}") for n in LEDGER_TABLES}
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        name = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        write_ledger(tables, self.root, name)
-        if path_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS"):
-            self.complete.append((batch_id, f"{self.root}/{name}"))
+        write_ledger(tables, self.root, f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:

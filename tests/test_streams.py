@@ -74,3 +74,42 @@ def test_quarantine_stream_restarts(spark, sf001):
     final = stream_quarantine(spark, inbox, sink, ckpt, max_files_per_trigger=1)
     batch = quarantine_failures(read_table(spark, sf001, "model_replies"))
     assert normalized(final.collect()) == normalized(batch.select(*final.columns).collect())
+
+
+def test_settlement_stream_matches_batch(spark, sf001):
+    from ledgerlake.operators.settle import settlement_from
+    from ledgerlake.sources.ledger_io import LEDGER_TABLES
+    from ledgerlake.streaming.ledger_streams import stream_settlements
+
+    scratch = tempfile.mkdtemp(prefix="stream-settle-")
+    ledger = {n: read_table(spark, sf001, n) for n in LEDGER_TABLES}
+    final = stream_settlements(spark, os.path.join(sf001, "payments.parquet"),
+                               os.path.join(sf001, "invoice_payments.parquet"), ledger,
+                               os.path.join(scratch, "snapshots"), os.path.join(scratch, "ckpt"))
+    batch = settlement_from(spark, sf001).installments_after()
+    assert normalized(final.collect()) == normalized(batch.select(*final.columns).collect())
+
+
+def test_ingest_stream_restarts(spark, sf001):
+    from ledgerlake.plans.ingest import ingest_receipts
+    from ledgerlake.sources.ledger_io import LEDGER_TABLES
+    from ledgerlake.streaming.ledger_streams import stream_ingest
+
+    scratch = tempfile.mkdtemp(prefix="stream-ingest-")
+    parts = os.path.join(scratch, "parts")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(parts)
+    os.makedirs(inbox)
+    files = _split(os.path.join(sf001, "messages.parquet"), parts, 2)
+    ledger = {n: read_table(spark, sf001, n) for n in LEDGER_TABLES}
+    replies, reviews = read_table(spark, sf001, "model_replies"), read_table(spark, sf001, "reviews")
+    snaps, ckpt = os.path.join(scratch, "snapshots"), os.path.join(scratch, "ckpt")
+    _stage(files, inbox, 1)
+    stream_ingest(spark, inbox, replies, reviews, ledger, snaps, ckpt)
+    _stage(files, inbox, 2)
+    final = stream_ingest(spark, inbox, replies, reviews, ledger, snaps, ckpt)
+    new = ingest_receipts(read_table(spark, sf001, "messages"), replies, reviews, ledger["transactions"],
+                          ledger["credit_cards"])["transactions"]
+    expected = ledger["transactions"].unionByName(new.select(*ledger["transactions"].columns))
+    assert normalized(final.select("account_id", "id").collect()) == \
+        normalized(expected.select("account_id", "id").collect())
