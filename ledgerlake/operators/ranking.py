@@ -4,8 +4,9 @@
 to one task. When one account holds a third of the ledger, that task holds a
 third of the data. The helpers here avoid that:
 
-- :func:`position_within` numbers rows within a key without a per-key window:
-  a range-partitioned global sort splits a hot key across many tasks, each task
+- :func:`position_within` numbers rows within a key. Keys small enough for one
+  task use a plain window; when one is not, a range-partitioned global sort
+  splits the hot key across many tasks, each task
   numbers its slice locally, and a small table of per-slice counts supplies the
   offsets. The offset table has one row per (key, slice), so it is bounded by
   keys + partitions and is joined back on the pair (AQE may broadcast it when
@@ -33,11 +34,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
+# A key with at most this many rows is numbered by a plain window in one task.
+MAX_ROWS_PER_TASK = 5_000_000
+
+
+def position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
+                    max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows within ``keys`` by ``order``.
 
     ``order`` must be a total order within each key (end it with a unique id).
+    The largest key is measured first (a partial aggregate and one number to the
+    driver): when it fits one task a plain window is used, otherwise the rows
+    are numbered by range slices so a hot key is split over many tasks.
     """
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_rows_per_task:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return sliced_position_within(df, keys, order, name)
+
+
+def sliced_position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """:func:`position_within` by range slices and per-slice offsets, whatever the key sizes."""
     key_cols = [F.col(k) for k in keys]
     ordered = df.repartitionByRange(_partitions(df), *key_cols, *order).sortWithinPartitions(*key_cols, *order)
     rid = F.monotonically_increasing_id()

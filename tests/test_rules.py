@@ -100,3 +100,15 @@ def test_projection_carries_earlier_months(spark):
     cash = cash.withColumn("is_benefit", F.lit(False))
     got = [(r.month, r.balance) for r in cash_projection(cash, D(2026, 4, 1)).orderBy("month").collect()]
     assert got == [(D(2026, 4, 1), Decimal("300.00")), (D(2026, 5, 1), Decimal("400.00"))]
+
+
+def test_sliced_numbering_equals_window(spark):
+    from ledgerlake.operators.ranking import position_within, sliced_position_within
+
+    # One hot key and a few small ones, made up for the test.
+    rows = [(1, i % 97, i) for i in range(3000)] + [(k, i, i) for k in range(2, 6) for i in range(5)]
+    df = spark.createDataFrame(rows, "k bigint, v int, id bigint").repartition(7)
+    order = [F.col("v").desc(), F.col("id")]
+    plain = {(r.k, r.id): r.p for r in position_within(df, ["k"], order, "p").collect()}
+    sliced = {(r.k, r.id): r.p for r in sliced_position_within(df, ["k"], order, "p").collect()}
+    assert plain == sliced and len(plain) == len(rows)
