@@ -109,6 +109,29 @@ def triage_receipts_job(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "credit_cards"))
 
 
+def recurring_terms(receipts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Monthly value of recurring receipts and their totals after the items take that value.
+
+    Total, gross and every item price become the monthly value with quantity 1,
+    then the usual reconciliation runs on those numbers: a recurring receipt
+    with several items therefore shows the gap as a discount (``multi_item``
+    marks these receipts for review).
+    """
+    rec = repair_recurrence(receipts, messages)
+    meta = receipts.select(*KEY, F.coalesce(F.size("tx.itens"), F.lit(0)).alias("_items"),
+                           F.coalesce(F.col("tx.desconto_aplicado").try_cast("decimal(38,10)"), F.lit(0)).alias("_d0"))
+    r = rec.join(meta, list(KEY)).withColumn("_k", F.greatest(F.col("_items"), F.lit(0)))
+    v = F.col("monthly_value")
+    items_sum = F.round(v * F.col("_k"), 2)
+    gap = (items_sum > v) & (v > 0) & ((items_sum - v) > F.col("_d0"))
+    return r.select(
+        *KEY, "monthly_value",
+        F.when(gap, items_sum).otherwise(v).cast(MONEY).alias("rec_gross"),
+        F.when(gap, F.round(items_sum - v, 2)).otherwise(F.col("_d0")).cast(MONEY).alias("rec_discount"),
+        (F.col("_k") > 1).alias("multi_item"),
+    )
+
+
 def _receipt_ledger_rows(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, credit_cards: DataFrame,
                          as_of) -> DataFrame:
     """Transaction-shaped rows of receipts (one per recurring copy), reviews and repairs applied."""
@@ -124,7 +147,8 @@ def _receipt_ledger_rows(receipts: DataFrame, messages: DataFrame, reviews: Data
     rows = _reviewed(rows, reviews, as_of)
     copies = expand_recurrences(receipts, messages, reviews, as_of).select(
         *KEY, "copy", F.col("transaction_date").alias("_copy_date"), F.col("total_amount").alias("_copy_total"))
-    rows = rows.join(copies, list(KEY), "left")
+    rows = rows.join(copies, list(KEY), "left").join(
+        recurring_terms(receipts, messages).select(*KEY, "rec_gross", "rec_discount"), list(KEY), "left")
     recurring = F.col("copy").isNotNull()
     return rows.select(
         *KEY, F.coalesce(F.col("copy"), F.lit(0)).alias("copy"),
@@ -138,8 +162,10 @@ def _receipt_ledger_rows(receipts: DataFrame, messages: DataFrame, reviews: Data
         F.when(recurring, F.col("_copy_date")).otherwise(F.col("transaction_date")).alias("transaction_date"),
         F.when(recurring, None).otherwise(F.col("rv_first_date")).alias("first_date"),
         F.when(recurring, F.col("_copy_total")).otherwise(F.col("total")).cast(MONEY).alias("total_amount"),
-        F.coalesce(F.col("gross"), F.col("total")).cast(MONEY).alias("original_amount"),
-        F.coalesce(F.col("discount"), F.lit(0)).cast(MONEY).alias("discount_applied"),
+        F.when(recurring, F.col("rec_gross")).otherwise(F.coalesce(F.col("gross"), F.col("total")))
+        .cast(MONEY).alias("original_amount"),
+        F.when(recurring, F.col("rec_discount")).otherwise(F.coalesce(F.col("discount"), F.lit(0)))
+        .cast(MONEY).alias("discount_applied"),
         F.coalesce(F.col("rv_approved"), F.lit(False)).alias("approved"),
         F.coalesce(F.col("rv_cancelled"), F.lit(False)).alias("cancelled"),
     )
@@ -149,6 +175,20 @@ def _new_id(*cols: Column) -> Column:
     return F.abs(F.xxhash64(*cols))
 
 
+def _registry_spelling(rows: DataFrame, credit_cards: DataFrame) -> DataFrame:
+    """Store a resolved card under the registry's bank and variant, so one invoice is never split by spelling."""
+    keys = ("account_id", "message_id", "tx_pos", "copy")
+    resolved = resolve_cards(rows.filter(F.col("card_bank").isNotNull()), credit_cards, keys=keys) \
+        .filter(F.col("resolution") == "RESOLVED")
+    cards = credit_cards.select("account_id", F.col("id").alias("card_id"), F.col("bank").alias("_rb"),
+                                F.col("variant").alias("_rv"))
+    spelled = resolved.join(cards, ["account_id", "card_id"]).select(*keys, "_rb", "_rv")
+    out = rows.join(spelled, list(keys), "left")
+    hit = F.col("_rb").isNotNull()
+    return out.withColumn("card_bank", F.when(hit, F.col("_rb")).otherwise(F.col("card_bank"))) \
+        .withColumn("card_variant", F.when(hit, F.col("_rv")).otherwise(F.col("card_variant"))).drop("_rb", "_rv")
+
+
 def ingest_receipts(messages: DataFrame, replies: DataFrame, reviews: DataFrame, transactions: DataFrame,
                     credit_cards: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """New transactions, items and installments from approved, non-duplicate receipts."""
@@ -159,6 +199,7 @@ def ingest_receipts(messages: DataFrame, replies: DataFrame, reviews: DataFrame,
     rows = _receipt_ledger_rows(receipts, messages, reviews, credit_cards, as_of).join(fresh, list(KEY))
     rows = rows.filter(F.col("approved") & ~F.col("cancelled"))
     rows = rows.withColumn("id", _new_id(F.col("account_id"), F.col("message_id"), F.col("tx_pos"), F.col("copy")))
+    rows = _registry_spelling(rows, credit_cards)
     new_tx = rows.select(
         "account_id", "id", "transaction_type", F.col("_number").alias("invoice_number"), "invoice_serial",
         "transaction_date", "card_bank", "card_variant", "location_name", "location_type", "status",
@@ -167,8 +208,12 @@ def ingest_receipts(messages: DataFrame, replies: DataFrame, reviews: DataFrame,
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
     )
     prices = repair_items(receipts).select(*KEY, "item_number", F.col("unit_price").alias("_price"))
-    items = shred_items(receipts).join(prices, [*KEY, "item_number"]).join(
+    monthly = recurring_terms(receipts, messages).select(*KEY, "monthly_value")
+    items = shred_items(receipts).join(prices, [*KEY, "item_number"]).join(monthly, list(KEY), "left").join(
         rows.select(*KEY, "copy", F.col("id").alias("transaction_id")), list(KEY))
+    recurring_item = F.col("monthly_value").isNotNull()
+    items = items.withColumn("_price", F.when(recurring_item, F.col("monthly_value")).otherwise(F.col("_price"))) \
+        .withColumn("quantity", F.when(recurring_item, F.lit(1).cast("decimal(10,3)")).otherwise(F.col("quantity")))
     new_items = items.select(
         "account_id", _new_id(F.col("transaction_id"), F.col("item_number")).alias("id"), "transaction_id",
         F.lit("PRODUTO").alias("item_type"), F.col("item_number").cast("string").alias("item_number"), "product_code",
@@ -214,9 +259,10 @@ def receipt_preview(receipts: DataFrame, messages: DataFrame, reviews: DataFrame
         ["account_id", "transaction_id"])
     dues = sched.groupBy(*KEY).agg(F.sort_array(F.collect_list("due_date")).alias("_dues"))
     dup = drop_known_invoices(receipts, transactions).select(*KEY, (F.col("status") != "NEW").alias("_known"))
+    multi = recurring_terms(receipts, messages).select(*KEY, "multi_item")
     sim = flag_similar(receipts, transactions, as_of).select(*KEY, F.col("similar").alias("_similar"))
     out = per_receipt.join(items, list(KEY), "left").join(dues, list(KEY), "left").join(dup, list(KEY), "left") \
-        .join(sim, list(KEY), "left")
+        .join(sim, list(KEY), "left").join(multi, list(KEY), "left")
     items_arr = F.coalesce(F.col("_items.description"), F.array().cast("array<string>"))
     dues_arr = F.coalesce(F.col("_dues"), F.array().cast("array<date>"))
     return out.select(
@@ -225,6 +271,7 @@ def receipt_preview(receipts: DataFrame, messages: DataFrame, reviews: DataFrame
         F.greatest(F.size(items_arr) - n_items, F.lit(0)).alias("more_items"),
         F.greatest(F.size(dues_arr) - n_dues, F.lit(0)).alias("more_dues"),
         (F.coalesce(F.col("_known"), F.lit(False)) | F.coalesce(F.col("_similar"), F.lit(False))).alias("duplicate"),
+        F.coalesce(F.col("multi_item"), F.lit(False)).alias("multi_item_recurrence"),
     )
 
 
