@@ -629,17 +629,15 @@ def dimension_values(credit_cards: DataFrame, cash: DataFrame) -> DataFrame:
     cards = credit_cards.select(
         "account_id", F.lit("card").alias("dimension"), card_label(F.col("bank"), F.col("variant")).alias("value")
     )
-    readable = cash.filter(F.col("month").isNotNull())
-    parts = [
-        cards,
-        readable.select("account_id", F.lit("year").alias("dimension"), F.date_format("month", "yyyy").alias("value")),
-        readable.select("account_id", F.lit("month").alias("dimension"), F.date_format("month", "yyyy-MM").alias("value")),
-        cash.select("account_id", F.lit("merchant").alias("dimension"), F.col("location_name").alias("value")),
-        cash.select("account_id", F.lit("category").alias("dimension"), F.col("macro_category").alias("value")),
-    ]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
+    pairs = F.array(
+        F.struct(F.lit("year").alias("dimension"), F.date_format("month", "yyyy").alias("value")),
+        F.struct(F.lit("month").alias("dimension"), F.date_format("month", "yyyy-MM").alias("value")),
+        F.struct(F.lit("merchant").alias("dimension"), F.col("location_name").alias("value")),
+        F.struct(F.lit("category").alias("dimension"), F.col("macro_category").alias("value")),
+    )
+    # One pass over the cash view: each row yields its four (dimension, value) pairs.
+    from_cash = cash.select("account_id", F.explode(pairs).alias("p")).select("account_id", "p.dimension", "p.value")
+    values = cards.unionByName(from_cash)
     values = values.filter(F.col("value").isNotNull()).distinct()
     return position_within(values, ["account_id", "dimension"], [F.col("value")], "ord")
 
