@@ -11,9 +11,9 @@ third of the data. The helpers here avoid that:
   offsets. The offset table has one row per (key, slice), so it is bounded by
   keys + partitions and is joined back on the pair (AQE may broadcast it when
   its measured size is small; otherwise it is a balanced shuffle join). The
-  sorted, tagged rows are checkpointed to the shared checkpoint folder first:
+  sorted, tagged rows are written once to the shared checkpoint folder first:
   range bounds come from a sample whose rows arrive in shuffle order, so two
-  evaluations could slice differently, and a reliable checkpoint also keeps the
+  evaluations could slice differently, and the written table also keeps the
   numbering stable when an executor is lost.
 - :func:`top_k_within` keeps the first *k* rows per key with a rank filter,
   which Spark plans as a partial ``WindowGroupLimit`` before the shuffle, so at
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import checkpoint_root
+from ledgerlake.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id packs the partition id above bit 33
 
@@ -63,8 +63,7 @@ def sliced_position_within(df: DataFrame, keys: list[str], order: list[Column],
         .withColumn("_slice", F.shiftright(F.col("_rid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    checkpoint_root(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "ranking")
     slices = tagged.groupBy(*keys, "_slice").agg(F.min("_local").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -22,7 +22,7 @@ from ledgerlake.operators.settle import Settlement, settlement_from
 from ledgerlake.plans import cash_reports as cr
 from ledgerlake.plans import defaults
 from ledgerlake.plans import item_reports as ir
-from ledgerlake.session import checkpoint_root
+from ledgerlake.session import checkpoint_root, materialize
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, snapshot_root, write_ledger
 from ledgerlake.sources.tables import read_table
 
@@ -106,12 +106,14 @@ def dashboard_refresh(spark: SparkSession, root: str, publish_root: str, month=d
                       purchase_month=defaults.PURCHASE_MONTH, year: int = defaults.YEAR) -> DataFrame:
     """Recompute every dashboard report from one ledger snapshot and publish them together.
 
-    The cash and item views are checkpointed once, so all reports read the same
-    rows and the views' joins run once.
+    The cash and item views are written once as tables in the checkpoint folder,
+    so all reports read the same rows and the views' joins run once.
     """
     checkpoint_root(spark)
-    cash = cash_ledger(read_table(spark, root, "installments"), read_table(spark, root, "transactions")).checkpoint()
-    items = item_ledger(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions")).checkpoint()
+    cash = materialize(cash_ledger(read_table(spark, root, "installments"), read_table(spark, root, "transactions")),
+                       "cash-view")
+    items = materialize(item_ledger(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions")),
+                        "item-view")
     reports = {
         "month_kpis": cr.month_kpis(cash, month), "benefit_wallet": cr.benefit_wallet(cash, month),
         "spend_breakdown": cr.spend_breakdown(cash, month), "top_merchants": cr.top_merchants(cash, month),
@@ -194,15 +196,25 @@ def learn_item_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return learn_item_categories(read_table(spark, root, "transaction_items"), read_table(spark, root, "taxonomy"))
 
 
+def _overlay(base: DataFrame, updates: DataFrame | None, keys: list[str]) -> DataFrame:
+    """``base`` with the rows of ``updates`` replacing those of equal key."""
+    if updates is None:
+        return base
+    return base.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*base.columns))
+
+
 def replay_actions(settlement: Settlement) -> DataFrame:
     """Apply payments and invoice payments in recorded order, one round per conflicting action.
 
     Round *r* applies the *r*-th request of every installment and of every
     invoice (by created_at, then action_id) to the ledger left by round *r − 1*,
     so a second payment of an anticipated installment settles it, and repeats of
-    settled rows do nothing, exactly as one-at-a-time processing would. The
-    number of rounds is the largest number of requests for one key, a single
-    aggregated number; each round's tables are checkpointed to cut lineage.
+    settled rows do nothing, exactly as one-at-a-time processing would. Each
+    round settles only the transactions its requests touch: their current rows
+    are the base rows overlaid with earlier rounds' results, and only the
+    changed rows are kept (written to the checkpoint folder) between rounds,
+    never the whole ledger.
+    The number of rounds is the largest number of requests for one key.
     """
     spark = settlement.transactions.sparkSession
     checkpoint_root(spark)
@@ -212,12 +224,32 @@ def replay_actions(settlement: Settlement) -> DataFrame:
     pays = settlement.payments.filter(F.col("payment_date").isNotNull()).withColumn("_round", F.row_number().over(by_inst))
     invs = settlement.invoice_payments.withColumn("_round", F.row_number().over(by_invoice))
     rounds = pays.select("_round").unionByName(invs.select("_round")).agg(F.max("_round")).first()[0] or 0
-    tx, inst = settlement.transactions, settlement.installments
+    base_tx, base_inst = settlement.transactions, settlement.installments
+    tx_done = inst_done = None
     for r in range(1, rounds + 1):
-        step = Settlement(tx, inst, pays.filter(F.col("_round") == r).drop("_round"),
-                          invs.filter(F.col("_round") == r).drop("_round"), settlement.credit_cards)
-        tx, inst = step.transactions_after().checkpoint(), step.installments_after().checkpoint()
-    return inst.withColumn("rounds", F.lit(rounds))
+        p_r = pays.filter(F.col("_round") == r).drop("_round")
+        i_r = invs.filter(F.col("_round") == r).drop("_round")
+        cur_tx = _overlay(base_tx, tx_done, ["account_id", "id"])
+        cur_inst = _overlay(base_inst, inst_done, ["account_id", "id"])
+        by_payment = cur_inst.join(p_r.select("account_id", F.col("installment_id").alias("id")), ["account_id", "id"],
+                                   "left_semi").select("account_id", "transaction_id")
+        invoice_cards = i_r.select("account_id", F.col("bank").alias("card_bank"),
+                                   F.coalesce(F.col("variant"), F.lit("")).alias("_v")).distinct()
+        by_invoice = cur_tx.withColumn("_v", F.coalesce(F.col("card_variant"), F.lit(""))).join(
+            invoice_cards, ["account_id", "card_bank", "_v"], "left_semi").select(
+            "account_id", F.col("id").alias("transaction_id"))
+        touched = by_payment.unionByName(by_invoice).distinct()
+        step_tx = cur_tx.join(touched.withColumnRenamed("transaction_id", "id"), ["account_id", "id"], "left_semi")
+        step_inst = cur_inst.join(touched, ["account_id", "transaction_id"], "left_semi")
+        # The round's inputs are small; materialising them keeps each round's plan short.
+        step_tx, step_inst, p_r, i_r = (materialize(df, f"replay-{r}") for df in (step_tx, step_inst, p_r, i_r))
+        step = Settlement(step_tx, step_inst, p_r, i_r, settlement.credit_cards)
+        tx_done = _overlay(tx_done, step.transactions_after(), ["account_id", "id"]) if tx_done is not None \
+            else step.transactions_after()
+        inst_done = _overlay(inst_done, step.installments_after(), ["account_id", "id"]) if inst_done is not None \
+            else step.installments_after()
+        tx_done, inst_done = materialize(tx_done, f"replay-tx-{r}"), materialize(inst_done, f"replay-inst-{r}")
+    return _overlay(base_inst, inst_done, ["account_id", "id"]).withColumn("rounds", F.lit(rounds))
 
 
 def replay_actions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "ledgerlake", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -36,3 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as a parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the input a
+    single time (a checkpoint of an uncached Dataset computes it twice), and the
+    written table survives executor loss. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
