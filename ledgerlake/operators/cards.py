@@ -175,3 +175,52 @@ def upsert_cards(credit_cards: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert_cards_job(spark: SparkSession, root: str) -> DataFrame:
     return upsert_cards(read_table(spark, root, "credit_cards"), read_table(spark, root, "card_updates"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL
+# ---------------------------------------------------------------------------
+
+_LOOKUP = """
+SELECT account_id, lower(bank) AS lb, lower(coalesce(variant, '')) AS lv, min(id) AS card_id,
+  arg_min(closing_day, id) AS closing_day, arg_min(due_day, id) AS due_day
+FROM credit_cards GROUP BY 1, 2, 3
+"""
+
+ATTACH_CARD_RULES_SQL = f"""
+WITH k AS ({_LOOKUP})
+SELECT t.account_id, t.id, k.card_id, k.closing_day, k.due_day
+FROM transactions t LEFT JOIN k ON k.account_id = t.account_id AND k.lb = lower(t.card_bank)
+  AND k.lv = lower(coalesce(t.card_variant, ''))
+"""
+
+
+def _assign_invoice_cycle_sql() -> str:
+    from ledgerlake.operators.schedule import invoice_due_date_sql
+
+    due = invoice_due_date_sql("t.transaction_date", "coalesce(k.closing_day, 0)", "coalesce(k.due_day, 0)")
+    return f"""
+WITH k AS ({_LOOKUP})
+SELECT t.account_id, t.id, coalesce(k.closing_day, 0) AS closing_day, coalesce(k.due_day, 0) AS due_day,
+  {due} AS invoice_due_date
+FROM transactions t LEFT JOIN k ON k.account_id = t.account_id AND k.lb = lower(t.card_bank)
+  AND k.lv = lower(coalesce(t.card_variant, ''))
+WHERE t.card_bank IS NOT NULL
+"""
+
+
+ASSIGN_INVOICE_CYCLE_SQL = _assign_invoice_cycle_sql()
+
+UPSERT_CARDS_SQL = """
+WITH w AS (
+  SELECT * FROM (SELECT *, lower(bank) AS lb, lower(coalesce(variant, '')) AS lv,
+    row_number() OVER (PARTITION BY account_id, lower(bank), lower(coalesce(variant, ''))
+                       ORDER BY created_at DESC, action_id DESC) AS r FROM card_updates) WHERE r = 1),
+c AS (SELECT *, lower(bank) AS lb, lower(coalesce(variant, '')) AS lv FROM credit_cards)
+SELECT c.account_id, c.id AS card_id, c.bank, c.variant, coalesce(w.closing_day, c.closing_day) AS closing_day,
+  coalesce(w.due_day, c.due_day) AS due_day, CASE WHEN w.closing_day IS NOT NULL THEN 'UPDATED' ELSE 'KEPT' END AS source
+FROM c LEFT JOIN w ON w.account_id = c.account_id AND w.lb = c.lb AND w.lv = c.lv
+UNION ALL
+SELECT w.account_id, NULL, w.bank, w.variant, w.closing_day, w.due_day, 'NEW' FROM w
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.account_id = w.account_id AND c.lb = w.lb AND c.lv = w.lv)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import DEFAULT_AS_OF, NULL_DATE_WORDS, as_date, day_first_date
 from ledgerlake.functions.money import parse_brl_amount
-from ledgerlake.functions.text import contains_any, fold_ascii, is_credit, trim_ws
+from ledgerlake.functions.text import contains_any, fold_ascii, fold_ascii_sql, is_credit, trim_ws, trim_ws_sql
 from ledgerlake.operators.cards import card_lookup
 from ledgerlake.sources.replies import (
     blank_to_null,
@@ -406,3 +406,22 @@ def apply_reviews(reviews: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def apply_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_reviews(read_table(spark, root, "reviews"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL
+# ---------------------------------------------------------------------------
+
+def _key_sql(expr: str) -> str:
+    return f"lower({trim_ws_sql(fold_ascii_sql(expr))})"
+
+
+CHECK_TAXONOMY_SQL = f"""
+WITH t AS (SELECT DISTINCT transaction_type AS ty, {_key_sql('macro')} AS m, {_key_sql('category')} AS c FROM taxonomy),
+i AS (SELECT it.account_id, it.id, p.transaction_type AS ty, {_key_sql('it.cat_macro')} AS m,
+             {_key_sql('it.cat_category')} AS c
+      FROM transaction_items it JOIN transactions p ON p.account_id = it.account_id AND p.id = it.transaction_id)
+SELECT i.account_id, i.id, (t.ty IS NOT NULL AND i.m <> '' AND i.c <> '') AS allowed
+FROM i LEFT JOIN t ON t.ty = i.ty AND t.m = i.m AND t.c = i.c
+"""
+

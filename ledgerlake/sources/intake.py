@@ -71,3 +71,15 @@ def pages_to_text(pages: DataFrame) -> DataFrame:
 
 def pages_to_text_job(spark: SparkSession, root: str) -> DataFrame:
     return pages_to_text(read_table(spark, root, "pages"))
+
+
+INTAKE_MESSAGES_SQL = """
+SELECT account_id, id,
+  CASE WHEN is_pdf THEN 'PDF'
+       WHEN starts_with(received_text, 'http://') OR starts_with(received_text, 'https://') THEN 'URL'
+       ELSE 'TEXT' END AS kind,
+  coalesce(CASE WHEN is_pdf THEN received_text IS NOT NULL AND regexp_replace(received_text, '\\s', '', 'g') <> ''
+                ELSE received_text IS NOT NULL END, FALSE) AS accepted,
+  created_at
+FROM (SELECT DISTINCT * FROM messages)
+"""

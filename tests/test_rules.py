@@ -112,3 +112,20 @@ def test_sliced_numbering_equals_window(spark):
     plain = {(r.k, r.id): r.p for r in position_within(df, ["k"], order, "p").collect()}
     sliced = {(r.k, r.id): r.p for r in sliced_position_within(df, ["k"], order, "p").collect()}
     assert plain == sliced and len(plain) == len(rows)
+
+
+def test_merchant_rules_match_whole_words(spark):
+    from ledgerlake.operators.receipts import categorize_merchants
+
+    # Rules and merchant names made up for the test.
+    rules = spark.createDataFrame([(1, "Rodaê", "Mobilidade", "Corrida"), (2, "vaijá", "Mobilidade", "Corrida"),
+                                   (1, "VaiJá Corridas", "Mobilidade", "App"), (3, "net", "Casa", "Internet"),
+                                   (3, "flix.tv", "Lazer", "Streaming"), (3, "Ánet", "Casa", "Tie")],
+                                  "priority int, keyword string, macro string, category string")
+    tx = spark.createDataFrame([(1, 1, "RODAÊ viagens"), (1, 2, "Vaijá Corridas Ltda"), (1, 3, "Planeta"),
+                                (1, 4, "Net-Casa"), (1, 5, "flixXtv"), (1, 6, "flix.tv"), (1, 7, None),
+                                (1, 8, "Ánet net")],
+                               "account_id bigint, id bigint, location_name string")
+    got = {r.id: (r.rule_keyword, r.category) for r in categorize_merchants(tx, rules).collect()}
+    assert got == {1: ("Rodaê", "Corrida"), 2: ("VaiJá Corridas", "App"), 4: ("net", "Internet"),
+                   6: ("flix.tv", "Streaming"), 8: ("net", "Internet")}
