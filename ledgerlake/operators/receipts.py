@@ -425,3 +425,30 @@ SELECT i.account_id, i.id, (t.ty IS NOT NULL AND i.m <> '' AND i.c <> '') AS all
 FROM i LEFT JOIN t ON t.ty = i.ty AND t.m = i.m AND t.c = i.c
 """
 
+
+
+APPLY_REVIEWS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews),
+l AS (SELECT account_id, receipt_id, field, arg_max(answer, (created_at, action_id)) AS answer FROM r GROUP BY 1, 2, 3),
+p AS (SELECT account_id, receipt_id,
+        max(answer) FILTER (WHERE field = 'method') AS method, max(answer) FILTER (WHERE field = 'location') AS location,
+        max(answer) FILTER (WHERE field = 'card') AS card, max(answer) FILTER (WHERE field = 'count') AS cnt,
+        max(answer) FILTER (WHERE field = 'first_date') AS fd, max(answer) FILTER (WHERE field = 'decision') AS decision
+      FROM l GROUP BY 1, 2),
+c AS (SELECT account_id, receipt_id, bool_or(field = 'cancel') AS cancelled FROM r GROUP BY 1, 2),
+d AS (SELECT *, CASE WHEN regexp_full_match(trim(fd), '[0-9]{1,2}/[0-9]{1,2}') THEN trim(fd) || '/2026' ELSE trim(fd) END AS fd2
+      FROM p)
+SELECT d.account_id, d.receipt_id,
+  CASE WHEN method IS NULL THEN NULL
+       WHEN contains(lower(method), 'aberto') OR contains(lower(method), 'não paguei') OR contains(lower(method), 'não recebi')
+       THEN 'Pendente/Aberto' ELSE trim(method) END AS method,
+  trim(location) AS location, trim(card) AS card,
+  CAST(CASE WHEN cnt IS NULL THEN NULL
+       WHEN contains(lower(cnt), 'não') OR contains(lower(cnt), 'nao') OR contains(lower(cnt), 'vista') THEN 1
+       ELSE TRY_CAST(nullif(regexp_extract(cnt, '(\\d+)', 1), '') AS INT) END AS INT) AS installment_count,
+  CASE WHEN regexp_full_match(fd2, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(fd2, '%d/%m/%Y') AS DATE) END
+    AS first_date,
+  coalesce(lower(decision) IN ('sim', 's'), FALSE) AS approved,
+  c.cancelled
+FROM d JOIN c ON c.account_id = d.account_id AND c.receipt_id = d.receipt_id
+"""
