@@ -39,18 +39,24 @@ MAX_ROWS_PER_TASK = 5_000_000
 
 
 def position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
-                    max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                    max_rows_per_task: int = MAX_ROWS_PER_TASK, totals: dict[str, Column] | None = None) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows within ``keys`` by ``order``.
 
     ``order`` must be a total order within each key (end it with a unique id).
     The largest key is measured first (a partial aggregate and one number to the
     driver): when it fits one task a plain window is used, otherwise the rows
     are numbered by range slices so a hot key is split over many tasks.
+    ``totals`` maps column names to per-key aggregates repeated on every row;
+    on the window path they share the numbering's partitioning, on the sliced
+    path they are an aggregate joined back on the key.
     """
     largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_rows_per_task:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return sliced_position_within(df, keys, order, name)
+        per_key = Window.partitionBy(*keys)
+        extra = [agg.over(per_key).alias(col) for col, agg in (totals or {}).items()]
+        return df.select("*", *extra, F.row_number().over(per_key.orderBy(*order)).alias(name))
+    out = sliced_position_within(df, keys, order, name)
+    return totals_within(out, keys, [agg.alias(col) for col, agg in totals.items()]) if totals else out
 
 
 def sliced_position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:

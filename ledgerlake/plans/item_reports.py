@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import as_date
-from ledgerlake.operators.ranking import position_within, top_k_within, totals_within
+from ledgerlake.operators.ranking import position_within, top_k_within
 from ledgerlake.operators.views import ITEM_VIEW_SQL, item_ledger
 from ledgerlake.plans import defaults
 from ledgerlake.sources.tables import read_table
@@ -255,9 +255,9 @@ def item_audit(items: DataFrame, month=None, macro: str | None = None, category:
             rows = rows.filter(F.col(col) == F.lit(value))
     rows = rows.select("account_id", "item_id", "transaction_date", "location_name", "item_name", "quantity",
                        "unit_price", "item_total")
-    rows = totals_within(rows, ["account_id"], [F.count("*").alias("n_rows"),
-                                                F.sum("item_total").cast(ITEM_SUM).alias("total")])
-    return position_within(rows, ["account_id"], [F.col("transaction_date").desc(), F.col("item_id").desc()], "row_no")
+    out = position_within(rows, ["account_id"], [F.col("transaction_date").desc(), F.col("item_id").desc()], "row_no",
+                          totals={"n_rows": F.count("*"), "total": F.sum("item_total")})
+    return out.withColumn("total", F.col("total").cast(ITEM_SUM))
 
 
 def item_audit_job(spark: SparkSession, root: str) -> DataFrame:
