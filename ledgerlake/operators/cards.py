@@ -224,3 +224,28 @@ UNION ALL
 SELECT w.account_id, NULL, w.bank, w.variant, w.closing_day, w.due_day, 'NEW' FROM w
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.account_id = w.account_id AND c.lb = w.lb AND c.lv = w.lv)
 """
+
+
+def _search_key_sql(expr: str) -> str:
+    from ledgerlake.functions.text import strict_name_sql
+
+    s = f"regexp_replace(lower({strict_name_sql(expr)}), '\\b(cartao|credito|debito|de)\\b', ' ', 'g')"
+    return f"trim(regexp_replace({s}, '\\s+', ' ', 'g'))"
+
+
+RESOLVE_CARDS_SQL = f"""
+WITH k AS (SELECT account_id, id, {_search_key_sql('bank')} AS cb, {_search_key_sql('variant')} AS cv FROM credit_cards),
+r AS (SELECT account_id, id, {_search_key_sql('card_bank')} AS sb, {_search_key_sql('card_variant')} AS sv
+      FROM transactions WHERE card_bank IS NOT NULL),
+c AS (SELECT r.account_id, r.id, k.id AS cid, k.cb, k.cv, r.sb, r.sv
+      FROM r LEFT JOIN k ON k.account_id = r.account_id AND (contains(k.cb, r.sb) OR contains(r.sb, k.cb))),
+g AS (SELECT account_id, id, count(cid) AS n, min(cid) AS only_id,
+        bool_or(cid IS NOT NULL AND (sv = '' OR (cv <> '' AND (contains(cv, sv) OR contains(sv, cv))))) AS single_ok,
+        min(cid) FILTER (WHERE cb = sb AND cv = sv) AS exact
+      FROM c GROUP BY 1, 2)
+SELECT account_id, id,
+  CASE WHEN n = 0 THEN 'UNKNOWN' WHEN n = 1 THEN CASE WHEN single_ok THEN 'RESOLVED' ELSE 'UNKNOWN' END
+       WHEN exact IS NOT NULL THEN 'RESOLVED' ELSE 'AMBIGUOUS' END AS resolution,
+  CASE WHEN n = 1 AND single_ok THEN only_id WHEN n > 1 THEN exact END AS card_id
+FROM g
+"""
