@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "transactions", "transaction_items", "installments", "credit_cards", "card_updates", "payments",
-    "invoice_payments", "messages", "model_replies", "reviews", "merchant_rules", "taxonomy", "pages",
+    "invoice_payments", "messages", "model_replies", "reviews", "merchant_rules", "taxonomy", "pages", "documents", "benchmark", "labels", "cancellations",
 )
 
 
