@@ -54,3 +54,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def with_column(batch: pa.RecordBatch, names: list[str], values: list[pa.Array]) -> pa.RecordBatch:
     """The batch with more columns at its end."""
     return pa.RecordBatch.from_arrays([*batch.columns, *values], [*batch.schema.names, *names])
+
+
+def training_sample(rows: DataFrame, per_label: int, label: str, doc_id: str = "doc_id") -> DataFrame:
+    """About ``per_label`` rows of each label, or all it has, chosen by a hash of the id.
+
+    The choice depends on the ids and the label counts alone, so a repeated run
+    fits the same model. Rows without a label are left out.
+    """
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    share = F.lit(0.0)
+    for r in counts:
+        share = F.when(F.col(label) == r[label], F.lit(per_label / r["count"])).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), doc_id), F.lit(1_000_000)) < share * 1_000_000)
