@@ -51,6 +51,13 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that working arrays stay small beside the texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def with_column(batch: pa.RecordBatch, names: list[str], values: list[pa.Array]) -> pa.RecordBatch:
     """The batch with more columns at its end."""
     return pa.RecordBatch.from_arrays([*batch.columns, *values], [*batch.schema.names, *names])

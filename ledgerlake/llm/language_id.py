@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from ledgerlake.llm.corpus import id_bucket, read_corpus, text_buffer, training_sample, with_column
+from ledgerlake.llm.corpus import id_bucket, in_slices, read_corpus, text_buffer, training_sample, with_column
 
 #: Documents that each language's tree is fitted on.
 DOCS_PER_LANGUAGE = 600
@@ -111,14 +111,14 @@ class ContextTrees:
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """Bits that each text takes under each language's tree."""
         data, offsets = _plain_bytes(column)
-        symbols = [self.symbol_of[x] for x in (data, *_recent_bytes(data, offsets))]
+        recent = _recent_bytes(data, offsets)
         total = np.zeros((len(column), len(self.languages)))
         for start in range(0, len(data), _CHUNK):
             part = slice(start, min(start + _CHUNK, len(data)))
             state = np.zeros(part.stop - part.start, np.int32)
-            for step, symbol in zip(self.steps, symbols[1:]):
-                state = step[state, symbol[part]]
-            bits = np.cumsum(self.bits[state, symbols[0][part]], axis=0, dtype=np.float64)
+            for step, before in zip(self.steps, recent):
+                state = step[state, self.symbol_of[before[part]]]
+            bits = np.cumsum(self.bits[state, self.symbol_of[data[part]]], axis=0, dtype=np.float64)
             bits = np.concatenate([np.zeros((1, bits.shape[1])), bits])
             edges = np.clip(offsets, part.start, part.stop) - part.start
             total += bits[edges[1:]] - bits[edges[:-1]]
@@ -156,7 +156,7 @@ def with_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -> D
     at = docs.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             names, scores = shared.value.predict(batch.column(at))
             yield with_column(batch, ["lang_pred", "score"], [pa.array(names, pa.string()), pa.array(scores)])
 
