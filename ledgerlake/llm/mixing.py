@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from ledgerlake.llm.corpus import read_corpus, text_buffer, training_sample, with_column
+from ledgerlake.llm.corpus import in_slices, read_corpus, text_buffer, training_sample, with_column
 from ledgerlake.session import materialize
 
 #: Labelled documents of each domain that the classifier is fitted on.
@@ -26,7 +26,7 @@ DOCS_PER_DOMAIN = 500
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 MAX_STEPS = 40
 TOLERANCE = 1e-4
-_FEATURES = 1 << 12
+_FEATURES = 1 << 10
 _WORD_SPACE = 32
 
 
@@ -34,7 +34,7 @@ def _features(text: np.ndarray) -> np.ndarray:
     """Frequencies of hashed byte pairs of a lower-cased text, as square roots."""
     pairs = text[:-1].astype(np.int64) * 256 + text[1:]
     counts = np.bincount(pairs * 40_503 % 65_537 % _FEATURES, minlength=_FEATURES)
-    return np.sqrt(counts / max(1, len(pairs)))
+    return np.sqrt(counts / max(1, len(pairs)), dtype=np.float32)
 
 
 def _texts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -48,9 +48,9 @@ class DomainClassifier:
     def __init__(self, texts: list[str], domains: list[str]):
         self.domains = sorted(set(domains))
         x = np.stack([_features(t) for t in _texts(pa.array(texts, pa.string()))])
-        y = (np.array(domains)[:, None] == np.array(self.domains)).astype(float)
+        y = (np.array(domains)[:, None] == np.array(self.domains)).astype(np.float32)
         y /= y.sum(axis=0) * len(self.domains)  # each domain weighs the same
-        self.weights = np.zeros((_FEATURES, len(self.domains)))
+        self.weights = np.zeros((_FEATURES, len(self.domains)), np.float32)
         speed = np.zeros_like(self.weights)
         for _ in range(200):
             p = self._softmax(x @ self.weights) * y.sum(axis=1, keepdims=True)
@@ -81,7 +81,7 @@ def with_posteriors(docs: DataFrame, classifier: DomainClassifier, text: str = "
     at = docs.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             tokens, shares = [], []
             for t in _texts(batch.column(at)):
                 spaces = t <= _WORD_SPACE
