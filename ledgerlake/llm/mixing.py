@@ -106,7 +106,8 @@ def fit_rates(docs: DataFrame, targets: np.ndarray, least_rate: float = 0.0) ->
     against the gradient of the squared gap between expected and wanted tokens,
     and back to ``least_rate`` if it falls below. The gaps are weighed by the
     domains' overlap, so a step of length one is safe and few are needed. A step
-    is one aggregate over all rows; only sums by domain reach the driver.
+    is one aggregate over all rows; only sums by domain reach the driver. Rows
+    without tokens keep rate one.
     """
     k = len(targets)
     tokens = F.col("n_tokens").cast("double")
@@ -127,7 +128,7 @@ def fit_rates(docs: DataFrame, targets: np.ndarray, least_rate: float = 0.0) ->
             break
         rate = F.greatest(F.lit(least_rate), rate - _dot(F.col("posteriors"), inverse @ gap))
         totals = np.array(docs.agg(*(F.sum(tokens * share[i] * rate) for i in range(k))).first())
-    return docs.withColumn("rate", rate)
+    return docs.withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(1.0))
 
 
 def copies(rate: Column, *key: Column) -> Column:
