@@ -445,7 +445,7 @@ def card_statement(cash: DataFrame, month, card: str | None = None) -> DataFrame
 
 
 def card_statement_job(spark: SparkSession, root: str) -> DataFrame:
-    return card_statement(_cash(spark, root), defaults.CASH_MONTH)
+    return card_statement(_cash(spark, root), defaults.CASH_MONTH, defaults.CARD)
 
 
 def card_share(cash: DataFrame, period) -> DataFrame:
@@ -837,7 +837,7 @@ FROM card_rows WHERE year(month) = {_Y} GROUP BY 1, 2, 3
 """
 
 CARD_STATEMENT_SQL = f"""
-{_CASH}, {_CARD_ROWS}, r AS (SELECT * FROM card_rows WHERE month = DATE '{_M}')
+{_CASH}, {_CARD_ROWS}, r AS (SELECT * FROM card_rows WHERE month = DATE '{_M}' AND card = '{defaults.CARD}')
 SELECT account_id, inst_id, due_date, payment_date, location_name, transaction_type, payment_status, real_amount,
   CAST(sum(real_amount) OVER w AS DECIMAL(28,2)) AS card_total,
   CAST(sum(CASE WHEN transaction_type = 'RECEITA' THEN -real_amount WHEN transaction_type = 'DESPESA' THEN real_amount ELSE 0 END) OVER w AS DECIMAL(28,2)) AS card_net,

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import fold_ascii, trim_ws
 from ledgerlake.operators.views import cash_ledger, item_ledger
 from ledgerlake.operators.receipts import small_dimension
+from ledgerlake.operators.replay import replay
 from ledgerlake.operators.settle import Settlement, settlement_from
 from ledgerlake.plans import cash_reports as cr
 from ledgerlake.plans import defaults
 from ledgerlake.plans import item_reports as ir
 from ledgerlake.session import checkpoint_root, materialize
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, snapshot_root, write_ledger
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, read_tables
 
 def _section(df: DataFrame, section: str, ref: Column, label: Column = None, day: Column = None,
              amount: Column = None, amount2: Column = None, flag: Column = None, n: Column = None) -> DataFrame:
@@ -136,22 +137,20 @@ def dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_refresh(spark, root, checkpoint_root(spark).rstrip("/") + "/dashboards")
 
 
-def settle_ledger(settlement: Settlement, items: DataFrame, cards: DataFrame, out_root: str,
-                  snapshot_id: str | None = None) -> DataFrame:
-    """Apply method changes, payments, anticipations and invoice payments; write the settled snapshot."""
-    tables = {
-        "transactions": settlement.transactions_after(),
-        "transaction_items": items,
-        "installments": settlement.installments_after(),
-        "credit_cards": cards,
-    }
+def settle_ledger(ledger: dict[str, DataFrame], payments: DataFrame, invoice_payments: DataFrame,
+                  cancellations: DataFrame, out_root: str, snapshot_id: str | None = None) -> DataFrame:
+    """Apply every request in recorded order, cancellations included, and write the settled snapshot."""
+    transactions, installments = replay(
+        ledger["transactions"], ledger["installments"], ledger["credit_cards"], payments, invoice_payments, cancellations
+    )
+    tables = {**ledger, "transactions": transactions, "installments": installments}
     return write_ledger({n: tables[n] for n in LEDGER_TABLES}, out_root, snapshot_id)
 
 
 def settle_ledger_job(spark: SparkSession, root: str) -> DataFrame:
-    s = settlement_from(spark, root)
-    return settle_ledger(s, read_table(spark, root, "transaction_items"), read_table(spark, root, "credit_cards"),
-                         snapshot_root(spark))
+    ledger = read_tables(spark, root, *LEDGER_TABLES)
+    requests = (read_table(spark, root, n) for n in ("payments", "invoice_payments", "cancellations"))
+    return settle_ledger(ledger, *requests, snapshot_root(spark))
 
 
 def _item_key(c: Column) -> Column:
@@ -196,60 +195,10 @@ def learn_item_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return learn_item_categories(read_table(spark, root, "transaction_items"), read_table(spark, root, "taxonomy"))
 
 
-def _overlay(base: DataFrame, updates: DataFrame | None, keys: list[str]) -> DataFrame:
-    """``base`` with the rows of ``updates`` replacing those of equal key."""
-    if updates is None:
-        return base
-    return base.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*base.columns))
-
-
 def replay_actions(settlement: Settlement) -> DataFrame:
-    """Apply payments and invoice payments in recorded order, one round per conflicting action.
-
-    Round *r* applies the *r*-th request of every installment and of every
-    invoice (by created_at, then action_id) to the ledger left by round *r − 1*,
-    so a second payment of an anticipated installment settles it, and repeats of
-    settled rows do nothing, exactly as one-at-a-time processing would. Each
-    round settles only the transactions its requests touch: their current rows
-    are the base rows overlaid with earlier rounds' results, and only the
-    changed rows are kept (written to the checkpoint folder) between rounds,
-    never the whole ledger.
-    The number of rounds is the largest number of requests for one key.
-    """
-    spark = settlement.transactions.sparkSession
-    checkpoint_root(spark)
-    by_inst = Window.partitionBy("account_id", "installment_id").orderBy("created_at", "action_id")
-    by_invoice = Window.partitionBy("account_id", "month", "bank", F.coalesce(F.col("variant"), F.lit(""))).orderBy(
-        "created_at", "action_id")
-    pays = settlement.payments.filter(F.col("payment_date").isNotNull()).withColumn("_round", F.row_number().over(by_inst))
-    invs = settlement.invoice_payments.withColumn("_round", F.row_number().over(by_invoice))
-    rounds = pays.select("_round").unionByName(invs.select("_round")).agg(F.max("_round")).first()[0] or 0
-    base_tx, base_inst = settlement.transactions, settlement.installments
-    tx_done = inst_done = None
-    for r in range(1, rounds + 1):
-        p_r = pays.filter(F.col("_round") == r).drop("_round")
-        i_r = invs.filter(F.col("_round") == r).drop("_round")
-        cur_tx = _overlay(base_tx, tx_done, ["account_id", "id"])
-        cur_inst = _overlay(base_inst, inst_done, ["account_id", "id"])
-        by_payment = cur_inst.join(p_r.select("account_id", F.col("installment_id").alias("id")), ["account_id", "id"],
-                                   "left_semi").select("account_id", "transaction_id")
-        invoice_cards = i_r.select("account_id", F.col("bank").alias("card_bank"),
-                                   F.coalesce(F.col("variant"), F.lit("")).alias("_v")).distinct()
-        by_invoice = cur_tx.withColumn("_v", F.coalesce(F.col("card_variant"), F.lit(""))).join(
-            invoice_cards, ["account_id", "card_bank", "_v"], "left_semi").select(
-            "account_id", F.col("id").alias("transaction_id"))
-        touched = by_payment.unionByName(by_invoice).distinct()
-        step_tx = cur_tx.join(touched.withColumnRenamed("transaction_id", "id"), ["account_id", "id"], "left_semi")
-        step_inst = cur_inst.join(touched, ["account_id", "transaction_id"], "left_semi")
-        # The round's inputs are small; materialising them keeps each round's plan short.
-        step_tx, step_inst, p_r, i_r = (materialize(df, f"replay-{r}") for df in (step_tx, step_inst, p_r, i_r))
-        step = Settlement(step_tx, step_inst, p_r, i_r, settlement.credit_cards)
-        tx_done = _overlay(tx_done, step.transactions_after(), ["account_id", "id"]) if tx_done is not None \
-            else step.transactions_after()
-        inst_done = _overlay(inst_done, step.installments_after(), ["account_id", "id"]) if inst_done is not None \
-            else step.installments_after()
-        tx_done, inst_done = materialize(tx_done, f"replay-tx-{r}"), materialize(inst_done, f"replay-inst-{r}")
-    return _overlay(base_inst, inst_done, ["account_id", "id"]).withColumn("rounds", F.lit(rounds))
+    """The installments after all payments and invoice payments, each applied to what the earlier ones left."""
+    return replay(settlement.transactions, settlement.installments, settlement.credit_cards, settlement.payments,
+                  settlement.invoice_payments)[1]
 
 
 def replay_actions_job(spark: SparkSession, root: str) -> DataFrame:

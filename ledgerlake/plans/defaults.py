@@ -12,3 +12,4 @@ AS_OF = dt.date(2026, 4, 15)
 CASH_MONTH = dt.date(2026, 3, 1)
 PURCHASE_MONTH = dt.date(2026, 3, 1)
 YEAR = 2025
+CARD = "Banco Aurora Platina"

@@ -60,9 +60,13 @@ def json_text(reply: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one well-formed JSON object, whatever its fields."""
-    parsed = F.from_json(text, "_corrupt STRING", {**_JSON_OPTS, "columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(parsed["_corrupt"].isNull() & text.isNotNull(), F.lit(False))
+    """Whether ``text`` (from brace to brace) is one well-formed JSON object, whatever its fields.
+
+    The parser stops after the first object and would accept anything behind it.
+    As an element of an array, what follows breaks the array or is a second element.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON_OPTS)
+    return F.coalesce(F.size(elements) == 1, F.lit(False))
 
 
 def parse_with(text: Column, schema: str) -> Column:
@@ -70,18 +74,11 @@ def parse_with(text: Column, schema: str) -> Column:
     return F.from_json(text, f"{schema}, _corrupt STRING", {**_JSON_OPTS, "columnNameOfCorruptRecord": "_corrupt"})
 
 
-def parsed_ok(text: Column, parsed: Column) -> Column:
-    """Valid when the shaped parse succeeded, or (rarely) when only the shape did not fit."""
-    return F.coalesce(
-        text.isNotNull() & parsed.isNotNull() & (parsed["_corrupt"].isNull() | is_json_object(text)), F.lit(False)
-    )
-
-
 def parse_payloads(replies: DataFrame) -> DataFrame:
     """Recovered JSON text of each reply, whether it parses, and its transaction count."""
     rows = spread(replies.filter(F.col("reply_text").isNotNull())).withColumn("json_text", json_text(F.col("reply_text")))
     rows = rows.withColumn("_p", parse_with(F.col("json_text"), "transacoes ARRAY<STRING>"))
-    rows = rows.withColumn("parsed", parsed_ok(F.col("json_text"), F.col("_p")))
+    rows = rows.withColumn("parsed", is_json_object(F.col("json_text")))
     txs = F.col("_p.transacoes")
     return rows.select(
         "account_id", "message_id", "attempt", "stage", "json_text", "parsed",

@@ -50,6 +50,7 @@ INPUT_SCHEMAS: dict[str, str] = {
         "account_id BIGINT, action_id BIGINT, month DATE, bank STRING, variant STRING, "
         "payment_date DATE, paid_amount DECIMAL(18,2), created_at TIMESTAMP_NTZ"
     ),
+    "cancellations": "account_id BIGINT, action_id BIGINT, installment_id BIGINT, created_at TIMESTAMP_NTZ",
     "messages": "account_id BIGINT, id BIGINT, received_text STRING, is_pdf BOOLEAN, created_at TIMESTAMP_NTZ",
     "model_replies": (
         "account_id BIGINT, message_id BIGINT, attempt INT, stage INT, reply_text STRING, "

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.settle import Settlement
+from ledgerlake.operators.replay import replay
 from ledgerlake.plans.ingest import ingest_receipts
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, list_folders, path_exists, write_ledger
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_table, table_path
@@ -31,13 +31,16 @@ class SnapshotChain:
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame]):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
 
-    def latest(self) -> str | None:
+    def latest(self, before: int | None = None) -> str | None:
+        """The newest complete snapshot, or the newest of a batch below ``before``."""
         done = [name for name in list_folders(self.spark, self.root) if name.startswith("batch-")
+                and (before is None or int(name.split("-")[1]) < before)
                 and path_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS")]
         return max(done) if done else None
 
-    def current(self) -> dict[str, DataFrame]:
-        name = self.latest()
+    def current(self, before: int | None = None) -> dict[str, DataFrame]:
+        """The ledger that a batch starts from; a batch that runs again starts where it first did."""
+        name = self.latest(before)
         if name is None:
             return self.base
         return {n: self.spark.read.schema(LEDGER_SCHEMAS[n]).parquet(f"{self.root}/{name}/{n}") for n in LEDGER_TABLES}
@@ -66,14 +69,14 @@ def stream_settlements(spark: SparkSession, payments_path: str, invoice_payments
     chain = SnapshotChain(spark, snapshots, ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = chain.current()
+        cur = chain.current(batch_id)
         payments = batch.filter(F.col("kind") == "payment").select(
             "account_id", "action_id", "installment_id", "payment_date", "paid_amount", "new_method", "new_bank",
             "new_variant", "created_at")
         invoices = batch.filter(F.col("kind") == "invoice").select(
             "account_id", "action_id", "month", "bank", "variant", "payment_date", "paid_amount", "created_at")
-        s = Settlement(cur["transactions"], cur["installments"], payments, invoices, cur["credit_cards"])
-        chain.commit(batch_id, {"transactions": s.transactions_after(), "installments": s.installments_after(),
+        transactions, installments = replay(cur["transactions"], cur["installments"], cur["credit_cards"], payments, invoices)
+        chain.commit(batch_id, {"transactions": transactions, "installments": installments,
                                 "transaction_items": cur["transaction_items"], "credit_cards": cur["credit_cards"]})
 
     _run(pay.unionByName(inv), handle, checkpoint)
@@ -100,7 +103,7 @@ def stream_ingest(spark: SparkSession, messages_path: str, replies: DataFrame, r
     chain = SnapshotChain(spark, snapshots, ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = chain.current()
+        cur = chain.current(batch_id)
         new = ingest_receipts(batch, replies, reviews, cur["transactions"], cur["credit_cards"])
         chain.commit(batch_id, _append(cur, new))
 
@@ -129,7 +132,7 @@ def stream_reviews(spark: SparkSession, reviews_path: str, messages: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
         seen = spark.read.schema(SCHEMAS["reviews"]).parquet(seen_root)
-        cur = chain.current()
+        cur = chain.current(batch_id)
         new = ingest_receipts(messages, replies, seen, cur["transactions"], cur["credit_cards"])
         fresh_tx = new["transactions"].join(cur["transactions"].select("account_id", "id"), ["account_id", "id"],
                                             "left_anti")

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.failures import quarantine_failures
@@ -19,7 +20,7 @@ from ledgerlake.operators.receipts import (
     repair_recurrence,
 )
 from ledgerlake.sources.intake import intake_messages, pages_to_text
-from ledgerlake.sources.replies import parse_payloads, receipt_transactions
+from ledgerlake.sources.replies import is_json_object, parse_payloads, receipt_transactions
 
 REPLIES = ("account_id bigint, message_id bigint, attempt int, stage int, reply_text string, error string, "
            "replied_at timestamp_ntz")
@@ -111,3 +112,12 @@ def test_dead_letters(spark):
     got = {r.message_id: (r.failures, r.error_class, r.state, r.retry_after_s)
            for r in quarantine_failures(spark.createDataFrame(rows, REPLIES)).collect()}
     assert got == {1: (2, "RATE_LIMIT", "RETRY", 105), 2: (5, "OTHER", "DEAD", None)}
+
+
+@pytest.mark.parametrize("text,valid", [
+    ('{"a":1}', True), ('{"a":"x\ny"}', True), ("{}", True), ('{"a":1} e depois {"b":2}', False), ('{"a":1}}', False),
+    ('{"a":1},{"b":2}', False), ('{"a":[1,2}', False), (None, False),
+])
+def test_only_one_json_object_is_valid(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t")))
+    assert row.first()[0] is valid

@@ -6,11 +6,15 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import invoice_due_date
+from ledgerlake.operators.replay import invoice_date, replay
 from ledgerlake.operators.settle import Settlement
 from ledgerlake.plans.commands import replay_actions
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, read_snapshot, write_ledger
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import LEDGER_SCHEMAS, read_table
+from ledgerlake.streaming.ledger_streams import SnapshotChain
 from tests.oracle import normalized
 
 D = dt.date
@@ -40,9 +44,60 @@ def test_second_payment_settles_an_anticipated_installment(spark):
     cards = spark.createDataFrame([(1, 5, "Inter", "", 20, 28, T)], CARDS)
     invs = spark.createDataFrame([], INV)
     final = replay_actions(Settlement(tx, inst, pays, invs, cards)).collect()[0]
-    # Round 1 anticipates to the April invoice at 90; round 2 pays it in full in April.
-    assert (final.payment_status, final.due_date, final.amount, final.paid_amount, final.month, final.rounds) == (
-        "PAID", D(2026, 4, 28), Decimal("90.00"), Decimal("90.00"), "04/2026", 2)
+    # The first payment moves it to the April invoice at 90; the second pays that in full.
+    assert (final.payment_status, final.due_date, final.amount, final.paid_amount, final.month) == (
+        "PAID", D(2026, 4, 28), Decimal("90.00"), Decimal("90.00"), "04/2026")
+
+
+def _small_ledger(spark):
+    tx = [(1, i, kind, "9", "1", D(2026, 3, 1), "Inter", None, "Loja", "LOJA", "Ativa", Decimal("100.00"), Decimal("0.00"),
+           Decimal("100.00"), "Casa", "Cartão de Crédito", False, 1, T) for i, kind in ((1, "DESPESA"), (2, "DESPESA"), (3, "RECEITA"))]
+    inst = [(1, 10 + i, i, "04/2026", D(2026, 4, 28), Decimal("100.00"), "PENDING", None, Decimal("0.00")) for i in (1, 2, 3)]
+    cards = spark.createDataFrame([(1, 5, "Inter", "", 20, 28, T)], CARDS)
+    return spark.createDataFrame(tx, TX), spark.createDataFrame(inst, INST), cards
+
+
+def _outcome(transactions, installments):
+    tx = {r.id: (r.discount_applied, r.total_amount, r.status) for r in transactions.collect()}
+    return {r.transaction_id: (r.payment_status, r.paid_amount, *tx[r.transaction_id]) for r in installments.collect()}
+
+
+def test_invoice_payment_skips_what_is_already_paid(spark):
+    tx, inst, cards = _small_ledger(spark)
+    pays = spark.createDataFrame([(1, 1, 11, D(2026, 4, 28), Decimal("90.00"), "Pix", None, None, T)], PAY)
+    invs = spark.createDataFrame([(1, 2, D(2026, 4, 1), "Inter", "", D(2026, 4, 28), Decimal("-50.00"), T + dt.timedelta(days=5))], INV)
+    money = Decimal
+    assert _outcome(*replay(tx, inst, cards, pays, invs)) == {
+        1: ("PAID", money("90.00"), money("10.00"), money("90.00"), "PAID"),
+        2: ("PAID", money("50.00"), money("50.00"), money("50.00"), "PAID"),
+        3: ("PAID", money("100.00"), money("0.00"), money("100.00"), "PAID"),
+    }
+
+
+def test_cancelled_installment_is_not_paid_later(spark):
+    tx, inst, cards = _small_ledger(spark)
+    pays = spark.createDataFrame([(1, 7, 12, D(2026, 4, 28), None, "Pix", None, None, T + dt.timedelta(days=1)),
+                                  (1, 8, 999, D(2026, 4, 28), None, None, None, None, T)], PAY)
+    cancels = spark.createDataFrame([(1, 9, 12, T)], "account_id bigint, action_id bigint, installment_id bigint, created_at timestamp_ntz")
+    found = _outcome(*replay(tx, inst, cards, pays, spark.createDataFrame([], INV), cancels))
+    assert {k: v[0] for k, v in found.items()} == {1: "PENDING", 2: "CANCELED", 3: "PENDING"}
+
+
+def test_invoice_dates_match_the_column_rule(spark):
+    cases = [(D(2026, m, d), c, u) for m in (1, 2, 12) for d in (1, 15, 28) for c in (0, 10, 28) for u in (0, 5, 31)]
+    rows = spark.createDataFrame(cases, "day date, closing int, due int")
+    for r in rows.withColumn("invoice", invoice_due_date(F.col("day"), F.col("closing"), F.col("due"))).collect():
+        assert invoice_date(r.day, r.closing, r.due) == r.invoice
+
+
+def test_rerun_batch_starts_from_the_snapshot_before_it(spark, tmp_path):
+    tx, inst, cards = _small_ledger(spark)
+    items = spark.createDataFrame([], LEDGER_SCHEMAS["transaction_items"])
+    tables = {"transactions": tx, "transaction_items": items, "installments": inst, "credit_cards": cards}
+    chain = SnapshotChain(spark, str(tmp_path), tables)
+    chain.commit(0, {**tables, "installments": inst.limit(2)})
+    chain.commit(1, {**tables, "installments": inst.limit(1)})
+    assert [chain.current(n)["installments"].count() for n in (0, 1, 2, None)] == [3, 2, 1, 1]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

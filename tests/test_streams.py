@@ -78,6 +78,7 @@ def test_quarantine_stream_restarts(spark, sf001):
 
 def test_settlement_stream_matches_batch(spark, sf001):
     from ledgerlake.operators.settle import settlement_from
+    from ledgerlake.plans.commands import replay_actions
     from ledgerlake.sources.ledger_io import LEDGER_TABLES
     from ledgerlake.streaming.ledger_streams import stream_settlements
 
@@ -86,7 +87,7 @@ def test_settlement_stream_matches_batch(spark, sf001):
     final = stream_settlements(spark, os.path.join(sf001, "payments.parquet"),
                                os.path.join(sf001, "invoice_payments.parquet"), ledger,
                                os.path.join(scratch, "snapshots"), os.path.join(scratch, "ckpt"))
-    batch = settlement_from(spark, sf001).installments_after()
+    batch = replay_actions(settlement_from(spark, sf001))
     assert normalized(final.collect()) == normalized(batch.select(*final.columns).collect())
 
 
