@@ -234,7 +234,9 @@ def drop_known_invoices(receipts: DataFrame, transactions: DataFrame) -> DataFra
         F.col("source_number").isNotNull()
     ).distinct().withColumn("_known", F.lit(True))
     rows = rows.join(stored, ["account_id", "source_number"], "left")
-    w = Window.partitionBy("account_id", "source_number").orderBy("message_id", "tx_pos")
+    # Receipts without a number repeat nothing; their message keeps them out of one large group.
+    alone = F.when(F.col("source_number").isNull(), F.col("message_id"))
+    w = Window.partitionBy("account_id", "source_number", alone).orderBy("message_id", "tx_pos")
     rank = F.when(F.col("source_number").isNotNull(), F.row_number().over(w))
     status = (
         F.when(F.col("source_number").isNull(), "NEW")
@@ -305,33 +307,32 @@ def normalize_terms_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize_terms(_receipts(spark, root), read_table(spark, root, "credit_cards"))
 
 
-BROADCAST_LIMIT_ROWS = 100_000
-
-
-def small_dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
-    """Broadcast a dimension only after checking its size; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def categorize_merchants(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Fixed categories for known merchants: whole-word keyword match, lowest priority wins.
 
-    The rules are a small fixed dimension (checked before it is broadcast); the
-    match is a regular-expression predicate, so each transaction is tested
-    against the rules in its own task and no other row is paired with it.
+    A keyword's first word must be a word of the name, so each distinct name meets
+    only the rules that begin with one of its words; the whole keyword is checked
+    there. Transactions then look up their name's rule.
     """
-    escaped = F.regexp_replace(F.lower(F.col("keyword")), r"([\\^$.|?*+()\[\]{}])", r"\\$1")
+    keyword = F.lower(F.col("keyword"))
+    escaped = F.regexp_replace(keyword, r"([\\^$.|?*+()\[\]{}])", r"\\$1")
     pattern = F.concat(F.lit(r"(^|[^\p{L}\p{N}])"), escaped, F.lit(r"([^\p{L}\p{N}]|$)"))
-    r = rules.select("priority", "keyword", "macro", "category", pattern.alias("_pattern"))
+    r = rules.select("priority", "keyword", "macro", "category", pattern.alias("_pattern"),
+                     F.regexp_extract(keyword, _WORD, 0).alias("_word"))
     t = transactions.filter(F.col("location_name").isNotNull()).select(
         "account_id", "id", F.lower(F.col("location_name")).alias("_loc")
     )
-    hits = t.join(small_dimension(r), F.regexp_like(F.col("_loc"), F.col("_pattern")))
-    best = hits.groupBy("account_id", "id").agg(
+    words = F.array_distinct(F.regexp_extract_all("_loc", F.lit(_WORD), F.lit(0)))
+    names = t.select("_loc").distinct().select("_loc", F.explode(words).alias("_word"))
+    hits = names.join(r, "_word").filter(F.regexp_like(F.col("_loc"), F.col("_pattern")))
+    best = hits.groupBy("_loc").agg(
         F.min(F.struct("priority", F.lower(F.col("keyword")).alias("_k"), "keyword", "macro", "category")).alias("w")
     )
-    return best.select("account_id", "id", F.col("w.keyword").alias("rule_keyword"), F.col("w.macro").alias("macro"),
-                       F.col("w.category").alias("category"))
+    return t.join(best, "_loc").select("account_id", "id", F.col("w.keyword").alias("rule_keyword"),
+                                       F.col("w.macro").alias("macro"), F.col("w.category").alias("category"))
 
 
 def categorize_merchants_job(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +357,7 @@ def check_taxonomy(items: DataFrame, transactions: DataFrame, taxonomy: DataFram
         F.col("transaction_type").alias("_type"), _taxonomy_key(F.col("macro")).alias("_macro"),
         _taxonomy_key(F.col("category")).alias("_cat"),
     ).distinct().withColumn("_ok", F.lit(True))
-    j = it.join(small_dimension(allowed), ["_type", "_macro", "_cat"], "left")
+    j = it.join(allowed, ["_type", "_macro", "_cat"], "left")
     ok = F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("_macro") != "") & (F.col("_cat") != "")
     return j.select("account_id", "id", ok.alias("allowed"))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fold_ascii, trim_ws
 from ledgerlake.operators.views import cash_ledger, item_ledger
-from ledgerlake.operators.receipts import small_dimension
 from ledgerlake.operators.replay import replay
 from ledgerlake.operators.settle import Settlement, settlement_from
 from ledgerlake.plans import cash_reports as cr
@@ -178,7 +177,7 @@ def learn_item_categories(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
         "_key", "cat_macro", "cat_category",
         F.lower(trim_ws(fold_ascii(F.col("cat_macro")))).alias("_m"),
         F.lower(trim_ws(fold_ascii(F.col("cat_category")))).alias("_c"))
-    known = known.join(small_dimension(allowed), ["_m", "_c"], "left_semi")
+    known = known.join(allowed, ["_m", "_c"], "left_semi")
     counts = known.groupBy("_key", "_m", "_c").agg(F.count("*").alias("_n"), F.min("cat_macro").alias("macro"),
                                                    F.min("cat_category").alias("category"))
     best = counts.groupBy("_key").agg(
