@@ -4,17 +4,9 @@
 to one task. When one account holds a third of the ledger, that task holds a
 third of the data. The helpers here avoid that:
 
-- :func:`position_within` numbers rows within a key. Keys small enough for one
-  task use a plain window; when one is not, a range-partitioned global sort
-  splits the hot key across many tasks, each task
-  numbers its slice locally, and a small table of per-slice counts supplies the
-  offsets. The offset table has one row per (key, slice), so it is bounded by
-  keys + partitions and is joined back on the pair (AQE may broadcast it when
-  its measured size is small; otherwise it is a balanced shuffle join). The
-  sorted, tagged rows are written once to the shared checkpoint folder first:
-  range bounds come from a sample whose rows arrive in shuffle order, so two
-  evaluations could slice differently, and the written table also keeps the
-  numbering stable when an executor is lost.
+- :func:`position_within` cuts each key into parts by a coarse form of the sort
+  key, such as the day of a timestamp. Rows are numbered inside their part, and
+  the sizes of the parts before it are added.
 - :func:`top_k_within` keeps the first *k* rows per key with a rank filter,
   which Spark plans as a partial ``WindowGroupLimit`` before the shuffle, so at
   most *k* rows per key and partition are moved.
@@ -25,57 +17,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import materialize
 
-_LOCAL_BITS = 33  # monotonically_increasing_id packs the partition id above bit 33
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-# A key with at most this many rows is numbered by a plain window in one task.
-MAX_ROWS_PER_TASK = 5_000_000
-
-
-def position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
-                    max_rows_per_task: int = MAX_ROWS_PER_TASK, totals: dict[str, Column] | None = None) -> DataFrame:
+def position_within(df: DataFrame, keys: list[str], part: Column, order: list[Column], name: str = "position",
+                    totals: dict[str, Column] | None = None) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows within ``keys`` by ``order``.
 
     ``order`` must be a total order within each key (end it with a unique id).
-    The largest key is measured first (a partial aggregate and one number to the
-    driver): when it fits one task a plain window is used, otherwise the rows
-    are numbered by range slices so a hot key is split over many tasks.
-    ``totals`` maps column names to per-key aggregates repeated on every row;
-    on the window path they share the numbering's partitioning, on the sliced
-    path they are an aggregate joined back on the key.
+    ``part`` must never be null nor fall along ``order``: rows of a lower part
+    come first. ``totals`` maps column names to counts or sums over the whole key,
+    repeated on every row.
     """
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_rows_per_task:
-        per_key = Window.partitionBy(*keys)
-        extra = [agg.over(per_key).alias(col) for col, agg in (totals or {}).items()]
-        return df.select("*", *extra, F.row_number().over(per_key.orderBy(*order)).alias(name))
-    out = sliced_position_within(df, keys, order, name)
-    return totals_within(out, keys, [agg.alias(col) for col, agg in totals.items()]) if totals else out
-
-
-def sliced_position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
-    """:func:`position_within` by range slices and per-slice offsets, whatever the key sizes."""
-    key_cols = [F.col(k) for k in keys]
-    ordered = df.repartitionByRange(_partitions(df), *key_cols, *order).sortWithinPartitions(*key_cols, *order)
-    rid = F.monotonically_increasing_id()
-    tagged = (
-        ordered.withColumn("_rid", rid)
-        .withColumn("_slice", F.shiftright(F.col("_rid"), _LOCAL_BITS))
-        .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    totals = totals or {}
+    rows = df.withColumn("_part", part)
+    per_part = rows.groupBy(*keys, "_part").agg(F.count("*").alias("_size"), *(agg.alias(c) for c, agg in totals.items()))
+    key = Window.partitionBy(*keys)
+    earlier = key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *keys, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        *(F.sum(c).over(key).alias(c) for c in totals),
+    )
+    inside = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
+    return rows.withColumn("_inside", inside).join(offsets, [*keys, "_part"]).select(
+        *df.columns, *totals, (F.col("_before") + F.col("_inside")).cast("int").alias(name)
     )
-    tagged = materialize(tagged, "ranking")
-    slices = tagged.groupBy(*keys, "_slice").agg(F.min("_local").alias("_first"), F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(slices.select(*keys, "_slice", "_first", "_before"), [*keys, "_slice"])
-    out = out.withColumn(name, (F.col("_local") - F.col("_first") + F.col("_before") + 1).cast("int"))
-    return out.drop("_rid", "_slice", "_local", "_first", "_before")
 
 
 def top_k_within(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:

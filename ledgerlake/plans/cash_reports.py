@@ -89,7 +89,7 @@ def pending_bills(joined: DataFrame, month, as_of=defaults.AS_OF, transaction_id
         F.col("t.card_variant").alias("card_variant"),
         (F.col("i.due_date") < as_date(as_of)).alias("is_overdue"),
     )
-    return position_within(rows, ["account_id"], [F.col("due_date"), F.col("inst_id")], "due_rank")
+    return position_within(rows, ["account_id"], F.col("due_date"), [F.col("due_date"), F.col("inst_id")], "due_rank")
 
 
 def pending_bills_job(spark: SparkSession, root: str) -> DataFrame:
@@ -602,7 +602,8 @@ def active_plans(cash: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("due_date", "inst_id", "amount"))).alias("_sched"),
     )
     plans = plans.withColumn("due_dates", F.col("_sched.due_date")).withColumn("amounts", F.col("_sched.amount")).drop("_sched")
-    return position_within(plans, ["account_id"], [F.col("remaining_total").desc(), F.col("transaction_id")], "rank")
+    doublings = -F.ceil(F.log2(F.greatest(F.col("remaining_total").cast("double"), F.lit(1.0))))
+    return position_within(plans, ["account_id"], doublings, [F.col("remaining_total").desc(), F.col("transaction_id")], "rank")
 
 
 def active_plans_job(spark: SparkSession, root: str) -> DataFrame:
@@ -639,7 +640,7 @@ def dimension_values(credit_cards: DataFrame, cash: DataFrame) -> DataFrame:
     from_cash = cash.select("account_id", F.explode(pairs).alias("p")).select("account_id", "p.dimension", "p.value")
     values = cards.unionByName(from_cash)
     values = values.filter(F.col("value").isNotNull()).distinct()
-    return position_within(values, ["account_id", "dimension"], [F.col("value")], "ord")
+    return position_within(values, ["account_id", "dimension"], F.substring("value", 1, 2), [F.col("value")], "ord")
 
 
 def dimension_values_job(spark: SparkSession, root: str) -> DataFrame:

@@ -255,7 +255,8 @@ def item_audit(items: DataFrame, month=None, macro: str | None = None, category:
             rows = rows.filter(F.col(col) == F.lit(value))
     rows = rows.select("account_id", "item_id", "transaction_date", "location_name", "item_name", "quantity",
                        "unit_price", "item_total")
-    out = position_within(rows, ["account_id"], [F.col("transaction_date").desc(), F.col("item_id").desc()], "row_no",
+    out = position_within(rows, ["account_id"], -F.unix_date("transaction_date"),
+                          [F.col("transaction_date").desc(), F.col("item_id").desc()], "row_no",
                           totals={"n_rows": F.count("*"), "total": F.sum("item_total")})
     return out.withColumn("total", F.col("total").cast(ITEM_SUM))
 

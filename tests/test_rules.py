@@ -102,16 +102,17 @@ def test_projection_carries_earlier_months(spark):
     assert got == [(D(2026, 4, 1), Decimal("300.00")), (D(2026, 5, 1), Decimal("400.00"))]
 
 
-def test_sliced_numbering_equals_window(spark):
-    from ledgerlake.operators.ranking import position_within, sliced_position_within
+def test_position_within_parts_equals_one_window(spark):
+    from pyspark.sql import Window
 
-    # One hot key and a few small ones, made up for the test.
-    rows = [(1, i % 97, i) for i in range(3000)] + [(k, i, i) for k in range(2, 6) for i in range(5)]
-    df = spark.createDataFrame(rows, "k bigint, v int, id bigint").repartition(7)
+    from ledgerlake.operators.ranking import position_within
+
+    df = spark.range(3000).select((F.col("id") % 3).alias("k"), "id", F.pmod(F.hash("id"), F.lit(97)).alias("v"))
     order = [F.col("v").desc(), F.col("id")]
-    plain = {(r.k, r.id): r.p for r in position_within(df, ["k"], order, "p").collect()}
-    sliced = {(r.k, r.id): r.p for r in sliced_position_within(df, ["k"], order, "p").collect()}
-    assert plain == sliced and len(plain) == len(rows)
+    whole = Window.partitionBy("k")
+    expected = df.select("*", F.count("*").over(whole).alias("n"), F.row_number().over(whole.orderBy(*order)).alias("p"))
+    found = position_within(df, ["k"], -F.floor(F.col("v") / 10), order, "p", totals={"n": F.count("*")})
+    assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.collect())
 
 
 def test_merchant_rules_match_whole_words(spark):
