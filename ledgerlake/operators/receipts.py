@@ -405,6 +405,24 @@ def apply_reviews(reviews: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def spread_cancels(reviews: DataFrame, messages: DataFrame) -> DataFrame:
+    """``reviews`` with each cancel answer counted for everything its account had waiting.
+
+    A message is waiting from its arrival until its decision, so a later cancel
+    does not undo a receipt that was already decided.
+    """
+    cancels = reviews.filter(F.col("field") == "cancel").select("account_id", F.col("created_at").alias("_cancelled"))
+    decided = reviews.filter(F.col("field") == "decision").groupBy("account_id", "receipt_id").agg(
+        F.max("created_at").alias("_decided"))
+    arrived = messages.groupBy("account_id", F.col("id").alias("receipt_id")).agg(F.min("created_at").alias("created_at"))
+    waiting = arrived.join(decided, ["account_id", "receipt_id"], "left").alias("w")
+    in_time = (F.col("_cancelled") >= F.col("w.created_at")) & F.coalesce(F.col("_cancelled") < F.col("_decided"), F.lit(True))
+    dropped = waiting.join(cancels.alias("c"), (F.col("w.account_id") == F.col("c.account_id")) & in_time, "left_semi")
+    rows = dropped.select("account_id", F.lit(None).cast("bigint").alias("action_id"), "receipt_id",
+                          F.lit("cancel").alias("field"), F.lit("cancel").alias("answer"), "created_at")
+    return reviews.filter(F.col("field") != "cancel").unionByName(rows.select(*reviews.columns))
+
+
 def apply_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_reviews(read_table(spark, root, "reviews"))
 

@@ -128,6 +128,9 @@ def dashboard_refresh(spark: SparkSession, root: str, publish_root: str, month=d
         "merchant_frequency": ir.merchant_frequency(items, purchase_month),
         "daily_heatmap": ir.daily_heatmap(items, purchase_month), "price_history": ir.price_history(items, "item", year),
         "weekday_prices": ir.weekday_prices(items, "item", year),
+        "category_drilldown": ir.category_drilldown(items, purchase_month, ir.DRILLDOWN_MACRO),
+        "item_audit": ir.item_audit(items, purchase_month),
+        "dimension_values": cr.dimension_values(read_table(spark, root, "credit_cards"), cash),
     }
     return _publish(spark, reports, publish_root, f"dashboard-{uuid.uuid4().hex}")
 

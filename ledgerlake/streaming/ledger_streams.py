@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.receipts import spread_cancels
 from ledgerlake.operators.replay import replay
 from ledgerlake.plans.ingest import ingest_receipts
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, list_folders, path_exists, write_ledger
@@ -131,9 +132,9 @@ def stream_reviews(spark: SparkSession, reviews_path: str, messages: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
-        seen = spark.read.schema(SCHEMAS["reviews"]).parquet(seen_root)
+        seen = spark.read.schema(SCHEMAS["reviews"]).parquet(seen_root).select(*batch.columns)
         cur = chain.current(batch_id)
-        new = ingest_receipts(messages, replies, seen, cur["transactions"], cur["credit_cards"])
+        new = ingest_receipts(messages, replies, spread_cancels(seen, messages), cur["transactions"], cur["credit_cards"])
         fresh_tx = new["transactions"].join(cur["transactions"].select("account_id", "id"), ["account_id", "id"],
                                             "left_anti")
         keep = fresh_tx.select("account_id", F.col("id").alias("transaction_id"))

@@ -18,6 +18,7 @@ from ledgerlake.operators.receipts import (
     reconcile_totals,
     repair_items,
     repair_recurrence,
+    spread_cancels,
 )
 from ledgerlake.sources.intake import intake_messages, pages_to_text
 from ledgerlake.sources.replies import is_json_object, parse_payloads, receipt_transactions
@@ -121,3 +122,14 @@ def test_dead_letters(spark):
 def test_only_one_json_object_is_valid(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t")))
     assert row.first()[0] is valid
+
+
+def test_cancel_drops_all_that_its_account_has_waiting(spark):
+    at = lambda hour: dt.datetime(2026, 4, 1, hour)
+    messages = spark.createDataFrame([(1, 10, at(1)), (1, 11, at(2)), (1, 12, at(3)), (1, 13, at(9)), (2, 14, at(1))],
+                                     "account_id bigint, id bigint, created_at timestamp_ntz")
+    reviews = spark.createDataFrame([
+        (1, 1, 10, "cancel", "x", at(5)), (1, 2, 11, "decision", "sim", at(4)), (1, 3, 12, "decision", "sim", at(6)),
+    ], "account_id bigint, action_id bigint, receipt_id bigint, field string, answer string, created_at timestamp_ntz")
+    found = {r.receipt_id: (r.approved, r.cancelled) for r in apply_reviews(spread_cancels(reviews, messages)).collect()}
+    assert found == {10: (False, True), 11: (True, False), 12: (True, True)}
