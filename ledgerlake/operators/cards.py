@@ -87,9 +87,9 @@ def _search_key(c: Column) -> Column:
     return F.trim(F.regexp_replace(s, r"\s+", " "))
 
 
-def resolve_cards(receipts: DataFrame, credit_cards: DataFrame, bank_col: str = "card_bank",
-                  variant_col: str = "card_variant", keys: tuple[str, ...] = ("account_id", "id")) -> DataFrame:
-    """Decide whether a named card is one registered card of the account, several, or none.
+def with_card(rows: DataFrame, credit_cards: DataFrame, bank_col: str = "card_bank",
+              variant_col: str = "card_variant") -> DataFrame:
+    """Add ``resolution`` and ``card_id``: whether a named card is one registered card of the account, several, or none.
 
     Candidates are the account's cards whose cleaned bank contains the cleaned
     search bank or is contained in it. The ``contains`` join runs on the
@@ -97,9 +97,7 @@ def resolve_cards(receipts: DataFrame, credit_cards: DataFrame, bank_col: str =
     account_id against about two cards each; the verdicts are then joined back
     to the rows by equality, so many rows naming one card cost one match.
     """
-    rows = receipts.select(
-        *keys, _search_key(F.col(bank_col)).alias("_sb"), _search_key(F.col(variant_col)).alias("_sv")
-    )
+    rows = rows.withColumns({"_sb": _search_key(F.col(bank_col)), "_sv": _search_key(F.col(variant_col))})
     r = rows.select("account_id", "_sb", "_sv").distinct()
     cards = credit_cards.select(
         F.col("account_id").alias("_acct"), F.col("id").alias("_cid"),
@@ -130,7 +128,28 @@ def resolve_cards(receipts: DataFrame, credit_cards: DataFrame, bank_col: str =
         .when((F.col("_n") > 1), F.col("_exact"))
     )
     verdicts = agg.select("account_id", "_sb", "_sv", resolution.alias("resolution"), card_id.alias("card_id"))
-    return rows.join(verdicts, ["account_id", "_sb", "_sv"], "left").select(*keys, "resolution", "card_id")
+    return rows.join(verdicts, ["account_id", "_sb", "_sv"], "left").drop("_sb", "_sv")
+
+
+def resolve_cards(receipts: DataFrame, credit_cards: DataFrame) -> DataFrame:
+    """Verdict and card id per transaction (see :func:`with_card`)."""
+    rows = receipts.select("account_id", "id", "card_bank", "card_variant")
+    return with_card(rows, credit_cards).select("account_id", "id", "resolution", "card_id")
+
+
+def pick_cards(answers: DataFrame, credit_cards: DataFrame) -> DataFrame:
+    """The registered card that each answer ("bank variant") names; answers that fit none or several are left out.
+
+    ``answers`` has (account_id, message_id, card). A card of exactly that name
+    wins; otherwise the only one whose name contains the answer.
+    """
+    cards = credit_cards.select(
+        "account_id", F.col("id").alias("card_id"), _search_key(F.concat_ws(" ", "bank", "variant")).alias("_name"))
+    named = answers.withColumn("_answer", _search_key(F.col("card"))).filter(F.col("_answer") != "")
+    hits = named.join(cards, "account_id").filter(F.col("_name").contains(F.col("_answer")))
+    exact = F.min(F.when(F.col("_name") == F.col("_answer"), F.col("card_id")))
+    only = F.when(F.count("*") == 1, F.min("card_id"))
+    return hits.groupBy("account_id", "message_id").agg(F.coalesce(exact, only).alias("card_id")).filter("card_id IS NOT NULL")
 
 
 def resolve_cards_job(spark: SparkSession, root: str) -> DataFrame:

@@ -131,13 +131,14 @@ def _count_from_text(text: Column) -> Column:
     return F.coalesce(*hits)
 
 
-def repair_recurrence(receipts: DataFrame, messages: DataFrame) -> DataFrame:
-    """Month count and monthly value of recurring receipts, from items and the message text."""
-    rec = receipts.filter(F.coalesce(F.lower(F.trim(F.col("tx.recorrente"))) == "true", F.lit(False)))
-    texts = messages.select("account_id", F.col("id").alias("message_id"), "received_text").dropDuplicates(
-        ["account_id", "message_id"]
-    )
-    rec = rec.join(texts, ["account_id", "message_id"], "left")
+def is_true(leaf_text: Column) -> Column:
+    """Whether a text leaf says true."""
+    return F.coalesce(F.lower(F.trim(leaf_text)) == "true", F.lit(False))
+
+
+def with_recurrence(receipts: DataFrame) -> DataFrame:
+    """Add ``month_count`` and ``monthly_value``, read from the items and ``received_text``; NULL unless recurring."""
+    recurring = is_true(F.col("tx.recorrente"))
     text = F.lower(F.coalesce(F.col("received_text"), F.lit("")))
     items = F.coalesce(F.col("tx.itens"), F.array())
     n0 = F.coalesce(integer(F.col("tx.quantidade_parcelas")), F.lit(1))
@@ -145,7 +146,7 @@ def repair_recurrence(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     from_items = number(F.try_element_at(first_qty, F.lit(1))["quantidade"]).cast("int")
     n1 = F.when(n0 <= 1, F.coalesce(from_items, n0)).otherwise(n0)
     n2 = F.when(n1 <= 1, F.coalesce(_count_from_text(text), n1)).otherwise(n1)
-    rec = rec.withColumn("_n", n2).withColumn("_nums", _text_numbers(text))
+    rec = receipts.withColumn("_n", F.when(recurring, n2)).withColumn("_nums", F.when(recurring, _text_numbers(text)))
     v0 = F.coalesce(money(F.col("tx.valor_total")), F.lit(0).cast(MONEY))
     priced = F.filter(items, lambda it: F.coalesce(number(it["valor_unitario"]), F.lit(0)) > 0)
 
@@ -163,16 +164,25 @@ def repair_recurrence(receipts: DataFrame, messages: DataFrame) -> DataFrame:
         )
 
     value = F.when(F.col("_n") > 1, F.aggregate(priced, v0, step)).otherwise(v0)
-    return rec.select(*KEY, F.greatest(F.lit(1), F.col("_n")).cast("int").alias("month_count"),
-                      value.cast(MONEY).alias("monthly_value"))
+    return rec.withColumns({
+        "month_count": F.when(recurring, F.greatest(F.lit(1), F.col("_n"))).cast("int"),
+        "monthly_value": F.when(recurring, value).cast(MONEY),
+    }).drop("_n", "_nums")
+
+
+def repair_recurrence(receipts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Month count and monthly value of recurring receipts, from items and the message text."""
+    texts = messages.groupBy("account_id", F.col("id").alias("message_id")).agg(F.min("received_text").alias("received_text"))
+    recurring = receipts.filter(is_true(F.col("tx.recorrente"))).join(texts, ["account_id", "message_id"], "left")
+    return with_recurrence(recurring).select(*KEY, "month_count", "monthly_value")
 
 
 def repair_recurrence_job(spark: SparkSession, root: str) -> DataFrame:
     return repair_recurrence(_receipts(spark, root), read_table(spark, root, "messages"))
 
 
-def reconcile_totals(receipts: DataFrame) -> DataFrame:
-    """Fill zero totals from the items and turn an unexplained gap into a discount."""
+def with_totals(receipts: DataFrame) -> DataFrame:
+    """Add ``items_sum``, ``total``, ``gross`` and ``discount``: zero totals filled, an unexplained gap made a discount."""
     items = F.coalesce(F.col("tx.itens"), F.array())
 
     def line(it: Column) -> Column:
@@ -180,42 +190,48 @@ def reconcile_totals(receipts: DataFrame) -> DataFrame:
 
     total_sum = F.aggregate(items, F.lit(0).cast("decimal(38,10)"), lambda acc, it: (acc + line(it)).cast("decimal(38,10)"))
     rows = receipts.select(
-        *KEY,
+        "*",
         F.round(total_sum, 2).cast(MONEY).alias("items_sum"),
         F.coalesce(money(F.col("tx.valor_total")), F.lit(0).cast(MONEY)).alias("_total"),
         money(F.col("tx.valor_original")).alias("_gross"),
         F.coalesce(money(F.col("tx.desconto_aplicado")), F.lit(0).cast(MONEY)).alias("_discount"),
     )
     total = F.when((F.col("_total") == 0) & (F.col("items_sum") > 0), F.col("items_sum")).otherwise(F.col("_total"))
-    rows = rows.withColumn("total", total)
+    rows = rows.withColumn("total", total.cast(MONEY))
     gap = (F.col("items_sum") > F.col("total")) & (F.col("total") > 0) & (
         (F.col("items_sum") - F.col("total")) > F.col("_discount")
     )
-    return rows.select(
-        *KEY, "items_sum", F.col("total").cast(MONEY).alias("total"),
-        F.when(gap, F.col("items_sum")).otherwise(F.col("_gross")).cast(MONEY).alias("gross"),
-        F.when(gap, F.round(F.col("items_sum") - F.col("total"), 2)).otherwise(F.col("_discount")).cast(MONEY)
-        .alias("discount"),
-    )
+    return rows.withColumns({
+        "gross": F.when(gap, F.col("items_sum")).otherwise(F.col("_gross")).cast(MONEY),
+        "discount": F.when(gap, F.round(F.col("items_sum") - F.col("total"), 2)).otherwise(F.col("_discount")).cast(MONEY),
+    }).drop("_total", "_gross", "_discount")
+
+
+def reconcile_totals(receipts: DataFrame) -> DataFrame:
+    """Fill zero totals from the items and turn an unexplained gap into a discount."""
+    return with_totals(receipts).select(*KEY, "items_sum", "total", "gross", "discount")
 
 
 def reconcile_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_totals(_receipts(spark, root))
 
 
+def is_gift(item: Column) -> Column:
+    return contains_any(F.lower(F.coalesce(item["item"], F.lit(""))), GIFT_WORDS)
+
+
+def repaired_price(item: Column, total: Column) -> Column:
+    """An item's unit price: 0 for a gift, and a missing one taken from the receipt's total."""
+    price, quantity = money(item["valor_unitario"]), number(item["quantidade"])
+    filled = F.round(total / F.greatest(F.lit(1), F.coalesce(quantity, F.lit(1))), 2)
+    return F.when(is_gift(item), F.lit(0)).when(price.isNull() | (price == 0), filled).otherwise(price).cast(MONEY)
+
+
 def repair_items(receipts: DataFrame) -> DataFrame:
     """Items numbered from 1; gifts priced 0; other zero prices filled from the receipt total."""
-    totals = reconcile_totals(receipts).select(*KEY, "total")
-    items = receipts.select(*KEY, F.posexplode("tx.itens").alias("pos", "it")).join(totals, list(KEY))
-    name = F.lower(F.coalesce(F.col("it.item"), F.lit("")))
-    gift = contains_any(name, GIFT_WORDS)
-    price = money(F.col("it.valor_unitario"))
-    qty = number(F.col("it.quantidade"))
-    qty1 = F.when(qty.isNull() | (qty == 0), F.lit(1)).otherwise(qty)
-    filled = F.round(F.col("total") / F.greatest(F.lit(1), qty1), 2)
-    unit = F.when(gift, F.lit(0)).when(price.isNull() | (price == 0), filled).otherwise(price)
-    return items.select(*KEY, (F.col("pos") + 1).cast("int").alias("item_number"), gift.alias("is_gift"),
-                        unit.cast(MONEY).alias("unit_price"))
+    items = with_totals(receipts).select(*KEY, "total", F.posexplode("tx.itens").alias("pos", "it"))
+    return items.select(*KEY, (F.col("pos") + 1).cast("int").alias("item_number"), is_gift(F.col("it")).alias("is_gift"),
+                        repaired_price(F.col("it"), F.col("total")).alias("unit_price"))
 
 
 def repair_items_job(spark: SparkSession, root: str) -> DataFrame:
@@ -226,10 +242,14 @@ def repair_items_job(spark: SparkSession, root: str) -> DataFrame:
 # Duplicates
 # ---------------------------------------------------------------------------
 
-def drop_known_invoices(receipts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """KNOWN (already stored), REPEAT (earlier in the batch) or NEW, with a synthetic number when missing."""
+def with_invoice_status(receipts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add ``invoice_status``, ``invoice_number`` and ``source_number`` (NULL if the receipt has none).
+
+    The status is KNOWN (already stored), REPEAT (earlier among these receipts) or
+    NEW; a receipt without a number is NEW and gets a synthetic one.
+    """
     number_text = F.trim(F.col("tx.numero_nota"))
-    rows = receipts.select(*KEY, F.when(~_missing_number(F.col("tx.numero_nota")), number_text).alias("source_number"))
+    rows = receipts.withColumn("source_number", F.when(~_missing_number(F.col("tx.numero_nota")), number_text))
     stored = transactions.select("account_id", F.col("invoice_number").alias("source_number")).filter(
         F.col("source_number").isNotNull()
     ).distinct().withColumn("_known", F.lit(True))
@@ -245,22 +265,33 @@ def drop_known_invoices(receipts: DataFrame, transactions: DataFrame) -> DataFra
         .otherwise("NEW")
     )
     synthetic = F.concat(F.lit("M-"), F.col("message_id").cast("string"), F.lit("-"), F.col("tx_pos").cast("string"))
-    return rows.select(*KEY, status.alias("status"), F.coalesce(F.col("source_number"), synthetic).alias("invoice_number"),
-                       "source_number")
+    return rows.withColumns({
+        "invoice_status": status, "invoice_number": F.coalesce(F.col("source_number"), synthetic),
+    }).drop("_known")
+
+
+def drop_known_invoices(receipts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """KNOWN (already stored), REPEAT (earlier in the batch) or NEW, with a synthetic number when missing."""
+    return with_invoice_status(receipts, transactions).select(
+        *KEY, F.col("invoice_status").alias("status"), "invoice_number", "source_number")
 
 
 def drop_known_invoices_job(spark: SparkSession, root: str) -> DataFrame:
     return drop_known_invoices(_receipts(spark, root), read_table(spark, root, "transactions"))
 
 
-def flag_similar(receipts: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """For unnumbered receipts: similar when merchant, total and date match a stored or earlier one."""
-    rows = receipts.filter(_missing_number(F.col("tx.numero_nota"))).select(
-        *KEY,
-        F.coalesce(blank_to_null(F.upper(leaf(F.col("tx.local_compra.nome")))), F.lit("DESCONHECIDO")).alias("_m"),
-        F.coalesce(money(F.col("tx.valor_total")), F.lit(0).cast(MONEY)).alias("_t"),
-        F.coalesce(day_first_date(leaf(F.col("tx.dt_transacao"))), as_date(as_of)).alias("_d"),
-    )
+def with_similar(receipts: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Add ``similar``: whether merchant, total and date match a stored purchase or an earlier receipt.
+
+    Only receipts without an invoice number are compared; others get NULL and
+    keep to themselves.
+    """
+    bare = _missing_number(F.col("tx.numero_nota"))
+    rows = receipts.withColumns({
+        "_m": F.when(bare, F.coalesce(blank_to_null(F.upper(leaf(F.col("tx.local_compra.nome")))), F.lit("DESCONHECIDO"))),
+        "_t": F.coalesce(money(F.col("tx.valor_total")), F.lit(0).cast(MONEY)),
+        "_d": F.coalesce(day_first_date(leaf(F.col("tx.dt_transacao"))), as_date(as_of)),
+    })
     stored = transactions.select(
         "account_id", F.upper(F.col("location_name")).alias("_m"), F.col("total_amount").alias("_t"),
         F.col("transaction_date").alias("_d"),
@@ -268,7 +299,13 @@ def flag_similar(receipts: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS_
     rows = rows.join(stored, ["account_id", "_m", "_t", "_d"], "left")
     w = Window.partitionBy("account_id", "_m", "_t", "_d").orderBy("message_id", "tx_pos")
     similar = F.coalesce(F.col("_stored"), F.lit(False)) | (F.row_number().over(w) > 1)
-    return rows.select(*KEY, similar.alias("similar"))
+    return rows.withColumn("similar", F.when(F.col("_m").isNotNull(), similar)).drop("_m", "_t", "_d", "_stored")
+
+
+def flag_similar(receipts: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For unnumbered receipts: similar when merchant, total and date match a stored or earlier one."""
+    bare = receipts.filter(_missing_number(F.col("tx.numero_nota")))
+    return with_similar(bare, transactions, as_of).select(*KEY, "similar")
 
 
 def flag_similar_job(spark: SparkSession, root: str) -> DataFrame:
@@ -279,28 +316,36 @@ def flag_similar_job(spark: SparkSession, root: str) -> DataFrame:
 # Terms, merchant rules and taxonomy
 # ---------------------------------------------------------------------------
 
+def with_terms(receipts: DataFrame) -> DataFrame:
+    """Add ``prepaid`` and correct ``payment_method``, ``installment_count`` and ``is_installment``.
+
+    A prepaid card (closing and due day 0) is paid at once, and credit on it is a
+    benefit payment; plain cash and income have one installment.
+    """
+    m = F.lower(F.trim(F.coalesce(F.col("payment_method"), F.lit(""))))
+    prepaid = F.coalesce((F.col("closing_day") == 0) & (F.col("due_day") == 0), F.lit(False))
+    plain = (m.isin(list(CASH_METHODS)) | (F.col("transaction_type") == "RECEITA")) \
+        & ~is_true(F.col("tx.recorrente")) & ~F.col("is_installment")
+    return receipts.withColumns({
+        "prepaid": prepaid,
+        "payment_method": F.when(prepaid & is_credit(m), F.lit(PREPAID_CREDIT_METHOD)).otherwise(F.col("payment_method")),
+        "installment_count": F.when(prepaid | plain, F.lit(1)).otherwise(F.col("installment_count")).cast("int"),
+        "is_installment": ~prepaid & ~plain & F.col("is_installment"),
+    })
+
+
 def normalize_terms(receipts: DataFrame, credit_cards: DataFrame) -> DataFrame:
     """Single installment for prepaid cards and plain cash or income; credit on a prepaid card relabelled."""
-    shredded = shred_transactions(receipts)
-    flags = receipts.select(
-        *KEY,
-        F.lower(F.col("tx.cartao.banco")).alias("_bank"),
-        F.lower(F.coalesce(F.col("tx.cartao.variante"), F.lit(""))).alias("_variant"),
-        F.coalesce(F.lower(F.trim(F.col("tx.recorrente"))) == "true", F.lit(False)).alias("_recurring"),
-        F.coalesce(F.lower(F.trim(F.col("tx.parcelado"))) == "true", F.lit(False)).alias("_installment"),
-        F.col("tx.metodo_pagamento").alias("_method"),
-    )
+    bank = F.lower(F.col("tx.cartao.banco"))
+    rows = shred_transactions(receipts, "tx").withColumns({
+        # A receipt without a card matches none; its own key keeps it out of one group per account.
+        "_bank": F.coalesce(bank, F.concat_ws(" ", F.lit("\n"), "message_id")),
+        "_variant": F.lower(F.coalesce(F.col("tx.cartao.variante"), F.lit(""))),
+        "is_installment": is_true(F.col("tx.parcelado")),
+    })
     cards = card_lookup(credit_cards).select("account_id", "_bank", "_variant", "closing_day", "due_day")
-    rows = shredded.join(flags, list(KEY)).join(cards, ["account_id", "_bank", "_variant"], "left")
-    m = F.lower(F.trim(F.coalesce(F.col("_method"), F.lit(""))))
-    prepaid = F.coalesce((F.col("closing_day") == 0) & (F.col("due_day") == 0), F.lit(False))
-    cash = m.isin(list(CASH_METHODS))
-    plain = (cash | (F.col("transaction_type") == "RECEITA")) & ~F.col("_recurring") & ~F.col("_installment")
-    method = F.when(prepaid & is_credit(m), F.lit(PREPAID_CREDIT_METHOD)).otherwise(F.col("payment_method"))
-    count = F.when(prepaid | plain, F.lit(1)).otherwise(F.col("installment_count"))
-    installment = F.when(prepaid | plain, F.lit(False)).otherwise(F.col("_installment"))
-    return rows.select(*KEY, method.alias("payment_method"), count.cast("int").alias("installment_count"),
-                       installment.alias("is_installment"), prepaid.alias("prepaid"))
+    return with_terms(rows.join(cards, ["account_id", "_bank", "_variant"], "left")).select(
+        *KEY, "payment_method", "installment_count", "is_installment", "prepaid")
 
 
 def normalize_terms_job(spark: SparkSession, root: str) -> DataFrame:
@@ -343,23 +388,21 @@ def _taxonomy_key(c: Column) -> Column:
     return F.lower(trim_ws(fold_ascii(c)))
 
 
+def with_allowed(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Add ``allowed``: whether the taxonomy has the row's transaction type, macro and category."""
+    pairs = taxonomy.select(
+        "transaction_type", _taxonomy_key(F.col("macro")).alias("_macro"), _taxonomy_key(F.col("category")).alias("_cat"),
+    ).filter("_macro != '' AND _cat != ''").distinct().withColumn("allowed", F.lit(True))
+    rows = items.withColumns({"_macro": _taxonomy_key(F.col("cat_macro")), "_cat": _taxonomy_key(F.col("cat_category"))})
+    return rows.join(pairs, ["transaction_type", "_macro", "_cat"], "left").drop("_macro", "_cat").fillna(False, ["allowed"])
+
+
 def check_taxonomy(items: DataFrame, transactions: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Whether each item's (macro, category) pair is allowed for its parent's transaction type."""
-    it = items.alias("it").join(
-        transactions.select("account_id", F.col("id").alias("_tid"), "transaction_type").alias("t"),
-        (F.col("it.account_id") == F.col("t.account_id")) & (F.col("it.transaction_id") == F.col("t._tid")),
-    ).select(
-        F.col("it.account_id").alias("account_id"), F.col("it.id").alias("id"),
-        F.col("t.transaction_type").alias("_type"),
-        _taxonomy_key(F.col("it.cat_macro")).alias("_macro"), _taxonomy_key(F.col("it.cat_category")).alias("_cat"),
-    )
-    allowed = taxonomy.select(
-        F.col("transaction_type").alias("_type"), _taxonomy_key(F.col("macro")).alias("_macro"),
-        _taxonomy_key(F.col("category")).alias("_cat"),
-    ).distinct().withColumn("_ok", F.lit(True))
-    j = it.join(allowed, ["_type", "_macro", "_cat"], "left")
-    ok = F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("_macro") != "") & (F.col("_cat") != "")
-    return j.select("account_id", "id", ok.alias("allowed"))
+    parents = transactions.select("account_id", F.col("id").alias("transaction_id"), "transaction_type")
+    rows = items.select("account_id", "id", "transaction_id", "cat_macro", "cat_category").join(
+        parents, ["account_id", "transaction_id"])
+    return with_allowed(rows, taxonomy).select("account_id", "id", "allowed")
 
 
 def check_taxonomy_job(spark: SparkSession, root: str) -> DataFrame:

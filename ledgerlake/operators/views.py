@@ -9,9 +9,6 @@
 Both are inner equi-joins on (account_id, transaction id). At scale they are
 sort-merge joins shuffled on that pair; neither side is broadcast because both
 grow with the ledger, and the pair spreads a hot account over every partition.
-When the fact side arrives in fewer partitions than cores (a small table in one
-file, where AQE may broadcast the other side), it is spread first so the name
-cleaning after the join runs on every core.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import cash_month, month_start
-from ledgerlake.sources.tables import spread
 from ledgerlake.functions.text import (
     benefit_cash_rule,
     benefit_items_rule,
@@ -45,7 +41,7 @@ def live_installments_with_parent(installments: DataFrame, transactions: DataFra
 
 def cash_ledger(installments: DataFrame, transactions: DataFrame) -> DataFrame:
     """Cash view: every non-cancelled installment with its cleaned transaction fields."""
-    live = spread(installments.filter(F.col("payment_status") != "CANCELED"))
+    live = installments.filter(F.col("payment_status") != "CANCELED")
     j = live_installments_with_parent(live, transactions)
     return cash_view_from_joined(j, cash_month(F.col("i.month")), F.col("i.id"))
 
@@ -86,7 +82,7 @@ def liquid(cash: DataFrame) -> DataFrame:
 
 def item_ledger(transaction_items: DataFrame, transactions: DataFrame) -> DataFrame:
     """Accrual view: each expense receipt line with line total, purchase month and clean names."""
-    it = spread(transaction_items).alias("it")
+    it = transaction_items.alias("it")
     t = transactions.filter(F.col("transaction_type") == "DESPESA").alias("t")
     j = it.join(t, (F.col("it.account_id") == F.col("t.account_id")) & (F.col("it.transaction_id") == F.col("t.id")))
 

@@ -1,14 +1,13 @@
 """Receipt ingest: from admitted messages and model replies to new ledger rows.
 
-Order of work (each step a DataFrame operator):
-intake → latest parsed receipt → known-invoice and similarity checks →
-total reconciliation → date cleaning → review overlay → card terms →
-recurrence expansion → schedules → new transactions, items and installments.
-
-Receipts are committed only when a reviewer approved them and did not cancel;
-known invoice numbers and repeats inside the batch are dropped. New ids are
-64-bit hashes of (account, message, position, copy), so re-running the job on
-the same input produces the same rows.
+Replies are parsed once into one row per receipt. The message, the reviewers'
+answers and the card registry are joined to that row, and every repair is a
+column on it, so no step reads the replies again.
+
+A receipt is stored when it lacks no fact, a reviewer approved it and did not
+cancel, and its invoice number is new; of approved receipts with one number the
+first is stored. New ids are 64-bit hashes of (account, message, position, copy),
+so running the job again on the same input gives the same rows.
 """
 
 from __future__ import annotations
@@ -17,265 +16,250 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import DEFAULT_AS_OF
-from ledgerlake.functions.text import contains_any, is_credit, lower_or_empty
-from ledgerlake.operators.cards import resolve_cards
+from ledgerlake.functions.text import contains_any, is_credit
+from ledgerlake.operators.cards import pick_cards, with_card
 from ledgerlake.operators.receipts import (
     KEY,
     apply_reviews,
-    clean_dates,
-    drop_known_invoices,
-    flag_similar,
-    normalize_terms,
-    reconcile_totals,
-    repair_items,
-    repair_recurrence,
+    categorize_merchants,
+    is_true,
+    receipt_date,
+    repaired_price,
+    with_allowed,
+    with_invoice_status,
+    with_recurrence,
+    with_similar,
+    with_terms,
+    with_totals,
 )
-from ledgerlake.operators.schedule import expand_installments
+from ledgerlake.operators.schedule import expand_installments, first_due_date
+from ledgerlake.session import materialize
 from ledgerlake.sources.intake import intake_messages
-from ledgerlake.sources.replies import receipt_transactions, shred_items, shred_transactions
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.ledger_io import LEDGER_TABLES, append_rows, snapshot_root, write_ledger
+from ledgerlake.sources.replies import blank_to_null, leaf, receipt_transactions, shred_items, shred_transactions
+from ledgerlake.sources.tables import read_table, read_tables
 
 MONEY = "decimal(18,2)"
+MESSAGE = ["account_id", "message_id"]
 NULL_WORDS = ("null", "none", "não informado", "nao informado", "desconhecido", "")
 METHOD_WORDS = ("pix", "dinheiro", "conta", "poupança", "crédito", "credito", "débito", "debito", "cartão", "cartao",
                 "benefício", "financiamento", "boleto", "aberta", "aberto", "pendente")
 CARD_WORDS = ("cartão", "cartao", "crédito", "credito", "débito", "debito", "benefício", "beneficio")
 
 
-def _reviewed(receipts: DataFrame, reviews: DataFrame, as_of) -> DataFrame:
-    r = apply_reviews(reviews, as_of).withColumnRenamed("receipt_id", "message_id")
-    cols = [F.col(c).alias(f"rv_{c}") for c in r.columns if c not in ("account_id", "message_id")]
-    return receipts.join(r.select("account_id", "message_id", *cols), ["account_id", "message_id"], "left")
+def _arrivals(messages: DataFrame) -> DataFrame:
+    """One row per message, however often it was delivered."""
+    return messages.groupBy("account_id", F.col("id").alias("message_id")).agg(
+        F.min("received_text").alias("received_text"), F.bool_or("is_pdf").alias("is_pdf"), F.min("created_at").alias("created_at"))
 
 
-def expand_recurrences(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per monthly copy of each recurring receipt (one copy when the count is 1)."""
-    rec = repair_recurrence(receipts, messages)
-    dates = clean_dates(receipts, as_of).select(*KEY, "transaction_date")
-    firsts = apply_reviews(reviews, as_of).select("account_id", F.col("receipt_id").alias("message_id"),
-                                                  F.col("first_date"))
-    rows = rec.join(dates, list(KEY)).join(firsts, ["account_id", "message_id"], "left")
-    first = F.coalesce(F.col("first_date"), F.col("transaction_date"))
-    rows = rows.select(*KEY, first.alias("_first"), "month_count", "monthly_value",
-                       F.explode(F.sequence(F.lit(0), F.col("month_count") - 1)).alias("copy"))
-    return rows.select(*KEY, F.col("copy").cast("int"), F.add_months(F.col("_first"), F.col("copy")).alias("transaction_date"),
-                       F.col("monthly_value").alias("total_amount"), F.lit(1).alias("installment_count"))
-
+def _answers(reviews: DataFrame, credit_cards: DataFrame, as_of) -> DataFrame:
+    """Reviewers' latest answers per message, as columns ``rv_*``, with the registered card that they chose."""
+    rows = apply_reviews(reviews, as_of).withColumnRenamed("receipt_id", "message_id")
+    rows = rows.withColumns({c: blank_to_null(F.col(c)) for c in ("method", "location", "card")})
+    picked = pick_cards(rows.select(*MESSAGE, "card").filter("card IS NOT NULL"), credit_cards)
+    rows = rows.join(picked, MESSAGE, "left")
+    return rows.select(*MESSAGE, *[F.col(c).alias(f"rv_{c}") for c in rows.columns if c not in MESSAGE])
 
-def expand_recurrences_job(spark: SparkSession, root: str) -> DataFrame:
-    return expand_recurrences(receipt_transactions(read_table(spark, root, "model_replies")),
-                              read_table(spark, root, "messages"), read_table(spark, root, "reviews"))
 
+def _with_registered_card(rows: DataFrame, credit_cards: DataFrame) -> DataFrame:
+    """Add the card used: the reviewer's choice, else the one that the receipt names.
 
-def triage_receipts(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, credit_cards: DataFrame,
-                    as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The first fact still missing before each receipt can be stored, or READY."""
-    rows = _reviewed(receipts, reviews, as_of)
-    pdf = messages.select("account_id", F.col("id").alias("message_id"), "is_pdf").dropDuplicates(
-        ["account_id", "message_id"])
-    rows = rows.join(pdf, ["account_id", "message_id"], "left")
-    method = F.coalesce(F.col("rv_method"), F.col("tx.metodo_pagamento"))
-    m = F.lower(F.trim(F.coalesce(method, F.lit(""))))
-    location = F.lower(F.trim(F.coalesce(F.col("rv_location"), F.col("tx.local_compra.nome"), F.lit(""))))
+    A registered card is stored in the registry's spelling, so one invoice is never
+    split by spelling. Any other keeps the name given, its first word as the bank.
+    """
+    asked = F.col("rv_card").isNotNull()
+    rows = rows.withColumns({
+        "card_bank": F.when(~asked, blank_to_null(F.col("tx.cartao.banco"))),
+        "card_variant": F.when(~asked, F.col("tx.cartao.variante")),
+    })
+    rows = with_card(rows, credit_cards).withColumn("card_id", F.when(asked, F.col("rv_card_id")).otherwise(F.col("card_id")))
+    registry = credit_cards.groupBy("account_id", F.col("id").alias("card_id")).agg(
+        F.min(F.struct("bank", "variant", "closing_day", "due_day")).alias("_card"))
+    words = F.split("rv_card", " ", 2)
+    known = F.col("_card").isNotNull()
+    return rows.join(registry, ["account_id", "card_id"], "left").withColumns({
+        "card_bank": F.when(known, F.col("_card.bank")).when(asked, words[0]).otherwise(F.col("card_bank")),
+        "card_variant": F.when(known, F.col("_card.variant")).when(asked, F.get(words, F.lit(1))).otherwise(F.col("card_variant")),
+        "closing_day": F.col("_card.closing_day"), "due_day": F.col("_card.due_day"),
+    }).drop("_card", "resolution")
+
+
+def _missing_fact() -> Column:
+    """The first fact that a receipt still lacks, or READY."""
+    method = F.lower(F.trim(F.coalesce(F.col("payment_method"), F.lit(""))))
+    place = F.lower(F.trim(F.col("location_name")))
     is_pdf = F.coalesce(F.col("is_pdf"), F.lit(False))
-    count = F.coalesce(F.col("rv_installment_count"),
-                       F.col("tx.quantidade_parcelas").try_cast("int"), F.lit(1))
-    recurring = F.coalesce(F.lower(F.trim(F.col("tx.recorrente"))) == "true", F.lit(False))
-    rows = rows.withColumn("_m", m).withColumn("_loc", location)
-    cards = resolve_cards(
-        rows.select(*KEY, F.coalesce(F.col("rv_card"), F.col("tx.cartao.banco")).alias("_bank"),
-                    F.when(F.col("rv_card").isNull(), F.col("tx.cartao.variante")).alias("_variant")),
-        credit_cards, "_bank", "_variant", KEY)
-    rows = rows.join(cards.select(*KEY, "resolution"), list(KEY), "left")
-    needs_card = contains_any(F.col("_m"), CARD_WORDS) & (F.coalesce(F.col("resolution"), F.lit("UNKNOWN")) != "RESOLVED")
-    label = (
-        F.when((is_pdf & F.col("rv_method").isNull()) | F.col("_m").isin(list(NULL_WORDS))
-               | ~contains_any(F.col("_m"), METHOD_WORDS), "NEED_METHOD")
-        .when(F.col("_loc").isin(list(NULL_WORDS)) | F.col("_loc").contains("desconhecido"), "NEED_LOCATION")
-        .when(needs_card, "NEED_CARD")
-        .when(is_pdf & (F.upper(F.trim(F.coalesce(F.col("tx.tipo_transacao"), F.lit("")))) != "RECEITA")
-              & F.col("rv_installment_count").isNull(), "NEED_COUNT")
-        .when(~is_credit(F.col("_m")) & F.col("rv_first_date").isNull()
-              & (F.col("_m").contains("financiamento") | (F.col("_m").contains("boleto") & (count > 1)) | recurring),
-              "NEED_FIRST_DATE")
+    dated = F.col("rv_first_date").isNotNull() | is_credit(method)
+    later = method.contains("financiamento") | (method.contains("boleto") & (F.col("installment_count") > 1)) \
+        | is_true(F.col("tx.recorrente"))
+    return (
+        F.when((is_pdf & F.col("rv_method").isNull()) | method.isin(list(NULL_WORDS)) | ~contains_any(method, METHOD_WORDS),
+               "NEED_METHOD")
+        .when(place.isin(list(NULL_WORDS)) | place.contains("desconhecido"), "NEED_LOCATION")
+        .when(contains_any(method, CARD_WORDS) & F.col("card_id").isNull(), "NEED_CARD")
+        .when(is_pdf & (F.col("transaction_type") != "RECEITA") & F.col("rv_installment_count").isNull(), "NEED_COUNT")
+        .when(later & ~dated, "NEED_FIRST_DATE")
         .otherwise("READY")
     )
-    return rows.select(*KEY, label.alias("label"))
 
 
-def triage_receipts_job(spark: SparkSession, root: str) -> DataFrame:
-    return triage_receipts(receipt_transactions(read_table(spark, root, "model_replies")),
-                           read_table(spark, root, "messages"), read_table(spark, root, "reviews"),
-                           read_table(spark, root, "credit_cards"))
+def receipt_facts(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, credit_cards: DataFrame,
+                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per receipt with all that its ledger rows need; reviewers' answers replace the model's.
 
+    Answers come first, so the rules for prepaid cards and cash apply to the method
+    that the reviewer gave. ``label`` is the first fact still missing, or READY. The
+    total, gross and every item price of a recurring receipt become its monthly value;
+    with several items the gap shows as a discount.
+    """
+    rows = shred_transactions(receipts, "tx").join(_arrivals(messages), MESSAGE, "left")
+    rows = _with_registered_card(rows.join(_answers(reviews, credit_cards, as_of), MESSAGE, "left"), credit_cards)
+    rows = rows.withColumns({
+        "payment_method": F.coalesce("rv_method", "payment_method"),
+        "location_name": F.coalesce(F.upper("rv_location"), "location_name"),
+        "installment_count": F.greatest(F.lit(1), F.coalesce("rv_installment_count", "installment_count")),
+        "is_installment": F.coalesce(F.col("rv_installment_count") > 1, is_true(F.col("tx.parcelado"))),
+    })
+    rows = with_recurrence(with_totals(with_terms(rows.withColumn("label", _missing_fact()))))
+    month = F.col("monthly_value")
+    items_sum = (month * F.col("n_items")).cast(MONEY)
+    gap = (month > 0) & (items_sum - month > F.coalesce(F.col("tx.desconto_aplicado").try_cast("decimal(38,10)"), F.lit(0)))
+    recurring = F.col("month_count").isNotNull()
+    date = receipt_date(leaf(F.col("tx.dt_transacao")), as_of)[0]
+    return rows.withColumns({
+        "transaction_date": F.when(recurring, F.coalesce(F.col("rv_first_date"), date)).otherwise(date),
+        "first_date": F.when(~recurring, F.col("rv_first_date")),
+        "installment_count": F.when(recurring, F.lit(1)).otherwise(F.col("installment_count")),
+        "total_amount": F.when(recurring, month).otherwise(F.col("total")),
+        "original_amount": F.when(recurring, F.when(gap, items_sum).otherwise(month)).otherwise(F.coalesce("gross", "total")),
+        "discount_applied": F.when(recurring & gap, items_sum - month).otherwise(F.col("discount")).cast(MONEY),
+        "copies": F.coalesce(F.col("month_count"), F.lit(1)),
+        "approved": F.coalesce(F.col("rv_approved"), F.lit(False)) & ~F.coalesce(F.col("rv_cancelled"), F.lit(False)),
+    })
+
+
+def _facts(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "model_replies", "messages", "reviews", "credit_cards")
+    return receipt_facts(receipt_transactions(t["model_replies"]), t["messages"], t["reviews"], t["credit_cards"])
 
-def recurring_terms(receipts: DataFrame, messages: DataFrame) -> DataFrame:
-    """Monthly value of recurring receipts and their totals after the items take that value.
 
-    Total, gross and every item price become the monthly value with quantity 1,
-    then the usual reconciliation runs on those numbers: a recurring receipt
-    with several items therefore shows the gap as a discount (``multi_item``
-    marks these receipts for review).
-    """
-    rec = repair_recurrence(receipts, messages)
-    meta = receipts.select(*KEY, F.coalesce(F.size("tx.itens"), F.lit(0)).alias("_items"),
-                           F.coalesce(F.col("tx.desconto_aplicado").try_cast("decimal(38,10)"), F.lit(0)).alias("_d0"))
-    r = rec.join(meta, list(KEY)).withColumn("_k", F.greatest(F.col("_items"), F.lit(0)))
-    v = F.col("monthly_value")
-    items_sum = F.round(v * F.col("_k"), 2)
-    gap = (items_sum > v) & (v > 0) & ((items_sum - v) > F.col("_d0"))
-    return r.select(
-        *KEY, "monthly_value",
-        F.when(gap, items_sum).otherwise(v).cast(MONEY).alias("rec_gross"),
-        F.when(gap, F.round(items_sum - v, 2)).otherwise(F.col("_d0")).cast(MONEY).alias("rec_discount"),
-        (F.col("_k") > 1).alias("multi_item"),
-    )
+def expand_recurrences(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per monthly copy of each recurring receipt (one copy when the count is 1)."""
+    firsts = apply_reviews(reviews, as_of).select("account_id", F.col("receipt_id").alias("message_id"), "first_date")
+    rows = receipts.filter(is_true(F.col("tx.recorrente"))).join(_arrivals(messages), MESSAGE, "left").join(firsts, MESSAGE, "left")
+    first = F.coalesce(F.col("first_date"), receipt_date(leaf(F.col("tx.dt_transacao")), as_of)[0])
+    rows = with_recurrence(rows).select(*KEY, first.alias("_first"), "monthly_value",
+                                        F.explode(F.sequence(F.lit(0), F.col("month_count") - 1)).alias("copy"))
+    return rows.select(*KEY, "copy", F.add_months("_first", F.col("copy")).alias("transaction_date"),
+                       F.col("monthly_value").alias("total_amount"), F.lit(1).alias("installment_count"))
 
 
-def _receipt_ledger_rows(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, credit_cards: DataFrame,
-                         as_of) -> DataFrame:
-    """Transaction-shaped rows of receipts (one per recurring copy), reviews and repairs applied."""
-    base = shred_transactions(receipts)
-    totals = reconcile_totals(receipts).select(*KEY, "total", "gross", "discount")
-    dates = clean_dates(receipts, as_of).select(*KEY, "transaction_date")
-    terms = normalize_terms(receipts, credit_cards).select(*KEY, F.col("payment_method").alias("_method"),
-                                                           F.col("installment_count").alias("_count"))
-    raw = receipts.select(*KEY, F.col("tx.cartao.banco").alias("card_bank"), F.col("tx.cartao.variante").alias("card_variant"),
-                          F.col("tx.numero_nota").alias("invoice_number"), F.col("tx.serie_nota").alias("invoice_serial"),
-                          F.col("tx.local_compra.tipo").alias("location_type"))
-    rows = base.join(totals, list(KEY)).join(dates, list(KEY)).join(terms, list(KEY)).join(raw, list(KEY))
-    rows = _reviewed(rows, reviews, as_of)
-    copies = expand_recurrences(receipts, messages, reviews, as_of).select(
-        *KEY, "copy", F.col("transaction_date").alias("_copy_date"), F.col("total_amount").alias("_copy_total"))
-    rows = rows.join(copies, list(KEY), "left").join(
-        recurring_terms(receipts, messages).select(*KEY, "rec_gross", "rec_discount"), list(KEY), "left")
-    recurring = F.col("copy").isNotNull()
-    return rows.select(
-        *KEY, F.coalesce(F.col("copy"), F.lit(0)).alias("copy"),
-        "transaction_type",
-        F.coalesce(F.col("rv_location"), F.col("location_name")).alias("location_name"),
-        "location_type", "invoice_number", "invoice_serial", "macro_category", "status",
-        F.coalesce(F.col("rv_method"), F.col("_method")).alias("payment_method"),
-        "card_bank", "card_variant",
-        F.when(recurring, F.lit(1)).otherwise(F.coalesce(F.col("rv_installment_count"), F.col("_count")))
-        .cast("int").alias("installment_count"),
-        F.when(recurring, F.col("_copy_date")).otherwise(F.col("transaction_date")).alias("transaction_date"),
-        F.when(recurring, None).otherwise(F.col("rv_first_date")).alias("first_date"),
-        F.when(recurring, F.col("_copy_total")).otherwise(F.col("total")).cast(MONEY).alias("total_amount"),
-        F.when(recurring, F.col("rec_gross")).otherwise(F.coalesce(F.col("gross"), F.col("total")))
-        .cast(MONEY).alias("original_amount"),
-        F.when(recurring, F.col("rec_discount")).otherwise(F.coalesce(F.col("discount"), F.lit(0)))
-        .cast(MONEY).alias("discount_applied"),
-        F.coalesce(F.col("rv_approved"), F.lit(False)).alias("approved"),
-        F.coalesce(F.col("rv_cancelled"), F.lit(False)).alias("cancelled"),
-    )
+def expand_recurrences_job(spark: SparkSession, root: str) -> DataFrame:
+    return expand_recurrences(receipt_transactions(read_table(spark, root, "model_replies")),
+                              read_table(spark, root, "messages"), read_table(spark, root, "reviews"))
+
 
+def triage_receipts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first fact still missing before each receipt can be stored, or READY."""
+    return _facts(spark, root).select(*KEY, "label")
 
-def _new_id(*cols: Column) -> Column:
+
+def _new_id(*cols: str) -> Column:
     return F.abs(F.xxhash64(*cols))
 
 
-def _registry_spelling(rows: DataFrame, credit_cards: DataFrame) -> DataFrame:
-    """Store a resolved card under the registry's bank and variant, so one invoice is never split by spelling."""
-    keys = ("account_id", "message_id", "tx_pos", "copy")
-    resolved = resolve_cards(rows.filter(F.col("card_bank").isNotNull()), credit_cards, keys=keys) \
-        .filter(F.col("resolution") == "RESOLVED")
-    cards = credit_cards.select("account_id", F.col("id").alias("card_id"), F.col("bank").alias("_rb"),
-                                F.col("variant").alias("_rv"))
-    spelled = resolved.join(cards, ["account_id", "card_id"]).select(*keys, "_rb", "_rv")
-    out = rows.join(spelled, list(keys), "left")
-    hit = F.col("_rb").isNotNull()
-    return out.withColumn("card_bank", F.when(hit, F.col("_rb")).otherwise(F.col("card_bank"))) \
-        .withColumn("card_variant", F.when(hit, F.col("_rv")).otherwise(F.col("card_variant"))).drop("_rb", "_rv")
+def new_purchases(facts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Purchases to store: approved, complete and not yet in the ledger; one row per month of a recurring receipt."""
+    ready = with_invoice_status(facts.filter(F.col("approved") & (F.col("label") == "READY")), transactions)
+    rows = ready.filter("invoice_status = 'NEW'").select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    return rows.withColumn("transaction_date", F.add_months("transaction_date", F.col("copy"))) \
+        .withColumn("id", _new_id(*KEY, "copy"))
 
 
 def ingest_receipts(messages: DataFrame, replies: DataFrame, reviews: DataFrame, transactions: DataFrame,
-                    credit_cards: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """New transactions, items and installments from approved, non-duplicate receipts."""
-    admitted = intake_messages(messages).filter(F.col("accepted")).select("account_id", F.col("id").alias("message_id"))
-    receipts = receipt_transactions(replies).join(admitted, ["account_id", "message_id"], "left_semi")
-    fresh = drop_known_invoices(receipts, transactions).filter(F.col("status") == "NEW").select(
-        *KEY, F.col("invoice_number").alias("_number"))
-    rows = _receipt_ledger_rows(receipts, messages, reviews, credit_cards, as_of).join(fresh, list(KEY))
-    rows = rows.filter(F.col("approved") & ~F.col("cancelled"))
-    rows = rows.withColumn("id", _new_id(F.col("account_id"), F.col("message_id"), F.col("tx_pos"), F.col("copy")))
-    rows = _registry_spelling(rows, credit_cards)
+                    credit_cards: DataFrame, merchant_rules: DataFrame | None = None, taxonomy: DataFrame | None = None,
+                    as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """New transactions, items and installments.
+
+    The purchases are written once to the shared checkpoint folder; the three tables
+    are read from there. With ``merchant_rules``, expenses at known merchants take
+    their fixed category. With ``taxonomy``, an item's category pair that it does
+    not allow is left blank, to be categorized later.
+    """
+    admitted = intake_messages(messages).filter("accepted").select("account_id", F.col("id").alias("message_id"))
+    receipts = receipt_transactions(replies.join(admitted, MESSAGE, "left_semi"))
+    rows = materialize(new_purchases(receipt_facts(receipts, messages, reviews, credit_cards, as_of), transactions), "purchases")
+    fixed = {"macro": F.lit(None).cast("string"), "category": F.lit(None).cast("string")}
+    if merchant_rules is None:
+        rows = rows.withColumns(fixed)
+    else:
+        rules = categorize_merchants(rows.filter("transaction_type = 'DESPESA'"), merchant_rules).drop("rule_keyword")
+        rows = rows.join(rules, ["account_id", "id"], "left")
     new_tx = rows.select(
-        "account_id", "id", "transaction_type", F.col("_number").alias("invoice_number"), "invoice_serial",
-        "transaction_date", "card_bank", "card_variant", "location_name", "location_type", "status",
-        "original_amount", "discount_applied", "total_amount", "macro_category", "payment_method",
-        (F.col("installment_count") > 1).alias("is_installment"), "installment_count",
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+        "account_id", "id", "transaction_type", "invoice_number", F.col("tx.serie_nota").alias("invoice_serial"),
+        "transaction_date", "card_bank", "card_variant", "location_name", F.col("tx.local_compra.tipo").alias("location_type"),
+        "status", "original_amount", "discount_applied", "total_amount",
+        F.coalesce(F.upper("macro"), "macro_category").alias("macro_category"), "payment_method",
+        (F.col("installment_count") > 1).alias("is_installment"), "installment_count", "created_at",
     )
-    prices = repair_items(receipts).select(*KEY, "item_number", F.col("unit_price").alias("_price"))
-    monthly = recurring_terms(receipts, messages).select(*KEY, "monthly_value")
-    items = shred_items(receipts).join(prices, [*KEY, "item_number"]).join(monthly, list(KEY), "left").join(
-        rows.select(*KEY, "copy", F.col("id").alias("transaction_id")), list(KEY))
-    recurring_item = F.col("monthly_value").isNotNull()
-    items = items.withColumn("_price", F.when(recurring_item, F.col("monthly_value")).otherwise(F.col("_price"))) \
-        .withColumn("quantity", F.when(recurring_item, F.lit(1).cast("decimal(10,3)")).otherwise(F.col("quantity")))
+    recurring = F.col("monthly_value").isNotNull()
+    items = shred_items(
+        rows, F.col("id").alias("transaction_id"), "transaction_type", "macro", "category", "monthly_value",
+        F.when(recurring, F.col("monthly_value")).otherwise(repaired_price(F.col("it"), F.col("total"))).alias("price"),
+    ).withColumns({
+        "id": _new_id("transaction_id", "item_number"), "item_type": F.lit("PRODUTO"),
+        "item_number": F.col("item_number").cast("string"), "unit_price": F.col("price"),
+        "quantity": F.when(recurring, F.lit(1)).otherwise(F.col("quantity")).cast("decimal(10,3)"),
+        "cat_macro": F.coalesce(F.upper("macro"), "cat_macro"), "cat_category": F.coalesce(F.upper("category"), "cat_category"),
+    })
+    if taxonomy is not None:
+        items = with_allowed(items, taxonomy).withColumns(
+            {c: F.when(F.col("allowed"), F.col(c)).otherwise("") for c in ("cat_macro", "cat_category")})
     new_items = items.select(
-        "account_id", _new_id(F.col("transaction_id"), F.col("item_number")).alias("id"), "transaction_id",
-        F.lit("PRODUTO").alias("item_type"), F.col("item_number").cast("string").alias("item_number"), "product_code",
-        "description", "brand", F.col("_price").alias("unit_price"), "quantity", "cat_macro", "cat_category",
-        "cat_subcategory", "cat_product",
-    )
-    sched = expand_installments(rows.select("account_id", "id", "transaction_type", "transaction_date", "card_bank",
-                                            "card_variant", "payment_method", "installment_count", "total_amount",
-                                            "first_date"),
-                                credit_cards, as_of, first_date_col="first_date")
-    new_inst = sched.select(
-        "account_id", _new_id(F.col("transaction_id"), F.col("seq")).alias("id"), "transaction_id",
+        "account_id", "id", "transaction_id", "item_type", "item_number", "product_code", "description", "brand",
+        "unit_price", "quantity", "cat_macro", "cat_category", "cat_subcategory", "cat_product")
+    schedule = expand_installments(rows.drop("closing_day", "due_day", "card_id"), credit_cards, as_of, first_date_col="first_date")
+    new_installments = schedule.select(
+        "account_id", _new_id("transaction_id", "seq").alias("id"), "transaction_id",
         F.date_format("month", "MM/yyyy").alias("month"), "due_date", "amount", "payment_status", "payment_date",
         "paid_amount",
     )
-    return {"transactions": new_tx, "transaction_items": new_items, "installments": new_inst}
+    return {"transactions": new_tx, "transaction_items": new_items, "installments": new_installments}
 
 
 def ingest_receipts_job(spark: SparkSession, root: str) -> DataFrame:
-    r = {n: read_table(spark, root, n) for n in ("messages", "model_replies", "reviews", "transactions", "credit_cards")}
-    out = ingest_receipts(r["messages"], r["model_replies"], r["reviews"], r["transactions"], r["credit_cards"])
-    return out["transactions"]
+    """Write the ledger with all new rows as one snapshot and return the new transactions."""
+    ledger = read_tables(spark, root, *LEDGER_TABLES)
+    t = read_tables(spark, root, "messages", "model_replies", "reviews", "merchant_rules", "taxonomy")
+    new = ingest_receipts(t["messages"], t["model_replies"], t["reviews"], ledger["transactions"], ledger["credit_cards"],
+                          t["merchant_rules"], t["taxonomy"])
+    write_ledger(append_rows(ledger, new), snapshot_root(spark))
+    return new["transactions"]
 
 
-def receipt_preview(receipts: DataFrame, messages: DataFrame, reviews: DataFrame, transactions: DataFrame,
-                    credit_cards: DataFrame, as_of=DEFAULT_AS_OF, n_items: int = 5, n_dues: int = 3) -> DataFrame:
+def receipt_preview(facts: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS_OF, n_items: int = 5,
+                    n_dues: int = 3) -> DataFrame:
     """Review table: amounts, projected recurring total, first items and dues, leftovers and duplicate flag."""
-    rows = _receipt_ledger_rows(receipts, messages, reviews, credit_cards, as_of)
-    rows = rows.withColumn("_rid", _new_id(F.col("account_id"), F.col("message_id"), F.col("tx_pos"), F.col("copy")))
-    per_receipt = rows.groupBy(*KEY).agg(
-        F.first("original_amount").alias("gross"), F.first("discount_applied").alias("discount"),
-        F.sum("total_amount").cast("decimal(28,2)").alias("projected_total"), F.count("*").alias("copies"),
-        F.min_by("total_amount", "copy").alias("net"),
-    )
-    items = shred_items(receipts).groupBy(*KEY).agg(
-        F.array_sort(F.collect_list(F.struct("item_number", "description"))).alias("_items"))
-    sched = expand_installments(
-        rows.filter(F.col("copy") == 0).select(F.col("account_id"), F.col("_rid").alias("id"), "transaction_type",
-                                              "transaction_date", "card_bank", "card_variant", "payment_method",
-                                              "installment_count", "total_amount", "first_date"),
-        credit_cards, as_of, first_date_col="first_date").join(
-        rows.filter(F.col("copy") == 0).select("account_id", F.col("_rid").alias("transaction_id"), *KEY[1:]),
-        ["account_id", "transaction_id"])
-    dues = sched.groupBy(*KEY).agg(F.sort_array(F.collect_list("due_date")).alias("_dues"))
-    dup = drop_known_invoices(receipts, transactions).select(*KEY, (F.col("status") != "NEW").alias("_known"))
-    multi = recurring_terms(receipts, messages).select(*KEY, "multi_item")
-    sim = flag_similar(receipts, transactions, as_of).select(*KEY, F.col("similar").alias("_similar"))
-    out = per_receipt.join(items, list(KEY), "left").join(dues, list(KEY), "left").join(dup, list(KEY), "left") \
-        .join(sim, list(KEY), "left").join(multi, list(KEY), "left")
-    items_arr = F.coalesce(F.col("_items.description"), F.array().cast("array<string>"))
-    dues_arr = F.coalesce(F.col("_dues"), F.array().cast("array<date>"))
-    return out.select(
-        *KEY, "gross", "discount", "net", "projected_total",
-        F.slice(items_arr, 1, n_items).alias("first_items"), F.slice(dues_arr, 1, n_dues).alias("first_dues"),
-        F.greatest(F.size(items_arr) - n_items, F.lit(0)).alias("more_items"),
-        F.greatest(F.size(dues_arr) - n_dues, F.lit(0)).alias("more_dues"),
-        (F.coalesce(F.col("_known"), F.lit(False)) | F.coalesce(F.col("_similar"), F.lit(False))).alias("duplicate"),
-        F.coalesce(F.col("multi_item"), F.lit(False)).alias("multi_item_recurrence"),
+    rows = with_similar(with_invoice_status(facts, transactions), transactions, as_of)
+    items = F.transform(F.coalesce(F.col("tx.itens"), F.array()),
+                        lambda it: F.coalesce(blank_to_null(F.upper(leaf(it["item"]))), F.lit("PRODUTO DESCONHECIDO")))
+    rows = rows.withColumns({
+        "_items": items, "_due": first_due_date(F.col("transaction_date"), F.col("payment_method"), F.col("closing_day"),
+                                                F.col("due_day"), F.col("first_date"))})
+    shown = F.sequence(F.lit(0), F.least(F.col("installment_count"), F.lit(n_dues)) - 1)
+    return rows.select(
+        *KEY, F.col("original_amount").alias("gross"), F.col("discount_applied").alias("discount"),
+        F.col("total_amount").alias("net"),
+        (F.col("total_amount") * F.col("copies")).cast("decimal(28,2)").alias("projected_total"),
+        F.slice("_items", 1, n_items).alias("first_items"),
+        F.transform(shown, lambda k: F.add_months(F.col("_due"), k)).alias("first_dues"),
+        F.greatest(F.size("_items") - n_items, F.lit(0)).alias("more_items"),
+        F.greatest(F.col("installment_count") - n_dues, F.lit(0)).alias("more_dues"),
+        ((F.col("invoice_status") != "NEW") | F.coalesce(F.col("similar"), F.lit(False))).alias("duplicate"),
+        (F.col("monthly_value").isNotNull() & (F.col("n_items") > 1)).alias("multi_item_recurrence"),
     )
 
 
 def receipt_preview_job(spark: SparkSession, root: str) -> DataFrame:
-    r = {n: read_table(spark, root, n) for n in ("model_replies", "messages", "reviews", "transactions", "credit_cards")}
-    return receipt_preview(receipt_transactions(r["model_replies"]), r["messages"], r["reviews"], r["transactions"],
-                           r["credit_cards"])
+    return receipt_preview(_facts(spark, root), read_table(spark, root, "transactions"))

@@ -91,6 +91,11 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def append_rows(ledger: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ledger's tables with new rows added to those named in ``new``."""
+    return {n: t.unionByName(new[n].select(*t.columns)) if n in new else t for n, t in ledger.items()}
+
+
 def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | None = None) -> DataFrame:
     """Write the ledger tables as one snapshot under ``root/snapshot_id``; return what was written.
 

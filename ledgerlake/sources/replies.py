@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import read_table, spread
+from ledgerlake.sources.tables import read_table
 
 _JSON_OPTS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
@@ -76,7 +76,7 @@ def parse_with(text: Column, schema: str) -> Column:
 
 def parse_payloads(replies: DataFrame) -> DataFrame:
     """Recovered JSON text of each reply, whether it parses, and its transaction count."""
-    rows = spread(replies.filter(F.col("reply_text").isNotNull())).withColumn("json_text", json_text(F.col("reply_text")))
+    rows = replies.filter(F.col("reply_text").isNotNull()).withColumn("json_text", json_text(F.col("reply_text")))
     rows = rows.withColumn("_p", parse_with(F.col("json_text"), "transacoes ARRAY<STRING>"))
     rows = rows.withColumn("parsed", is_json_object(F.col("json_text")))
     txs = F.col("_p.transacoes")
@@ -93,11 +93,13 @@ def parse_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 def latest_parsed(replies: DataFrame, stage: int, schema: str) -> DataFrame:
     """Per message, the highest attempt of ``stage`` whose reply parses, read with ``schema``.
 
-    Validity is a column ordered first in the window rather than a filter, so
-    the optimizer cannot push it below the repartition and evaluate the text
-    recovery twice; the shaped parse runs once, on the winning reply only.
+    Replies are dealt by message before any text work, so that work is shared
+    out evenly and the window needs no further shuffle. Validity is a column
+    ordered first in the window rather than a filter, so the optimizer cannot
+    push it below the shuffle and evaluate the text recovery twice; the shaped
+    parse runs once, on the winning reply only.
     """
-    rows = spread(replies.filter((F.col("stage") == stage) & F.col("reply_text").isNotNull()))
+    rows = replies.filter((F.col("stage") == stage) & F.col("reply_text").isNotNull()).repartition("account_id", "message_id")
     rows = rows.select("account_id", "message_id", "attempt", "replied_at", json_text(F.col("reply_text")).alias("_json"))
     rows = rows.select("*", is_json_object(F.col("_json")).alias("_ok"))
     w = Window.partitionBy("account_id", "message_id").orderBy(
@@ -146,8 +148,8 @@ def blank_to_null(c: Column) -> Column:
     return F.when(c.isNotNull() & (F.trim(c) != ""), c)
 
 
-def shred_transactions(receipts: DataFrame) -> DataFrame:
-    """Receipt transactions as ledger-shaped rows with defaults applied and text upper-cased."""
+def shred_transactions(receipts: DataFrame, *keep: str) -> DataFrame:
+    """Receipt transactions as ledger-shaped rows with defaults applied and text upper-cased; ``keep`` names more columns."""
     tx = F.col("tx")
     count = integer(tx["quantidade_parcelas"])
     return receipts.select(
@@ -160,13 +162,16 @@ def shred_transactions(receipts: DataFrame) -> DataFrame:
         F.coalesce(money(tx["valor_total"]), F.lit(0).cast("decimal(18,2)")).alias("total_amount"),
         F.coalesce(money(tx["valor_original"]), F.lit(0).cast("decimal(18,2)")).alias("original_amount"),
         F.when(count.isNull() | (count == 0), F.lit(1)).otherwise(count).cast("int").alias("installment_count"),
-        F.coalesce(F.size(tx["itens"]), F.lit(0)).cast("int").alias("n_items"),
+        F.coalesce(F.size(tx["itens"]), F.lit(0)).cast("int").alias("n_items"), *keep,
     ).withColumn("n_items", F.greatest(F.col("n_items"), F.lit(0)))
 
 
-def shred_items(receipts: DataFrame) -> DataFrame:
-    """Receipt items as ledger-shaped rows: upper-cased text, quantity 1 when missing or 0."""
-    items = receipts.select("account_id", "message_id", "tx_pos", F.posexplode("tx.itens").alias("pos", "it"))
+def shred_items(receipts: DataFrame, *keep: Column) -> DataFrame:
+    """Receipt items as ledger-shaped rows: upper-cased text, quantity 1 when missing or 0.
+
+    ``keep`` adds columns made from those of the receipt and the raw item ``it``.
+    """
+    items = receipts.select("*", F.posexplode("tx.itens").alias("pos", "it"))
     it = F.col("it")
     qty = F.trim(it["quantidade"]).try_cast("decimal(10,3)")
     cats = it["hierarquia_categorias"]
@@ -180,7 +185,7 @@ def shred_items(receipts: DataFrame) -> DataFrame:
         F.coalesce(F.upper(leaf(cats["macro"])), F.lit("")).alias("cat_macro"),
         F.coalesce(F.upper(leaf(cats["categoria"])), F.lit("")).alias("cat_category"),
         F.coalesce(F.upper(leaf(cats["subcategoria"])), F.lit("")).alias("cat_subcategory"),
-        F.coalesce(F.upper(leaf(cats["produto"])), F.lit("")).alias("cat_product"),
+        F.coalesce(F.upper(leaf(cats["produto"])), F.lit("")).alias("cat_product"), *keep,
     )
 
 

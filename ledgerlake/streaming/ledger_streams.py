@@ -1,10 +1,11 @@
 """Streams that change the ledger: settlements, receipt ingest and review decisions.
 
-Each micro-batch runs the batch operators against the latest complete ledger
-snapshot and writes a new snapshot named after the batch. A snapshot counts
-only once its manifest exists, so a batch that failed half-way is simply
-redone under a fresh folder; the stream checkpoint records which batches were
-committed, so a restart continues with the next one.
+Each micro-batch runs the batch operators against the ledger that earlier batches
+left and writes its own folder of ledger tables, which counts only once its manifest
+exists. A batch that runs again starts from where it first did, so its result is the
+same, and only one of its folders is read. Streams that only add purchases write the
+new rows alone. ``write_ledger`` turns a ledger with many such folders into one
+snapshot.
 """
 
 from __future__ import annotations
@@ -17,39 +18,51 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.receipts import spread_cancels
 from ledgerlake.operators.replay import replay
 from ledgerlake.plans.ingest import ingest_receipts
-from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, list_folders, path_exists, write_ledger
+from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, append_rows, list_folders, path_exists, write_ledger
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_table, table_path
 from ledgerlake.streaming.state import file_stream, stream_locations
 
-class SnapshotChain:
-    """Ledger snapshots ``<root>/batch-<id>-<attempt>``; the complete one of the highest batch is current.
 
-    The chain is read from storage each time, so a restarted stream continues
-    from the last committed snapshot, and an attempt that died before its
-    manifest was written is ignored.
+class BatchFolders:
+    """The folders ``<root>/batch-<id>-<attempt>`` that a stream's batches wrote, on top of a ``base`` ledger.
+
+    They are listed from storage each time, so a restarted stream continues from the
+    last complete one, and an attempt that died before its manifest is ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame]):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
 
-    def latest(self, before: int | None = None) -> str | None:
-        """The newest complete snapshot, or the newest of a batch below ``before``."""
-        done = [name for name in list_folders(self.spark, self.root) if name.startswith("batch-")
-                and (before is None or int(name.split("-")[1]) < before)
-                and path_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS")]
-        return max(done) if done else None
+    def complete(self, before: int | None = None) -> list[str]:
+        """One complete folder per batch, of all batches or those below ``before``, in order."""
+        found = {}
+        for name in sorted(list_folders(self.spark, self.root)):
+            if name.startswith("batch-") and path_exists(self.spark, f"{self.root}/{name}/{MANIFEST}/_SUCCESS"):
+                found[int(name.split("-")[1])] = f"{self.root}/{name}"
+        return [found[i] for i in sorted(found) if before is None or i < before]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(LEDGER_SCHEMAS[name]).parquet(*[f"{folder}/{name}" for folder in folders])
 
-    def current(self, before: int | None = None) -> dict[str, DataFrame]:
-        """The ledger that a batch starts from; a batch that runs again starts where it first did."""
-        name = self.latest(before)
-        if name is None:
-            return self.base
-        return {n: self.spark.read.schema(LEDGER_SCHEMAS[n]).parquet(f"{self.root}/{name}/{n}") for n in LEDGER_TABLES}
+    def replaced(self, names: tuple[str, ...], before: int | None = None) -> dict[str, DataFrame]:
+        """The ledger when each batch rewrites the tables ``names``."""
+        last = self.complete(before)[-1:]
+        return {**self.base, **({n: self._read(n, last) for n in names} if last else {})}
+
+    def extended(self, before: int | None = None) -> dict[str, DataFrame]:
+        """The ledger when each batch adds rows."""
+        folders = self.complete(before)
+        return append_rows(self.base, {n: self._read(n, folders) for n in ADDED_TABLES}) if folders else self.base
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         write_ledger(tables, self.root, f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
 
 
+#: Tables that settlements change, and tables that new purchases add to.
+SETTLED_TABLES = ("transactions", "installments")
+ADDED_TABLES = ("transactions", "transaction_items", "installments")
+
+
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -67,21 +80,20 @@ def stream_settlements(spark: SparkSession, payments_path: str, invoice_payments
         F.lit("invoice").alias("kind"), "account_id", "action_id", F.lit(None).cast("bigint").alias("installment_id"),
         "month", "bank", "variant", "payment_date", "paid_amount", F.lit(None).cast("string").alias("new_method"),
         F.lit(None).cast("string").alias("new_bank"), F.lit(None).cast("string").alias("new_variant"), "created_at")
-    chain = SnapshotChain(spark, snapshots, ledger)
+    batches = BatchFolders(spark, snapshots, ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = chain.current(batch_id)
+        cur = batches.replaced(SETTLED_TABLES, batch_id)
         payments = batch.filter(F.col("kind") == "payment").select(
             "account_id", "action_id", "installment_id", "payment_date", "paid_amount", "new_method", "new_bank",
             "new_variant", "created_at")
         invoices = batch.filter(F.col("kind") == "invoice").select(
             "account_id", "action_id", "month", "bank", "variant", "payment_date", "paid_amount", "created_at")
         transactions, installments = replay(cur["transactions"], cur["installments"], cur["credit_cards"], payments, invoices)
-        chain.commit(batch_id, {"transactions": transactions, "installments": installments,
-                                "transaction_items": cur["transaction_items"], "credit_cards": cur["credit_cards"]})
+        batches.commit(batch_id, {"transactions": transactions, "installments": installments})
 
     _run(pay.unionByName(inv), handle, checkpoint)
-    return chain.current()["installments"]
+    return batches.replaced(SETTLED_TABLES)["installments"]
 
 
 def stream_settlements_job(spark: SparkSession, root: str) -> DataFrame:
@@ -91,25 +103,17 @@ def stream_settlements_job(spark: SparkSession, root: str) -> DataFrame:
                               snapshots, checkpoint)
 
 
-def _append(cur: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    out = dict(cur)
-    for name, rows in new.items():
-        out[name] = cur[name].unionByName(rows.select(*cur[name].columns))
-    return out
-
-
 def stream_ingest(spark: SparkSession, messages_path: str, replies: DataFrame, reviews: DataFrame,
                   ledger: dict[str, DataFrame], snapshots: str, checkpoint: str) -> DataFrame:
     """Ingest receipts as their messages arrive, deduplicating against the current ledger."""
-    chain = SnapshotChain(spark, snapshots, ledger)
+    batches = BatchFolders(spark, snapshots, ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = chain.current(batch_id)
-        new = ingest_receipts(batch, replies, reviews, cur["transactions"], cur["credit_cards"])
-        chain.commit(batch_id, _append(cur, new))
+        cur = batches.extended(batch_id)
+        batches.commit(batch_id, ingest_receipts(batch, replies, reviews, cur["transactions"], cur["credit_cards"]))
 
     _run(file_stream(spark, messages_path, SCHEMAS["messages"]), handle, checkpoint)
-    return chain.current()["transactions"]
+    return batches.extended()["transactions"]
 
 
 def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -123,29 +127,29 @@ def stream_reviews(spark: SparkSession, reviews_path: str, messages: DataFrame,
                    ledger: dict[str, DataFrame], snapshots: str, checkpoint: str) -> DataFrame:
     """Hold parsed receipts until a decision arrives; commit approved ones, drop rejected or cancelled ones.
 
-    Reviews seen so far are kept in the stream's own table; each batch commits
-    receipts that became approved and are not yet in the ledger (known invoice
-    numbers and already-committed ids are skipped by the ingest step).
+    Reviews seen so far are kept in the stream's own table. A batch works on the
+    receipts that its reviews name and skips those already in the ledger.
     """
     seen_root = snapshots.rstrip("/") + "-reviews"
-    chain = SnapshotChain(spark, snapshots, ledger)
+    batches = BatchFolders(spark, snapshots, ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
-        seen = spark.read.schema(SCHEMAS["reviews"]).parquet(seen_root).select(*batch.columns)
-        cur = chain.current(batch_id)
-        new = ingest_receipts(messages, replies, spread_cancels(seen, messages), cur["transactions"], cur["credit_cards"])
-        fresh_tx = new["transactions"].join(cur["transactions"].select("account_id", "id"), ["account_id", "id"],
-                                            "left_anti")
-        keep = fresh_tx.select("account_id", F.col("id").alias("transaction_id"))
-        chain.commit(batch_id, _append(cur, {
-            "transactions": fresh_tx,
-            "transaction_items": new["transaction_items"].join(keep, ["account_id", "transaction_id"], "left_semi"),
-            "installments": new["installments"].join(keep, ["account_id", "transaction_id"], "left_semi"),
-        }))
+        seen = spark.read.schema(f"{SCHEMAS['reviews']}, batch_id BIGINT").parquet(seen_root).filter(F.col("batch_id") <= batch_id)
+        cur = batches.extended(batch_id)
+        stored = cur["transactions"].select("account_id", "id")
+        named = seen.filter(F.col("batch_id") == batch_id).select("account_id", F.col("receipt_id").alias("message_id")).distinct()
+        held = messages.join(named.withColumnRenamed("message_id", "id"), ["account_id", "id"], "left_semi")
+        answers = spread_cancels(seen.drop("batch_id"), held)
+        new = ingest_receipts(held, replies.join(named, ["account_id", "message_id"], "left_semi"), answers,
+                              cur["transactions"], cur["credit_cards"])
+        fresh = new["transactions"].join(stored, ["account_id", "id"], "left_anti")
+        keep = fresh.select("account_id", F.col("id").alias("transaction_id"))
+        children = {n: new[n].join(keep, ["account_id", "transaction_id"], "left_semi") for n in ("transaction_items", "installments")}
+        batches.commit(batch_id, {"transactions": fresh, **children})
 
     _run(file_stream(spark, reviews_path, SCHEMAS["reviews"]), handle, checkpoint)
-    return chain.current()["transactions"]
+    return batches.extended()["transactions"]
 
 
 def stream_reviews_job(spark: SparkSession, root: str) -> DataFrame:

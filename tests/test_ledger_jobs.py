@@ -14,7 +14,7 @@ from ledgerlake.operators.settle import Settlement
 from ledgerlake.plans.commands import replay_actions
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, read_snapshot, write_ledger
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, read_table
-from ledgerlake.streaming.ledger_streams import SnapshotChain
+from ledgerlake.streaming.ledger_streams import BatchFolders
 from tests.oracle import normalized
 
 D = dt.date
@@ -94,10 +94,21 @@ def test_rerun_batch_starts_from_the_snapshot_before_it(spark, tmp_path):
     tx, inst, cards = _small_ledger(spark)
     items = spark.createDataFrame([], LEDGER_SCHEMAS["transaction_items"])
     tables = {"transactions": tx, "transaction_items": items, "installments": inst, "credit_cards": cards}
-    chain = SnapshotChain(spark, str(tmp_path), tables)
-    chain.commit(0, {**tables, "installments": inst.limit(2)})
-    chain.commit(1, {**tables, "installments": inst.limit(1)})
-    assert [chain.current(n)["installments"].count() for n in (0, 1, 2, None)] == [3, 2, 1, 1]
+    batches = BatchFolders(spark, str(tmp_path), tables)
+    batches.commit(0, {"installments": inst.limit(2)})
+    batches.commit(1, {"installments": inst.limit(1)})
+    replaced = [batches.replaced(("installments",), n)["installments"].count() for n in (0, 1, 2, None)]
+    assert replaced == [3, 2, 1, 1]
+
+
+def test_rerun_batch_adds_its_rows_once(spark, tmp_path):
+    tx, inst, cards = _small_ledger(spark)
+    items = spark.createDataFrame([], LEDGER_SCHEMAS["transaction_items"])
+    tables = {"transactions": tx, "transaction_items": items, "installments": inst}
+    batches = BatchFolders(spark, str(tmp_path), {**tables, "credit_cards": cards})
+    for batch in (0, 1, 1):
+        batches.commit(batch, tables)
+    assert [batches.extended(n)["installments"].count() for n in (0, 1, 2, None)] == [3, 6, 9, 9]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
