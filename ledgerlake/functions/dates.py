@@ -38,6 +38,16 @@ def cash_month_is(text: Column, month) -> Column:
     return text == F.lit(f"{month.month:02d}/{month.year:04d}")
 
 
+def cash_year_is(text: Column, year: int) -> Column:
+    """Whether ``MM/YYYY`` text names a month of ``year``, as a list of texts the parquet scan can use."""
+    return text.isin([f"{month:02d}/{year:04d}" for month in range(1, 13)])
+
+
+def in_year(day: Column, year: int) -> Column:
+    """Whether a date lies in ``year``, as a range the parquet scan can use."""
+    return day.between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 
@@ -76,3 +86,11 @@ def invoice_due_date(purchase: Column, closing_day: Column, due_day: Column) ->
     target = F.add_months(F.trunc(purchase, "month"), step)
     day = F.when(u <= 0, F.lit(1)).otherwise(F.least(u, F.dayofmonth(F.last_day(target))))
     return F.when((c == 0) & (u == 0), purchase).otherwise(F.date_add(target, day - 1))
+
+
+def invoice_due_date_sql(d: str, c: str, u: str) -> str:
+    """SQL form of :func:`invoice_due_date`; ``c`` and ``u`` must already be non-NULL."""
+    step = f"((CASE WHEN day({d}) >= {c} THEN 1 ELSE 0 END) + (CASE WHEN {u} < {c} THEN 1 ELSE 0 END))"
+    target = f"CAST(date_trunc('month', {d}) + to_months({step}) AS DATE)"
+    day = f"(CASE WHEN {u} <= 0 THEN 1 ELSE least({u}, day(last_day({target}))) END)"
+    return f"(CASE WHEN {c} = 0 AND {u} = 0 THEN {d} ELSE {target} + CAST({day} - 1 AS INTEGER) END)"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import invoice_due_date
+from ledgerlake.functions.dates import invoice_due_date, invoice_due_date_sql
 from ledgerlake.functions.text import strict_name
 from ledgerlake.sources.tables import read_table
 
@@ -215,8 +215,6 @@ FROM transactions t LEFT JOIN k ON k.account_id = t.account_id AND k.lb = lower(
 
 
 def _assign_invoice_cycle_sql() -> str:
-    from ledgerlake.operators.schedule import invoice_due_date_sql
-
     due = invoice_due_date_sql("t.transaction_date", "coalesce(k.closing_day, 0)", "coalesce(k.due_day, 0)")
     return f"""
 WITH k AS ({_LOOKUP})

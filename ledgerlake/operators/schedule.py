@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import DEFAULT_AS_OF, as_date, invoice_due_date, month_start
+from ledgerlake.functions.dates import DEFAULT_AS_OF, as_date, invoice_due_date, invoice_due_date_sql, month_start
 from ledgerlake.functions.text import contains_any, is_credit, lower_or_empty
 from ledgerlake.operators.cards import attach_card_rules
 from ledgerlake.sources.tables import read_table
@@ -94,14 +94,6 @@ def expand_installments_job(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB reference SQL
 # ---------------------------------------------------------------------------
 
-def invoice_due_date_sql(d: str, c: str, u: str) -> str:
-    """SQL form of :func:`invoice_due_date`; ``c`` and ``u`` must already be non-NULL."""
-    step = f"((CASE WHEN day({d}) >= {c} THEN 1 ELSE 0 END) + (CASE WHEN {u} < {c} THEN 1 ELSE 0 END))"
-    target = f"CAST(date_trunc('month', {d}) + to_months({step}) AS DATE)"
-    day = f"(CASE WHEN {u} <= 0 THEN 1 ELSE least({u}, day(last_day({target}))) END)"
-    return f"(CASE WHEN {c} = 0 AND {u} = 0 THEN {d} ELSE {target} + CAST({day} - 1 AS INTEGER) END)"
-
-
 CARD_LOOKUP_SQL = """
 SELECT account_id, lower(bank) AS lb, lower(coalesce(variant, '')) AS lv, min(id) AS card_id,
   arg_min(closing_day, id) AS closing_day, arg_min(due_day, id) AS due_day

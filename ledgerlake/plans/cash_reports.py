@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import as_date, cash_month, cash_month_is
+from ledgerlake.functions.dates import as_date, cash_month, cash_month_is, cash_year_is, in_year
 from ledgerlake.functions.text import (
     BENEFIT_BANK_WORDS,
     benefit_cash_rule_sql,
@@ -46,6 +46,11 @@ def _sum_if(cond: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, value).otherwise(_zero())), _zero()).cast(SUM)
 
 
+def _percent(part: Column, whole: Column) -> Column:
+    """``part`` as a percentage of ``whole`` in doubles, so no digit is cut before a later rounding; NULL of nothing."""
+    return F.try_divide(part.cast("double") * 100, whole.cast("double"))
+
+
 def _is(col: str, value: str) -> Column:
     return F.col(col) == value
 
@@ -55,8 +60,20 @@ def card_label(bank: Column, variant: Column) -> Column:
     return F.trim(F.concat_ws(" ", F.trim(F.coalesce(bank, F.lit(""))), F.trim(F.coalesce(variant, F.lit("")))))
 
 
-def _cash(spark: SparkSession, root: str) -> DataFrame:
-    return cash_ledger(read_table(spark, root, "installments"), read_table(spark, root, "transactions"))
+def _cash(spark: SparkSession, root: str, month: dt.date | None = None, year: int | None = None) -> DataFrame:
+    """The cash view, of one cash month or year if given: that filter then reaches the installments scan."""
+    installments = read_table(spark, root, "installments")
+    if month is not None:
+        installments = installments.filter(cash_month_is(F.col("month"), month))
+    if year is not None:
+        installments = installments.filter(cash_year_is(F.col("month"), year))
+    return cash_ledger(installments, read_table(spark, root, "transactions"))
+
+
+def _first_installments(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction's lowest live installment id over all months, from the id columns alone."""
+    live = read_table(spark, root, "installments").filter("payment_status != 'CANCELED'")
+    return live.groupBy("account_id", "transaction_id").agg(F.min("id").alias("_first"))
 
 
 def joined_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -283,20 +300,23 @@ def recent_entries_job(spark: SparkSession, root: str) -> DataFrame:
 # Dashboard headline and wallet
 # ---------------------------------------------------------------------------
 
-def _with_once_flag(cash: DataFrame) -> DataFrame:
+def _with_once_flag(cash: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Flag each transaction's lowest-id live installment anywhere in the ledger.
 
-    A window over (account_id, transaction_id) needs no shuffle of its own: the
-    cash view comes out of a join on exactly those keys. Callers filter by period
-    after this, so the lowest id is taken over all months.
+    When ``cash`` holds only a part of the months, ``firsts`` gives the lowest ids.
+    Otherwise a window finds them: it needs no shuffle of its own, since the cash
+    view comes out of a join on exactly its keys. Callers filter by period after it.
     """
+    if firsts is not None:
+        rows = cash.join(firsts, ["account_id", "transaction_id"])
+        return rows.withColumn("_once", F.col("inst_id") == F.col("_first")).drop("_first")
     per_tx = Window.partitionBy("account_id", "transaction_id")
     return cash.withColumn("_once", F.col("inst_id") == F.min("inst_id").over(per_tx))
 
 
-def month_kpis(cash: DataFrame, month) -> DataFrame:
+def month_kpis(cash: DataFrame, month, firsts: DataFrame | None = None) -> DataFrame:
     """Liquid realised, pending and total income and expense of a cash month."""
-    rows = _with_once_flag(liquid(cash)).filter(F.col("month") == as_date(month))
+    rows = _with_once_flag(liquid(cash), firsts).filter(F.col("month") == as_date(month))
     inc, exp = _is("transaction_type", "RECEITA"), _is("transaction_type", "DESPESA")
     paid, pend = _is("payment_status", "PAID"), _is("payment_status", "PENDING")
     out = rows.groupBy("account_id").agg(
@@ -312,7 +332,7 @@ def month_kpis(cash: DataFrame, month) -> DataFrame:
     out = out.withColumn("income_total", income_total).withColumn("expense_total", expense_total)
     rate = F.when(
         F.col("income_total") > 0,
-        ((F.col("income_total") - F.col("expense_total")) * 100 / F.col("income_total")).cast("double"),
+        _percent(F.col("income_total") - F.col("expense_total"), F.col("income_total")),
     ).otherwise(F.lit(0.0))
     return out.select(
         "account_id", "income_paid", "income_pending", "income_total", "expense_paid", "expense_pending",
@@ -325,7 +345,7 @@ def month_kpis(cash: DataFrame, month) -> DataFrame:
 
 
 def month_kpis_job(spark: SparkSession, root: str) -> DataFrame:
-    return month_kpis(_cash(spark, root), defaults.CASH_MONTH)
+    return month_kpis(_cash(spark, root, month=defaults.CASH_MONTH), defaults.CASH_MONTH, _first_installments(spark, root))
 
 
 def benefit_wallet(cash: DataFrame, month) -> DataFrame:
@@ -339,7 +359,7 @@ def benefit_wallet(cash: DataFrame, month) -> DataFrame:
 
 
 def benefit_wallet_job(spark: SparkSession, root: str) -> DataFrame:
-    return benefit_wallet(_cash(spark, root), defaults.CASH_MONTH)
+    return benefit_wallet(_cash(spark, root, month=defaults.CASH_MONTH), defaults.CASH_MONTH)
 
 
 def spend_breakdown(cash: DataFrame, month, by: str = "macro_category") -> DataFrame:
@@ -352,13 +372,13 @@ def spend_breakdown(cash: DataFrame, month, by: str = "macro_category") -> DataF
     per_account = Window.partitionBy("account_id")
     return groups.select(
         "account_id", "value", "amount",
-        F.try_divide(F.col("amount") * 100, F.sum("amount").over(per_account)).cast("double").alias("share"),
+        _percent(F.col("amount"), F.sum("amount").over(per_account)).alias("share"),
         F.row_number().over(per_account.orderBy(F.col("amount").desc(), F.col("value"))).cast("int").alias("rank"),
     )
 
 
 def spend_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    return spend_breakdown(_cash(spark, root), defaults.CASH_MONTH, "macro_category")
+    return spend_breakdown(_cash(spark, root, month=defaults.CASH_MONTH), defaults.CASH_MONTH, "macro_category")
 
 
 # ---------------------------------------------------------------------------
@@ -373,12 +393,12 @@ def monthly_trend(cash: DataFrame, year: int) -> DataFrame:
         _sum_if(_is("transaction_type", "DESPESA"), F.col("real_amount")).alias("expense"),
     )
     out = out.withColumn("net", (F.col("income") - F.col("expense")).cast(SUM))
-    rate = F.when(F.col("income") != 0, F.round(F.col("net") * 100 / F.col("income"), 1).cast("double"))
+    rate = F.when(F.col("income") != 0, F.round(_percent(F.col("net"), F.col("income")), 1))
     return out.select("account_id", "month", "income", "expense", "net", rate.alias("savings_rate"))
 
 
 def monthly_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_trend(_cash(spark, root), defaults.YEAR)
+    return monthly_trend(_cash(spark, root, year=defaults.YEAR), defaults.YEAR)
 
 
 def category_trend(cash: DataFrame, year: int, categories: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -395,7 +415,7 @@ def category_trend(cash: DataFrame, year: int, categories: list[str] | tuple[str
 
 
 def category_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_trend(_cash(spark, root), defaults.YEAR)
+    return category_trend(_cash(spark, root, year=defaults.YEAR), defaults.YEAR)
 
 
 def credit_card_trend(cash: DataFrame, year: int) -> DataFrame:
@@ -417,7 +437,7 @@ def _card_rows(cash: DataFrame) -> DataFrame:
 
 
 def credit_card_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return credit_card_trend(_cash(spark, root), defaults.YEAR)
+    return credit_card_trend(_cash(spark, root, year=defaults.YEAR), defaults.YEAR)
 
 
 def card_statement(cash: DataFrame, month, card: str | None = None) -> DataFrame:
@@ -445,7 +465,7 @@ def card_statement(cash: DataFrame, month, card: str | None = None) -> DataFrame
 
 
 def card_statement_job(spark: SparkSession, root: str) -> DataFrame:
-    return card_statement(_cash(spark, root), defaults.CASH_MONTH, defaults.CARD)
+    return card_statement(_cash(spark, root, month=defaults.CASH_MONTH), defaults.CASH_MONTH, defaults.CARD)
 
 
 def card_share(cash: DataFrame, period) -> DataFrame:
@@ -459,17 +479,17 @@ def card_share(cash: DataFrame, period) -> DataFrame:
     rows = rows.withColumn("card", F.when(label == "", F.lit("Sem cartão / À vista")).otherwise(label))
     groups = rows.groupBy("account_id", "card").agg(F.sum("real_amount").cast(SUM).alias("amount"))
     total = F.sum("amount").over(Window.partitionBy("account_id"))
-    share = F.when(total != 0, F.round(F.col("amount") * 100 / total, 1).cast("double"))
+    share = F.when(total != 0, F.round(_percent(F.col("amount"), total), 1))
     return groups.select("account_id", "card", "amount", share.alias("share"))
 
 
 def card_share_job(spark: SparkSession, root: str) -> DataFrame:
-    return card_share(_cash(spark, root), defaults.YEAR)
+    return card_share(_cash(spark, root, year=defaults.YEAR), defaults.YEAR)
 
 
-def cumulative_discounts(cash: DataFrame, year: int) -> DataFrame:
+def cumulative_discounts(cash: DataFrame, year: int, firsts: DataFrame | None = None) -> DataFrame:
     """Monthly liquid discounts and their running totals, as reported and once per transaction."""
-    rows = _with_once_flag(liquid(cash)).filter(F.year("month") == F.lit(year))
+    rows = _with_once_flag(liquid(cash), firsts).filter(F.year("month") == F.lit(year))
     monthly = rows.groupBy("account_id", "month").agg(
         F.sum("discount_applied").cast(SUM).alias("discount_as_reported"),
         _sum_if(F.col("_once"), F.col("discount_applied")).alias("discount_once"),
@@ -484,7 +504,7 @@ def cumulative_discounts(cash: DataFrame, year: int) -> DataFrame:
 
 
 def cumulative_discounts_job(spark: SparkSession, root: str) -> DataFrame:
-    return cumulative_discounts(_cash(spark, root), defaults.YEAR)
+    return cumulative_discounts(_cash(spark, root, year=defaults.YEAR), defaults.YEAR, _first_installments(spark, root))
 
 
 def debt_curve(cash: DataFrame) -> DataFrame:
@@ -545,7 +565,7 @@ def income_commitment(cash: DataFrame, month, as_of=defaults.AS_OF, horizon: int
             "income"
         ),
     ).filter(F.col("income") > 0)
-    index = (F.col("committed") * 100 / (F.col("income") * horizon)).cast("double")
+    index = _percent(F.col("committed"), F.col("income") * horizon)
     out = out.withColumn("commitment_index", index)
     band = F.when(F.col("commitment_index") < 40, "LOW").when(F.col("commitment_index") < 70, "MEDIUM").otherwise("HIGH")
     return out.select("account_id", "committed", "income", "commitment_index", band.alias("band"))
@@ -568,7 +588,7 @@ def reconciliation_matrix(
     column present, zero-filled) without a pivot's extra distinct-value pass.
     """
     label = card_label(F.col("card_bank"), F.col("card_variant"))
-    rows = liquid(cash).filter(F.year("due_date") == F.lit(year)).withColumn(
+    rows = liquid(cash).filter(in_year(F.col("due_date"), year)).withColumn(
         "card", F.when(F.col("card_bank") == "", F.lit("À Vista / Pix")).otherwise(label)
     )
     if merchants:
@@ -622,7 +642,7 @@ def top_merchants(cash: DataFrame, month, k: int = 10) -> DataFrame:
 
 
 def top_merchants_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_merchants(_cash(spark, root), defaults.CASH_MONTH)
+    return top_merchants(_cash(spark, root, month=defaults.CASH_MONTH), defaults.CASH_MONTH)
 
 
 def dimension_values(credit_cards: DataFrame, cash: DataFrame) -> DataFrame:

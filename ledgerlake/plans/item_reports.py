@@ -55,7 +55,7 @@ def item_kpis(items: DataFrame, month) -> DataFrame:
         F.count_distinct("item_name").alias("distinct_items"),
     )
     return out.select("account_id", "item_spend", "receipts",
-                      F.try_divide(F.col("item_spend"), F.col("receipts")).cast("double").alias("per_receipt"), "distinct_items")
+                      F.try_divide(F.col("item_spend").cast("double"), F.col("receipts")).alias("per_receipt"), "distinct_items")
 
 
 def item_kpis_job(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def approx_item_kpis(items: DataFrame) -> DataFrame:
         _hll_count("item_name").alias("distinct_items"),
     )
     return out.select("account_id", "purchase_month", "item_spend", "receipts", "distinct_items",
-                      F.try_divide(F.col("item_spend"), F.col("receipts")).cast("double").alias("per_receipt"))
+                      F.try_divide(F.col("item_spend").cast("double"), F.col("receipts")).alias("per_receipt"))
 
 
 def approx_item_kpis_job(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def merchant_frequency(items: DataFrame, month) -> DataFrame:
         F.count_distinct("transaction_id").alias("visits"),
         F.sum("item_total").cast(ITEM_SUM).alias("spend"),
     )
-    return out.withColumn("per_visit", F.try_divide(F.col("spend"), F.col("visits")).cast("double"))
+    return out.withColumn("per_visit", F.try_divide(F.col("spend").cast("double"), F.col("visits")))
 
 
 def merchant_frequency_job(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +102,7 @@ def approx_merchant_frequency(items: DataFrame) -> DataFrame:
         _hll_count("transaction_id").alias("visits"),
         F.sum("item_total").cast(ITEM_SUM).alias("spend"),
     )
-    return out.withColumn("per_visit", F.try_divide(F.col("spend"), F.col("visits")).cast("double"))
+    return out.withColumn("per_visit", F.try_divide(F.col("spend").cast("double"), F.col("visits")))
 
 
 def approx_merchant_frequency_job(spark: SparkSession, root: str) -> DataFrame:

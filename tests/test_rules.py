@@ -11,7 +11,13 @@ from ledgerlake.functions.text import report_name, strict_name
 from ledgerlake.operators.cards import resolve_cards
 from ledgerlake.operators.schedule import expand_installments
 from ledgerlake.operators.settle import settle_card_invoices
-from ledgerlake.plans.cash_reports import cash_projection
+from ledgerlake.plans.cash_reports import (
+    card_share,
+    cash_projection,
+    month_kpis_job,
+    spend_breakdown_job,
+    top_merchants_job,
+)
 
 D = dt.date
 
@@ -130,3 +136,17 @@ def test_merchant_rules_match_whole_words(spark):
     got = {r.id: (r.rule_keyword, r.category) for r in categorize_merchants(tx, rules).collect()}
     assert got == {1: ("Rodaê", "Corrida"), 2: ("VaiJá Corridas", "App"), 4: ("net", "Internet"),
                    6: ("flix.tv", "Streaming"), 8: ("net", "Internet")}
+
+
+def test_percentages_round_once(spark):
+    rows = spark.createDataFrame([(1, D(2026, 3, 1), "DESPESA", False, "Lua", "", Decimal("30500000000.01")),
+                                  (1, D(2026, 3, 1), "DESPESA", False, "Sol", "", Decimal("69500000000.02"))],
+                                 "account_id bigint, month date, transaction_type string, is_benefit boolean, card_bank string, "
+                                 "card_variant string, real_amount decimal(18,2)")
+    assert {r.card: r.share for r in card_share(rows, D(2026, 3, 1)).collect()} == {"Lua": 30.5, "Sol": 69.5}
+
+
+def test_month_filter_reaches_the_scan(spark, sf001, capsys):
+    for job in (month_kpis_job, spend_breakdown_job, top_merchants_job):
+        job(spark, sf001).explain("formatted")
+        assert "EqualTo(month,03/2026)" in capsys.readouterr().out
