@@ -25,23 +25,26 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code points whose NFKD form differs from themselves: Latin-1 Supplement, Latin
-# Extended-A/B, IPA, spacing modifiers, Latin Extended Additional, general
-# punctuation, letter-like symbols and number forms, alphabetic presentation forms.
-_FOLD_RANGES = [(0x00A0, 0x036F), (0x1E00, 0x1EFF), (0x2000, 0x215F), (0xFB00, 0xFB06)]
+# Symbols that stand for several letters are spelled out only in these ranges: Latin
+# letters and ligatures, general punctuation, letter-like symbols and fractions. Each
+# adds a step to the generated code; others, such as square unit signs, are dropped.
+_SPELLED_OUT = [(0x00A0, 0x036F), (0x1E00, 0x1EFF), (0x2000, 0x215F), (0xFB00, 0xFB06)]
+# All characters with an ASCII letter, digit or sign as their NFKD form lie below this one.
+_FOLD_END = 0x20000
 
 
 def _build_fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
     one_from, one_to, many = [], [], []
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            ascii_form = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
-            if len(ascii_form) == 1:
-                one_from.append(ch)
-                one_to.append(ascii_form)
-            elif len(ascii_form) > 1:
-                many.append((ch, ascii_form))
+    for cp in range(0x80, _FOLD_END):
+        ch = chr(cp)
+        if not unicodedata.decomposition(ch):
+            continue
+        ascii_form = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
+        if len(ascii_form) == 1:
+            one_from.append(ch)
+            one_to.append(ascii_form)
+        elif ascii_form and any(lo <= cp <= hi for lo, hi in _SPELLED_OUT):
+            many.append((ch, ascii_form))
     return "".join(one_from), "".join(one_to), many
 
 

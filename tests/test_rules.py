@@ -23,10 +23,11 @@ D = dt.date
 
 
 def test_name_forms(spark):
-    df = spark.createDataFrame([("coca-cola 2l",), (" PADARIA SÃO JORGE ",), (None,), ("ﬁno  Café",)], "s string")
+    df = spark.createDataFrame([("coca-cola 2l",), (" PADARIA SÃO JORGE ",), (None,), ("ﬁno  Café",), ("ＡＢＣ ½ 𝐱",)], "s string")
     rows = df.select(report_name(F.col("s")).alias("r"), strict_name(F.col("s")).alias("k")).collect()
     assert [tuple(r) for r in rows] == [
         ("Coca-Cola 2L", "Cocacola 2L"), ("Padaria Sao Jorge", "Padaria Sao Jorge"), (None, ""), ("Fino  Cafe", "Fino Cafe"),
+        ("Abc 12 X", "Abc 12 X"),
     ]
     again = df.select(report_name(report_name(F.col("s"))).alias("r")).collect()
     assert [r.r for r in again] == [r[0] for r in rows]
