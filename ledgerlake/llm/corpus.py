@@ -11,6 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\f\r"
+#: Maps UTF-8 text to words between spaces without moving any byte: A-Z lower-cased; digits, a-z and non-ASCII bytes stay.
+WORD_BYTES = bytes(
+    b + 32 if chr(b) in string.ascii_uppercase
+    else b if b >= 128 or chr(b) in string.ascii_lowercase + string.digits
+    else 32
+    for b in range(256)
+)
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ the benchmark is the same filler. One scan of that string finds all windows.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import ahocorasick
@@ -17,19 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.corpus import read_corpus, text_bytes, with_column
+from ledgerlake.llm.corpus import WORD_BYTES, read_corpus, text_bytes, with_column
 
 WINDOW_WORDS = 10
 #: Benchmark text held in one automaton; a larger benchmark is searched part by part.
 PART_BYTES = 8_000_000
 
-#: Maps text to words between spaces without moving any byte: A-Z lower-cased; digits, a-z and non-ASCII bytes stay.
-_WORD_BYTES = bytes(
-    b + 32 if chr(b) in string.ascii_uppercase
-    else b if b >= 128 or chr(b) in string.ascii_lowercase + string.digits
-    else 32
-    for b in range(256)
-)
 #: Characters for words start after the surrogates; the filler is no word's character.
 _FIRST_CHARACTER, _FILLER = 0xE000, " "
 HIT_COLUMNS = "n_words long, hits array<struct<first_word: int, last_word: int, start: int, end: int>>, item_ids array<string>"
@@ -42,7 +34,7 @@ class ItemWindows:
         self.characters: dict[bytes, str] = {}
         windows: dict[str, set[str | None]] = {}
         for item_id, text in items:
-            words = text.encode().translate(_WORD_BYTES).split()
+            words = text.encode().translate(WORD_BYTES).split()
             coded = "".join(self.characters.setdefault(w, chr(_FIRST_CHARACTER + len(self.characters))) for w in words)
             for at in range(max(len(coded) - window_words, 0) + 1 if coded else 0):
                 windows.setdefault(coded[at : at + window_words], set()).add(item_id)
@@ -55,7 +47,7 @@ class ItemWindows:
 
     def search(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[str | None]]:
         """Number of words, spans (first, last word) covered by windows, and the items they come from."""
-        words = text.translate(_WORD_BYTES).split()
+        words = text.translate(WORD_BYTES).split()
         if self.empty:
             return len(words), [], set()
         code = self.characters.get
@@ -80,7 +72,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _byte_spans(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Where spans of words start and end in the original text, in UTF-8 bytes."""
-    inside = np.frombuffer(text.translate(_WORD_BYTES), np.uint8) != 32
+    inside = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 32
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     return [(int(edges[2 * first]), int(edges[2 * last + 1])) for first, last in spans]
 
