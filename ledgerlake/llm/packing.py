@@ -10,24 +10,32 @@ numbered within their length and look up their place.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from typing import NamedTuple
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.corpus import read_corpus, text_bytes
+from ledgerlake.llm.corpus import read_corpus, text_buffer
 from ledgerlake.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers; it starts anew when it has this many, and never keeps longer ones.
-WORDS_KEPT, LONGEST_KEPT = 400_000, 64
+#: A worker remembers the ids of between one and two times this many parts of words, none longer than this.
+KEYS_KEPT, LONGEST_KEPT = 400_000, 64
+#: ASCII signs, letters and digits, Latin letters with accents (but one whose lower case is two characters) and typographic signs.
+_PLAIN = "[!-~¡«»¿À-ÖØ-öø-įı-ɏ‐-‧]+"
+#: The vocabulary writes bytes that print nothing as the characters from 256 on, in order, and all others as themselves.
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+_PART = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\d|[^\pL\d]+"
 
 
 class Capacity(NamedTuple):
@@ -41,26 +49,69 @@ class Capacity(NamedTuple):
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], np.int64)
 
 
-class WordIds(dict):
-    """Ids of words between white space, as little-endian unsigned 32-bit numbers.
+class Remembered(dict):
+    """A function's results; once it holds ``KEYS_KEPT`` keys, those not asked for again are forgotten."""
 
-    The vocabulary's pieces never reach across white space, so a text's ids are
-    those of its words, and each distinct word is encoded once.
+    def __init__(self, function: Callable[[Any], bytes]):
+        self.function, self.older = function, {}
+
+    def __missing__(self, key: Any) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= LONGEST_KEPT:
+            if len(self) >= KEYS_KEPT:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class WordIds:
+    """Ids of texts as little-endian unsigned 32-bit numbers, from those of their words.
+
+    The vocabulary's pieces never reach across white space, nor across the borders
+    between letters, single digits and other signs of a lower-cased word. Words of
+    ordinary Latin letters and signs are therefore cut there; all others, and those
+    that may hold a special token, are encoded whole.
     """
 
     def __init__(self, vocabulary_file: str):
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        self.parts = Remembered(self._encode_part)
+
+    def _encode_part(self, part: str) -> bytes:
+        if "<|" in part or not re.fullmatch(_PLAIN, part):
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        else:
+            characters = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = [token.id for token in self.tokenizer.model.tokenize(characters)]
+        return np.array(ids, "<u4").tobytes()
+
+    def _cut(self, words: pa.Array) -> pa.Array:
+        """Words cut where the vocabulary would, with a space behind each part."""
+        whole = pc.or_(pc.match_substring(words, "<|"), pc.invert(pc.match_substring_regex(words, f"^{_PLAIN}$")))
+        return pc.if_else(whole, words, pc.replace_substring_regex(pc.utf8_lower(words), _PART, r"\0 "))
+
+    def _joined(self, texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each text from those of its distinct words, which ``encode`` gets once."""
+        words = pc.ascii_split_whitespace(texts)
+        found = words.flatten().dictionary_encode()
+        ids = encode(found.dictionary).take(found.indices)
+        content, ends = text_buffer(ids)
+        edges = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(edges), pa.py_buffer(content)])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; none for null."""
+        look_up = lambda parts: pa.array(map(self.parts.__getitem__, parts.to_pylist()), pa.large_binary())
+        return self._joined(pc.fill_null(texts.cast(pa.large_string()), ""), lambda words: self._joined(self._cut(words), look_up))
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary_file: str) -> WordIds:
+    """The ids that this worker process remembers from task to task."""
+    return WordIds(vocabulary_file)
 
 
 def encode_pieces(docs: DataFrame, vocabulary_file: str, doc_id: str = "doc_id", text: str = "text",
@@ -74,13 +125,13 @@ def encode_pieces(docs: DataFrame, vocabulary_file: str, doc_id: str = "doc_id",
     end, stride = np.array([end_id], "<u4").tobytes(), 4 * longest
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary_file)
+        words = word_ids(vocabulary_file)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
+            for first in range(0, len(batch), 1024):
+                part = batch.slice(first, 1024)
                 row, start, ids = [], [], []
-                for i, content in enumerate(text_bytes(part.column(1))):
-                    whole = words.encode(content) + end
+                for i, content in enumerate(words.encode(part.column(1))):
+                    whole = content.as_py() + end
                     for at in range(0, len(whole), stride):
                         row.append(i)
                         start.append(at // 4)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,13 +56,13 @@ def test_piece_that_fits_nowhere_is_an_error():
 
 
 def test_word_ids_equal_those_of_whole_texts(monkeypatch):
-    monkeypatch.setattr(packing, "WORDS_KEPT", 50)
+    monkeypatch.setattr(packing, "KEYS_KEPT", 50)
     rng, tokenizer, words = random.Random(2), Tokenizer.from_file(VOCABULARY), WordIds(VOCABULARY)
     signs = [" ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", " ", "́", "a", "E", "É", "é", "ß", "İ", "Σ", "'s", "'", "1", "٣",
-             "中", "😀", "<|endoftext|>", "<|", "the", "...", "\x00", "‍", "ﬁ", "한", "ᄒ", "ᅡ"]
+             "中", "😀", "<|endoftext|>", "<|", "the", "...", "'", "ll", "Re", "_", "7", "¿", "«", "ª", "µ", "Ⱥ", "ŉ", "ǅ", "—", "…", "\u0338", "=", "\x00", "‍", "ﬁ", "한", "ᄒ", "ᅡ"]
     texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(60))) for _ in range(3000)]
-    for text in texts:
-        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for text, ids in zip(texts, words.encode(pa.array([None, *texts])[1:]), strict=True):
+        assert np.frombuffer(ids.as_py(), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_job_packs_every_document_tightly(spark):
