@@ -25,6 +25,11 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def numbered_columns(docs: DataFrame) -> DataFrame:
+    """The same columns named c0, c1 and so on, so that an operator's own columns cannot clash with them."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.corpus import WORD_BYTES, read_corpus, text_bytes, with_column
+from ledgerlake.llm.corpus import WORD_BYTES, numbered_columns, read_corpus, text_bytes, with_column
 
 WINDOW_WORDS = 10
 #: Benchmark text held in one automaton; a larger benchmark is searched part by part.
@@ -138,8 +138,9 @@ def _searcher(shared, text: str, window_words: int):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no window of any benchmark item."""
-    return find_benchmark_passages(docs, benchmark).where(F.size("hits") == 0).select(*docs.columns)
+    """The documents that hold no window of any benchmark item, with all columns unchanged."""
+    found = find_benchmark_passages(numbered_columns(docs), benchmark, f"c{docs.columns.index('text')}")
+    return found.where(F.size("hits") == 0).drop("n_words", "hits", "item_ids").toDF(*docs.columns)
 
 
 def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:

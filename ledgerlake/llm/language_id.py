@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from ledgerlake.llm.corpus import id_bucket, in_slices, read_corpus, text_buffer, training_sample, with_column
+from ledgerlake.llm.corpus import id_bucket, in_slices, numbered_columns, read_corpus, text_buffer, training_sample, with_column
 
 #: Documents that each language's tree is fitted on.
 DOCS_PER_LANGUAGE = 600
@@ -165,9 +165,17 @@ def with_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -> D
 
 
 def drop_unknown_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Keep documents in a language that the labelled documents teach, with all columns unchanged."""
-    found = with_language(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*docs.columns)
+    """Keep documents in a language that the labelled documents teach, with all columns unchanged.
+
+    If none is labelled, no language can be told from another, and only documents
+    without a letter go.
+    """
+    trees = fit_languages(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(numbered_columns(docs), trees, f"c{docs.columns.index('text')}")
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
+    return known.drop("lang_pred", "score").toDF(*docs.columns)
 
 
 def languages_job(spark: SparkSession, root: str) -> DataFrame:

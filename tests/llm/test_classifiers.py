@@ -93,18 +93,20 @@ def test_folding_and_exceptions(spark):
     assert ToxicLexicon([], []).score("anything") == 0.0
 
 
-def test_rates_meet_targets(spark):
+@pytest.mark.parametrize("least, spread, reachable", [(0.0, 0.3, True), (1.0, 0.3, True), (1.0, 1.0, True), (1.0, 40.0, False)])
+def test_rates_meet_targets_of_overlapping_domains(spark, least, spread, reachable):
     rng = np.random.default_rng(4)
-    shares = rng.dirichlet([0.3, 0.3, 0.3], 3000) * [5, 2, 1]
-    shares /= shares.sum(axis=1, keepdims=True)
+    shares = rng.dirichlet(np.array([5, 2, 1]) * spread / 2, 3000)
     tokens = rng.integers(0, 900, 3000)
     rows = [(int(t), [float(x) for x in p]) for t, p in zip(tokens, shares)]
     docs = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>")
     target = np.array([0.4, 0.3, 0.3])
-    found = fit_rates(docs, target).collect()
-    rate = np.array([r.rate for r in found])
-    total = (np.array([r.posteriors for r in found]) * (rate * [r.n_tokens for r in found])[:, None]).sum(axis=0)
-    assert (rate >= 0).all() and total / total.sum() == pytest.approx(target, abs=0.01)
+    rates = fit_rates(docs, target, least)
+    rate = np.array([r[0] for r in docs.select(rates.of(F.col("posteriors"), F.col("n_tokens"))).collect()])
+    total = (shares * (rate * tokens)[:, None]).sum(axis=0)
+    off = np.abs(total / total.sum() - target).max()
+    assert rate.min() >= least and rate.max() <= rates.most and rates.gap == pytest.approx(off, abs=1e-6)
+    assert (off <= 1e-4) == reachable
 
 
 def test_mixing_keeps_every_row_and_odd_ones(spark):
@@ -118,3 +120,13 @@ def test_mixing_keeps_every_row_and_odd_ones(spark):
     assert 61 <= counts["en"] <= 64 and 45 <= counts["de"] <= 75 and counts[None] == 1
     rated, domains = mixture(docs)
     assert domains == ["de", "en"] and rated.count() == docs.count()
+    with pytest.warns(UserWarning, match="miss their targets"):
+        repeat_to_targets(docs.where("lang is not null"), targets={"en": 0.001, "de": 0.999})
+
+
+def test_mixing_without_labels_or_rows(spark):
+    docs = spark.createDataFrame([(1, "the cat", None, "s"), (2, None, "en", "s")], DOCS)
+    for rows in (docs, docs.limit(0)):
+        assert sorted(repeat_to_targets(rows).collect()) == sorted(rows.collect())
+        rated, domains = mixture(rows)
+        assert domains == [] and [(r.rate, r.copies) for r in rated.collect()] == [(1.0, 1)] * rows.count()
