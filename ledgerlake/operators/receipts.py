@@ -448,21 +448,36 @@ def apply_reviews(reviews: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def next_cancel(messages: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(account_id, message_id, created_at, cancelled_at): each message's arrival and its account's first cancel from then on.
+
+    Times are compared within days, and days within accounts, so one busy account is
+    spread over as many tasks as it has days.
+    """
+    arrived = messages.groupBy("account_id", F.col("id").alias("message_id")).agg(F.min("created_at").alias("at"))
+    cancels = reviews.filter(F.col("field") == "cancel").select("account_id", F.lit(None).cast("bigint").alias("message_id"),
+                                                                F.col("created_at").alias("at"), F.col("created_at").alias("cancel"))
+    events = arrived.withColumn("cancel", F.lit(None).cast("timestamp_ntz")).unionByName(cancels).withColumn("day", F.to_date("at"))
+    days = events.groupBy("account_id", "day").agg(F.min("cancel").alias("first"))
+    later = Window.partitionBy("account_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    same = Window.partitionBy("account_id", "day").orderBy("at", F.col("cancel").asc_nulls_first()).rowsBetween(0, Window.unboundedFollowing)
+    rows = events.withColumn("same_day", F.min("cancel").over(same)).filter(F.col("cancel").isNull())
+    return rows.join(days.select("account_id", "day", F.min("first").over(later).alias("later")), ["account_id", "day"]).select(
+        "account_id", "message_id", F.col("at").alias("created_at"), F.coalesce("same_day", "later").alias("cancelled_at"))
+
+
 def spread_cancels(reviews: DataFrame, messages: DataFrame) -> DataFrame:
     """``reviews`` with each cancel answer counted for everything its account had waiting.
 
     A message is waiting from its arrival until its decision, so a later cancel
     does not undo a receipt that was already decided.
     """
-    cancels = reviews.filter(F.col("field") == "cancel").select("account_id", F.col("created_at").alias("_cancelled"))
-    decided = reviews.filter(F.col("field") == "decision").groupBy("account_id", "receipt_id").agg(
-        F.max("created_at").alias("_decided"))
-    arrived = messages.groupBy("account_id", F.col("id").alias("receipt_id")).agg(F.min("created_at").alias("created_at"))
-    waiting = arrived.join(decided, ["account_id", "receipt_id"], "left").alias("w")
-    in_time = (F.col("_cancelled") >= F.col("w.created_at")) & F.coalesce(F.col("_cancelled") < F.col("_decided"), F.lit(True))
-    dropped = waiting.join(cancels.alias("c"), (F.col("w.account_id") == F.col("c.account_id")) & in_time, "left_semi")
-    rows = dropped.select("account_id", F.lit(None).cast("bigint").alias("action_id"), "receipt_id",
-                          F.lit("cancel").alias("field"), F.lit("cancel").alias("answer"), "created_at")
+    decided = reviews.filter(F.col("field") == "decision").groupBy("account_id", F.col("receipt_id").alias("message_id")).agg(
+        F.max("created_at").alias("decided_at"))
+    in_time = F.coalesce(F.col("cancelled_at") < F.col("decided_at"), F.col("cancelled_at").isNotNull())
+    dropped = next_cancel(messages, reviews).join(decided, ["account_id", "message_id"], "left").filter(in_time)
+    rows = dropped.select("account_id", F.lit(None).cast("bigint").alias("action_id"), F.col("message_id").alias("receipt_id"),
+                          F.lit("cancel").alias("field"), F.lit("cancel").alias("answer"), F.col("cancelled_at").alias("created_at"))
     return reviews.filter(F.col("field") != "cancel").unionByName(rows.select(*reviews.columns))
 
 

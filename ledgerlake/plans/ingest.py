@@ -25,6 +25,7 @@ from ledgerlake.operators.receipts import (
     is_true,
     receipt_date,
     repaired_price,
+    spread_cancels,
     with_allowed,
     with_invoice_status,
     with_recurrence,
@@ -177,19 +178,32 @@ def new_purchases(facts: DataFrame, transactions: DataFrame) -> DataFrame:
         .withColumn("id", _new_id(*KEY, "copy"))
 
 
+def waiting_receipts(messages: DataFrame, replies: DataFrame, reviews: DataFrame, credit_cards: DataFrame,
+                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``receipt_facts`` of admitted messages; a cancel counts for everything its account had waiting."""
+    admitted = intake_messages(messages).filter("accepted").select("account_id", F.col("id").alias("message_id"))
+    receipts = receipt_transactions(replies.join(admitted, MESSAGE, "left_semi"))
+    return receipt_facts(receipts, messages, spread_cancels(reviews, messages), credit_cards, as_of)
+
+
 def ingest_receipts(messages: DataFrame, replies: DataFrame, reviews: DataFrame, transactions: DataFrame,
                     credit_cards: DataFrame, merchant_rules: DataFrame | None = None, taxonomy: DataFrame | None = None,
                     as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """New transactions, items and installments.
+    """New transactions, items and installments of all messages."""
+    facts = waiting_receipts(messages, replies, reviews, credit_cards, as_of)
+    return store_receipts(facts, transactions, credit_cards, merchant_rules, taxonomy, as_of)
+
+
+def store_receipts(facts: DataFrame, transactions: DataFrame, credit_cards: DataFrame, merchant_rules: DataFrame | None = None,
+                   taxonomy: DataFrame | None = None, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """New transactions, items and installments of the receipts that are complete and approved.
 
     The purchases are written once to the shared checkpoint folder; the three tables
     are read from there. With ``merchant_rules``, expenses at known merchants take
     their fixed category. With ``taxonomy``, an item's category pair that it does
     not allow is left blank, to be categorized later.
     """
-    admitted = intake_messages(messages).filter("accepted").select("account_id", F.col("id").alias("message_id"))
-    receipts = receipt_transactions(replies.join(admitted, MESSAGE, "left_semi"))
-    rows = materialize(new_purchases(receipt_facts(receipts, messages, reviews, credit_cards, as_of), transactions), "purchases")
+    rows = materialize(new_purchases(facts, transactions), "purchases")
     fixed = {"macro": F.lit(None).cast("string"), "category": F.lit(None).cast("string")}
     if merchant_rules is None:
         rows = rows.withColumns(fixed)

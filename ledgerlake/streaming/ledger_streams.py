@@ -11,16 +11,19 @@ snapshot.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.receipts import spread_cancels
+from ledgerlake.operators.failures import quarantine_failures
 from ledgerlake.operators.replay import replay
-from ledgerlake.plans.ingest import ingest_receipts
+from ledgerlake.plans.ingest import MESSAGE, store_receipts, waiting_receipts
+from ledgerlake.session import materialize
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, append_rows, list_folders, path_exists, write_ledger
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_table, table_path
 from ledgerlake.streaming.state import file_stream, stream_locations
+from ledgerlake.streaming.waiting import KINDS, WaitingTable, as_events, bucket_of, of_kind
 
 
 class BatchFolders:
@@ -54,8 +57,12 @@ class BatchFolders:
         folders = self.complete(before)
         return append_rows(self.base, {n: self._read(n, folders) for n in ADDED_TABLES}) if folders else self.base
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        write_ledger(tables, self.root, f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
+    @staticmethod
+    def new_name(batch_id: int) -> str:
+        return f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, batch_id: int, tables: dict[str, DataFrame], name: str | None = None) -> None:
+        write_ledger(tables, self.root, name or self.new_name(batch_id))
 
 
 #: Tables that settlements change, and tables that new purchases add to.
@@ -103,53 +110,85 @@ def stream_settlements_job(spark: SparkSession, root: str) -> DataFrame:
                               snapshots, checkpoint)
 
 
-def stream_ingest(spark: SparkSession, messages_path: str, replies: DataFrame, reviews: DataFrame,
-                  ledger: dict[str, DataFrame], snapshots: str, checkpoint: str) -> DataFrame:
-    """Ingest receipts as their messages arrive, deduplicating against the current ledger."""
-    batches = BatchFolders(spark, snapshots, ledger)
+def _settled(facts: DataFrame, replies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Messages that need no more waiting.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = batches.extended(batch_id)
-        batches.commit(batch_id, ingest_receipts(batch, replies, reviews, cur["transactions"], cur["credit_cards"]))
+    They were cancelled or rejected, or approved with nothing missing, so that they
+    are stored now or already were; or the model failed for good.
+    """
+    decided = reviews.filter(F.col("field") == "decision").select("account_id", F.col("receipt_id").alias("message_id")).distinct()
+    by_message = facts.groupBy(*MESSAGE).agg(
+        F.bool_or(F.coalesce("rv_cancelled", F.lit(False))).alias("cancelled"), F.bool_or("approved").alias("approved"),
+        F.bool_and(F.col("label") == "READY").alias("complete"))
+    answered = by_message.join(decided.withColumn("decided", F.lit(True)), MESSAGE, "left").filter(
+        F.col("cancelled") | (F.coalesce("decided", F.lit(False)) & (~F.col("approved") | F.col("complete"))))
+    dead = quarantine_failures(replies).filter("state = 'DEAD'")
+    return answered.select(*MESSAGE).union(dead.select(*MESSAGE)).distinct()
+
+
+def _store_as_settled(spark: SparkSession, events: DataFrame, seed: DataFrame | None, ledger: dict[str, DataFrame],
+                      snapshots: str, checkpoint: str) -> DataFrame:
+    """Run the stream of ``events`` and return the transactions of the extended ledger.
+
+    A batch looks at the messages for which something arrived, and at all that wait
+    in accounts that cancelled. What stays open is carried to later batches. Cancels
+    are kept, since they also count for messages that are delivered late.
+    """
+    batches, waiting = BatchFolders(spark, snapshots, ledger), WaitingTable(spark, snapshots.rstrip("/") + "-waiting")
+    first = waiting.seed(seed) if seed is not None else None
 
-    _run(file_stream(spark, messages_path, SCHEMAS["messages"]), handle, checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch, "events")
+        complete = batches.complete(batch_id)
+        earlier = complete[-1].rsplit("/", 1)[1] if complete else first
+        buckets = [r[0] for r in new.select(bucket_of(F.col("account_id"))).distinct().collect()]  # BUCKETS at most
+        held = waiting.read(earlier, buckets).unionByName(new)
+        cancelling = new.filter("reviews.field = 'cancel'").select("account_id").distinct()
+        named = new.select(*MESSAGE).union(held.select(*MESSAGE).join(cancelling, "account_id", "left_semi")).distinct()
+        looked_at = held.join(named, MESSAGE, "left_semi")
+        cancels = of_kind(held, "reviews").filter("field = 'cancel'")
+        messages, replies = of_kind(looked_at, "messages"), of_kind(looked_at, "model_replies")
+        reviews = of_kind(looked_at, "reviews").filter("field != 'cancel'").unionByName(cancels)
+        current = batches.extended(batch_id)
+        facts = materialize(waiting_receipts(messages, replies, reviews, current["credit_cards"]), "receipts")
+        rows = store_receipts(facts, current["transactions"], current["credit_cards"])
+        fresh = rows["transactions"].join(current["transactions"], ["account_id", "id"], "left_anti")
+        keep = fresh.select("account_id", F.col("id").alias("transaction_id"))
+        children = {n: rows[n].join(keep, ["account_id", "transaction_id"], "left_semi") for n in ("transaction_items", "installments")}
+        name = batches.new_name(batch_id)
+        is_cancel = F.coalesce(F.col("reviews.field") == "cancel", F.lit(False))
+        open_rows = held.filter(~is_cancel).join(_settled(facts, replies, reviews), MESSAGE, "left_anti")
+        waiting.replace(earlier, buckets, open_rows.unionByName(held.filter(is_cancel)), name)
+        batches.commit(batch_id, {"transactions": fresh, **children}, name)
+
+    _run(events, handle, checkpoint)
     return batches.extended()["transactions"]
 
 
+def stream_ingest(spark: SparkSession, messages_path: str, replies_path: str, reviews_path: str, ledger: dict[str, DataFrame],
+                  snapshots: str, checkpoint: str) -> DataFrame:
+    """Store receipts as messages, model replies and review answers arrive, in whatever order and however far apart."""
+    paths = {"messages": messages_path, "model_replies": replies_path, "reviews": reviews_path}
+    events = [as_events(file_stream(spark, path, SCHEMAS[kind]), kind) for kind, path in paths.items()]
+    return _store_as_settled(spark, reduce(DataFrame.unionByName, events), None, ledger, snapshots, checkpoint)
+
+
 def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     snapshots, checkpoint = stream_locations(spark, "ingest")
     ledger = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
-    return stream_ingest(spark, table_path(root, "messages"), read_table(spark, root, "model_replies"),
-                         read_table(spark, root, "reviews"), ledger, snapshots, checkpoint)
+    return stream_ingest(spark, *(table_path(root, kind) for kind in KINDS), ledger, snapshots, checkpoint)
 
 
 def stream_reviews(spark: SparkSession, reviews_path: str, messages: DataFrame, replies: DataFrame,
                    ledger: dict[str, DataFrame], snapshots: str, checkpoint: str) -> DataFrame:
     """Hold parsed receipts until a decision arrives; commit approved ones, drop rejected or cancelled ones.
 
-    Reviews seen so far are kept in the stream's own table. A batch works on the
-    receipts that its reviews name and skips those already in the ledger.
+    ``messages`` and ``replies`` are dealt into the waiting table once, when the
+    stream first starts; a batch then reads only the accounts that its answers name.
     """
-    seen_root = snapshots.rstrip("/") + "-reviews"
-    batches = BatchFolders(spark, snapshots, ledger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
-        seen = spark.read.schema(f"{SCHEMAS['reviews']}, batch_id BIGINT").parquet(seen_root).filter(F.col("batch_id") <= batch_id)
-        cur = batches.extended(batch_id)
-        stored = cur["transactions"].select("account_id", "id")
-        named = seen.filter(F.col("batch_id") == batch_id).select("account_id", F.col("receipt_id").alias("message_id")).distinct()
-        held = messages.join(named.withColumnRenamed("message_id", "id"), ["account_id", "id"], "left_semi")
-        answers = spread_cancels(seen.drop("batch_id"), held)
-        new = ingest_receipts(held, replies.join(named, ["account_id", "message_id"], "left_semi"), answers,
-                              cur["transactions"], cur["credit_cards"])
-        fresh = new["transactions"].join(stored, ["account_id", "id"], "left_anti")
-        keep = fresh.select("account_id", F.col("id").alias("transaction_id"))
-        children = {n: new[n].join(keep, ["account_id", "transaction_id"], "left_semi") for n in ("transaction_items", "installments")}
-        batches.commit(batch_id, {"transactions": fresh, **children})
-
-    _run(file_stream(spark, reviews_path, SCHEMAS["reviews"]), handle, checkpoint)
-    return batches.extended()["transactions"]
+    held = as_events(messages, "messages").unionByName(as_events(replies, "model_replies"))
+    events = as_events(file_stream(spark, reviews_path, SCHEMAS["reviews"]), "reviews")
+    return _store_as_settled(spark, events, held, ledger, snapshots, checkpoint)
 
 
 def stream_reviews_job(spark: SparkSession, root: str) -> DataFrame:

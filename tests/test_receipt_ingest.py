@@ -10,7 +10,7 @@ from ledgerlake.operators.receipts import conform_extraction, flag_similar, norm
 from ledgerlake.plans.ingest import expand_recurrences, ingest_receipts, receipt_facts, receipt_preview
 from ledgerlake.sources.replies import receipt_transactions, shred_items, shred_transactions
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS
-from ledgerlake.streaming.ledger_streams import stream_reviews
+from ledgerlake.streaming.ledger_streams import stream_ingest, stream_reviews
 
 D, M = dt.date, Decimal
 AS_OF = D(2026, 4, 15)
@@ -172,3 +172,38 @@ def test_reviews_stream_resumes_and_runs_again(spark, cards, stored, tmp_path):
     assert run("ledger", "done") == ["1", "3"]
     # A lost checkpoint makes the first batch run again.
     assert run("again", "first") == run("again", "second") == ["1", "3"]
+
+
+def test_a_cancel_drops_what_the_account_has_waiting(spark, cards, stored):
+    receipts = [BASE | {"numero_nota": str(i)} for i in range(1, 5)]
+    answers = _reviews(spark, (1, "decision", "sim"), (2, "cancel", "x"), (3, "decision", "sim"), (9, "decision", "sim"))
+    late = spark.createDataFrame([(1, 4, "later", False, T0 + dt.timedelta(hours=2))], SCHEMAS["messages"])
+    approved = spark.createDataFrame([(1, 99, 4, "decision", "sim", T0 + dt.timedelta(hours=9))], SCHEMAS["reviews"])
+    new = ingest_receipts(_messages(spark, "a", "b", "c").union(late), _replies(spark, *receipts), answers.union(approved), stored, cards, as_of=AS_OF)
+    # The first was decided before the cancel and the last arrived after it.
+    assert sorted(r.invoice_number for r in new["transactions"].collect()) == ["1", "4"]
+
+
+def test_receipts_wait_for_late_replies_and_answers(spark, cards, tmp_path):
+    receipts = [BASE | {"numero_nota": str(i)} for i in range(1, 7)]
+    receipts[3] = receipts[3] | {"metodo_pagamento": ""}
+    everything = {
+        "messages": _messages(spark, *"abcdef").collect(), "model_replies": _replies(spark, *receipts).collect(),
+        "reviews": _reviews(spark, (1, "decision", "sim"), (4, "decision", "sim"), (6, "decision", "não"), (5, "cancel", "x"), (2, "decision", "sim"),
+                            (4, "method", "Pix"), (3, "decision", "não")).collect()}
+    # Each batch: (table, rows). Replies come before and after their messages, and facts after the approval.
+    batches = [[("messages", [0, 1, 2, 3]), ("model_replies", [5])], [("model_replies", [3]), ("reviews", [0, 1]), ("messages", [4])],
+               [("model_replies", [0, 1, 2]), ("messages", [5]), ("reviews", [2, 5])], [("model_replies", [4]), ("reviews", [3, 4, 6])]]
+    tables = {n: spark.createDataFrame([], s) for n, s in LEDGER_SCHEMAS.items()} | {"credit_cards": cards}
+    place = {n: str(tmp_path / n) for n in everything}
+    for n in everything:
+        spark.createDataFrame([], SCHEMAS[n]).write.parquet(place[n])
+    found = []
+    for batch in batches:
+        for n, rows in batch:
+            spark.createDataFrame([everything[n][i] for i in rows], SCHEMAS[n]).write.mode("append").parquet(place[n])
+        ledger = stream_ingest(spark, *place.values(), tables, str(tmp_path / "ledger"), str(tmp_path / "checkpoint"))
+        found.append(sorted(r.invoice_number for r in ledger.collect()))
+    assert found == [[], [], ["1", "4"], ["1", "4"]]
+    whole = ingest_receipts(*(spark.createDataFrame(everything[n], SCHEMAS[n]) for n in everything), tables["transactions"], cards)
+    assert sorted(map(str, whole["transactions"].collect())) == sorted(map(str, ledger.collect()))

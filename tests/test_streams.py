@@ -106,9 +106,10 @@ def test_ingest_stream_restarts(spark, sf001):
     replies, reviews = read_table(spark, sf001, "model_replies"), read_table(spark, sf001, "reviews")
     snaps, ckpt = os.path.join(scratch, "snapshots"), os.path.join(scratch, "ckpt")
     _stage(files, inbox, 1)
-    stream_ingest(spark, inbox, replies, reviews, ledger, snaps, ckpt)
+    late = [os.path.join(sf001, f"{name}.parquet") for name in ("model_replies", "reviews")]
+    stream_ingest(spark, inbox, *late, ledger, snaps, ckpt)
     _stage(files, inbox, 2)
-    final = stream_ingest(spark, inbox, replies, reviews, ledger, snaps, ckpt)
+    final = stream_ingest(spark, inbox, *late, ledger, snaps, ckpt)
     new = ingest_receipts(read_table(spark, sf001, "messages"), replies, reviews, ledger["transactions"],
                           ledger["credit_cards"])["transactions"]
     expected = ledger["transactions"].unionByName(new.select(*ledger["transactions"].columns))
