@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import as_date
+from ledgerlake.functions.dates import as_date, month_start
+from ledgerlake.functions.text import report_name, report_name_sql, strict_name, strict_name_sql
 from ledgerlake.operators.ranking import position_within, top_k_within
 from ledgerlake.operators.views import ITEM_VIEW_SQL, item_ledger
 from ledgerlake.plans import defaults
@@ -265,6 +266,36 @@ def item_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return item_audit(_items(spark, root))
 
 
+def price_index(transaction_items: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Monthly price change of the same items in each macro category, over all accounts, and the index it adds up to.
+
+    Prices are averaged by month and raw spelling first, so only distinct spellings
+    are cleaned. An item counts in a month if it also has a price in the month before;
+    the change is the geometric mean of their price ratios.
+    """
+    bought = transactions.filter("transaction_type = 'DESPESA'").select(
+        "account_id", F.col("id").alias("transaction_id"), month_start(F.col("transaction_date")).alias("month"))
+    raw = transaction_items.filter("unit_price > 0").join(bought, ["account_id", "transaction_id"]).groupBy(
+        "cat_macro", "description", "month").agg(F.sum(F.col("unit_price").cast("double")).alias("total"), F.count("*").alias("n"))
+    macro = F.coalesce(F.nullif(report_name(F.col("cat_macro")), F.lit("")), F.lit("Sem Categoria"))
+    prices = raw.select(macro.alias("cat_macro"), strict_name(F.col("description")).alias("item"), "month", "total", "n") \
+        .groupBy("cat_macro", "item", "month").agg((F.sum("total") / F.sum("n")).alias("price")) \
+        .filter(~F.col("item").isin("", "Produto Desconhecido"))
+    before = Window.partitionBy("cat_macro", "item").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    ratios = prices.withColumn("ratio", F.when(follows, F.ln(F.col("price") / F.lag("price").over(before))))
+    found = ratios.groupBy("cat_macro", "month").agg(F.count("ratio").alias("n_matched"), F.avg("ratio").alias("log_change"))
+    months = found.groupBy("cat_macro").agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).alias("month"))
+    rows = months.join(found, ["cat_macro", "month"], "left")
+    so_far = F.sum(F.coalesce("log_change", F.lit(0.0))).over(Window.partitionBy("cat_macro").orderBy("month"))
+    return rows.select("cat_macro", "month", F.coalesce("n_matched", F.lit(0)).alias("n_matched"), (F.exp("log_change") - 1).alias("change"),
+                       (F.exp(so_far) * 100).alias("price_index"))
+
+
+def price_index_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_index(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL at the default parameters.
 # ---------------------------------------------------------------------------
@@ -358,3 +389,17 @@ FROM items
 """
 
 ITEM_LEDGER_SQL = ITEM_VIEW_SQL
+
+PRICE_INDEX_SQL = f"""
+WITH p AS (SELECT coalesce(nullif({report_name_sql('i.cat_macro')}, ''), 'Sem Categoria') AS cat_macro, {strict_name_sql('i.description')} AS item,
+    CAST(date_trunc('month', t.transaction_date) AS DATE) AS month, avg(CAST(i.unit_price AS DOUBLE)) AS price
+  FROM transaction_items i JOIN transactions t ON t.account_id = i.account_id AND t.id = i.transaction_id
+  WHERE t.transaction_type = 'DESPESA' AND i.unit_price > 0 GROUP BY 1, 2, 3),
+q AS (SELECT * FROM p WHERE item NOT IN ('', 'Produto Desconhecido')),
+c AS (SELECT a.cat_macro, a.month, count(b.price) AS n_matched, avg(ln(a.price / b.price)) AS l
+  FROM q a LEFT JOIN q b ON b.cat_macro = a.cat_macro AND b.item = a.item AND b.month = a.month - INTERVAL 1 MONTH GROUP BY 1, 2),
+m AS (SELECT cat_macro, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM c GROUP BY 1)
+SELECT m.cat_macro, m.month, coalesce(n_matched, 0) AS n_matched, exp(l) - 1 AS change,
+  100 * exp(sum(coalesce(l, 0)) OVER (PARTITION BY m.cat_macro ORDER BY m.month)) AS price_index
+FROM m LEFT JOIN c ON c.cat_macro = m.cat_macro AND c.month = m.month
+"""

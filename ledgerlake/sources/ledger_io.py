@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import CASH_MONTH_PATTERN, cash_month
@@ -20,6 +20,8 @@ from ledgerlake.sources.tables import LEDGER_SCHEMAS, read_table
 
 LEDGER_TABLES = ("transactions", "transaction_items", "installments", "credit_cards")
 MANIFEST = "_manifest"
+#: Installments of a snapshot lie in folders ``cash_month=YYYY-MM``; those whose month text is no month, in a last one.
+MONTH_FOLDER, OTHER_MONTHS = "cash_month", "other"
 
 
 @dataclass
@@ -96,9 +98,18 @@ def append_rows(ledger: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict
     return {n: t.unionByName(new[n].select(*t.columns)) if n in new else t for n, t in ledger.items()}
 
 
-def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | None = None) -> DataFrame:
+def _month_folder(month: Column) -> Column:
+    """``YYYY-MM`` for a readable cash month, OTHER_MONTHS for any other text."""
+    return F.when(month.rlike(CASH_MONTH_PATTERN), F.concat(F.substring(month, 4, 4), F.lit("-"), F.substring(month, 1, 2))) \
+        .otherwise(OTHER_MONTHS)
+
+
+def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | None = None, by_month: bool = True) -> DataFrame:
     """Write the ledger tables as one snapshot under ``root/snapshot_id``; return what was written.
 
+    With ``by_month``, installments lie in one folder per cash month, so that a
+    month's report reads that month's files alone.
+
     Each table is written once; its row count is read back from the written
     files, and the manifest holding those counts is written last.
     """
@@ -111,20 +122,40 @@ def write_ledger(tables: dict[str, DataFrame], root: str, snapshot_id: str | Non
     for name in LEDGER_TABLES:
         if name not in tables:
             continue
-        tables[name].write.mode("errorifexists").parquet(f"{base}/{name}")
-        counts.append((snapshot_id, name, spark.read.parquet(f"{base}/{name}").count()))
+        rows, writer = tables[name], tables[name].write
+        if by_month and name == "installments":
+            writer = rows.withColumn(MONTH_FOLDER, _month_folder(F.col("month"))).hint("rebalance", MONTH_FOLDER).write.partitionBy(MONTH_FOLDER)
+        writer.mode("errorifexists").parquet(f"{base}/{name}")
+        counts.append((snapshot_id, name, read_folder(spark, name, f"{base}/{name}").count()))
     manifest = spark.createDataFrame(counts, "snapshot_id string, table_name string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/{MANIFEST}")
     return spark.read.parquet(f"{base}/{MANIFEST}")
 
 
-def read_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> dict[str, DataFrame]:
-    """Open a complete snapshot; an incomplete one (no manifest) is refused."""
+def read_folder(spark: SparkSession, name: str, *folders: str) -> DataFrame:
+    """One ledger table from folders that ``write_ledger`` wrote, whether they are laid out by month or not."""
+    return spark.read.schema(LEDGER_SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(*folders)
+
+
+def read_snapshot(spark: SparkSession, root: str, snapshot_id: str, cash_months: list[str] | None = None) -> dict[str, DataFrame]:
+    """Open a complete snapshot; an incomplete one (no manifest) is refused.
+
+    ``cash_months`` (``MM/YYYY``) limits the installments to those months, and Spark to their files.
+    """
     base = f"{root.rstrip('/')}/{snapshot_id}"
     if not path_exists(spark, f"{base}/{MANIFEST}/_SUCCESS"):
         raise FileNotFoundError(f"snapshot {snapshot_id} is not complete")
     names = [r.table_name for r in spark.read.parquet(f"{base}/{MANIFEST}").collect()]
-    return {n: spark.read.schema(LEDGER_SCHEMAS[n]).parquet(f"{base}/{n}") for n in names}
+    tables = {n: read_folder(spark, n, f"{base}/{n}") for n in names}
+    if cash_months is not None:
+        held = list_folders(spark, f"{base}/installments")
+        wanted = [f"{MONTH_FOLDER}={m[3:]}-{m[:2]}" for m in cash_months]
+        if any(f.startswith(MONTH_FOLDER) for f in held):
+            found = [f"{base}/installments/{f}" for f in wanted if f in held]
+            tables["installments"] = read_folder(spark, "installments", *found) if found else tables["installments"].limit(0)
+        else:
+            tables["installments"] = tables["installments"].filter(F.col("month").isin(cash_months))
+    return tables
 
 
 def write_ledger_job(spark: SparkSession, root: str) -> DataFrame:

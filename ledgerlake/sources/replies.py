@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import read_table
 
-_JSON_OPTS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_JSON_OPTS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 CARD = "STRUCT<banco: STRING, variante: STRING>"
 CATEGORIES = "STRUCT<macro: STRING, categoria: STRING, subcategoria: STRING, produto: STRING>"

@@ -20,8 +20,8 @@ from ledgerlake.operators.failures import quarantine_failures
 from ledgerlake.operators.replay import replay
 from ledgerlake.plans.ingest import MESSAGE, store_receipts, waiting_receipts
 from ledgerlake.session import materialize
-from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, append_rows, list_folders, path_exists, write_ledger
-from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_table, table_path
+from ledgerlake.sources.ledger_io import LEDGER_TABLES, MANIFEST, append_rows, list_folders, path_exists, read_folder, write_ledger
+from ledgerlake.sources.tables import SCHEMAS, read_table, table_path
 from ledgerlake.streaming.state import file_stream, stream_locations
 from ledgerlake.streaming.waiting import KINDS, WaitingTable, as_events, bucket_of, of_kind
 
@@ -45,7 +45,7 @@ class BatchFolders:
         return [found[i] for i in sorted(found) if before is None or i < before]
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMAS[name]).parquet(*[f"{folder}/{name}" for folder in folders])
+        return read_folder(self.spark, name, *[f"{folder}/{name}" for folder in folders])
 
     def replaced(self, names: tuple[str, ...], before: int | None = None) -> dict[str, DataFrame]:
         """The ledger when each batch rewrites the tables ``names``."""
@@ -62,7 +62,7 @@ class BatchFolders:
         return f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame], name: str | None = None) -> None:
-        write_ledger(tables, self.root, name or self.new_name(batch_id))
+        write_ledger(tables, self.root, name or self.new_name(batch_id), by_month=False)
 
 
 #: Tables that settlements change, and tables that new purchases add to.

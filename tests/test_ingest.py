@@ -117,7 +117,7 @@ def test_dead_letters(spark):
 
 @pytest.mark.parametrize("text,valid", [
     ('{"a":1}', True), ('{"a":"x\ny"}', True), ("{}", True), ('{"a":1} e depois {"b":2}', False), ('{"a":1}}', False),
-    ('{"a":1},{"b":2}', False), ('{"a":[1,2}', False), (None, False),
+    ('{"a":1},{"b":2}', False), ('{"a":[1,2}', False), (None, False), ('{"a":NaN}', False), ('{"a":[-Infinity]}', False), ('{"a":"NaN"}', True),
 ])
 def test_only_one_json_object_is_valid(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t")))

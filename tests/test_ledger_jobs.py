@@ -122,5 +122,10 @@ def test_snapshot_round_trip(spark, folder):
         assert manifest[name] == df.count()
         assert back[name].schema == df.schema
         assert normalized(back[name].collect()) == normalized(df.collect())
+    months = ["03/2026", "04/2026"]
+    some = read_snapshot(spark, out, "snap-1", cash_months=months)["installments"]
+    assert all(any(f"cash_month={m}/" in f for m in ("2026-03", "2026-04")) for f in some.inputFiles())
+    assert normalized(some.collect()) == normalized(tables["installments"].filter(F.col("month").isin(months)).collect())
+    assert read_snapshot(spark, out, "snap-1", cash_months=["01/1999"])["installments"].count() == 0
     with pytest.raises(FileExistsError):
         write_ledger(tables, out, "snap-1")
