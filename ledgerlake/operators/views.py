@@ -80,16 +80,30 @@ def liquid(cash: DataFrame) -> DataFrame:
     return cash.filter(~F.col("is_benefit"))
 
 
+def item_lines(transaction_items: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Expense receipt lines with their purchase date and merchant, all texts as stored.
+
+    Reports that group by a name sum up its raw spellings first and clean only those.
+    """
+    bought = transactions.filter(F.col("transaction_type") == "DESPESA").select(
+        "account_id", F.col("id").alias("transaction_id"), "transaction_date", "location_name",
+        month_start(F.col("transaction_date")).alias("purchase_month"))
+    return transaction_items.withColumnRenamed("id", "item_id").join(bought, ["account_id", "transaction_id"]).withColumn(
+        "item_total", F.col("unit_price") * F.col("quantity"))
+
+
+def filled_name(raw: Column, default: str) -> Column:
+    """The report form of a name, or ``default`` if it is missing or blank."""
+    cleaned = report_name(raw)
+    return F.when(cleaned.isNull() | (cleaned == ""), F.lit(default)).otherwise(cleaned)
+
+
 def item_ledger(transaction_items: DataFrame, transactions: DataFrame) -> DataFrame:
     """Accrual view: each expense receipt line with line total, purchase month and clean names."""
     it = transaction_items.alias("it")
     t = transactions.filter(F.col("transaction_type") == "DESPESA").alias("t")
     j = it.join(t, (F.col("it.account_id") == F.col("t.account_id")) & (F.col("it.transaction_id") == F.col("t.id")))
 
-    def filled(c: str, default: str) -> Column:
-        cleaned = report_name(F.col(c))
-        return F.when(cleaned.isNull() | (cleaned == ""), F.lit(default)).otherwise(cleaned)
-
     return j.select(
         F.col("it.account_id").alias("account_id"),
         F.col("it.id").alias("item_id"),
@@ -104,9 +118,9 @@ def item_ledger(transaction_items: DataFrame, transactions: DataFrame) -> DataFr
         F.col("it.unit_price").alias("unit_price"),
         F.col("it.quantity").alias("quantity"),
         (F.col("it.unit_price") * F.col("it.quantity")).alias("item_total"),
-        filled("it.cat_macro", "Sem Categoria").alias("cat_macro"),
-        filled("it.cat_category", "Sem Categoria").alias("cat_category"),
-        filled("it.cat_subcategory", "Sem Subcategoria").alias("cat_subcategory"),
+        filled_name(F.col("it.cat_macro"), "Sem Categoria").alias("cat_macro"),
+        filled_name(F.col("it.cat_category"), "Sem Categoria").alias("cat_category"),
+        filled_name(F.col("it.cat_subcategory"), "Sem Subcategoria").alias("cat_subcategory"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fold_ascii, trim_ws
-from ledgerlake.operators.views import cash_ledger, item_ledger
+from ledgerlake.operators.views import cash_ledger, item_ledger, item_lines
 from ledgerlake.operators.replay import replay
 from ledgerlake.operators.settle import Settlement, settlement_from
 from ledgerlake.plans import cash_reports as cr
@@ -114,6 +114,7 @@ def dashboard_refresh(spark: SparkSession, root: str, publish_root: str, month=d
                        "cash-view")
     items = materialize(item_ledger(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions")),
                         "item-view")
+    lines = item_lines(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions"))
     reports = {
         "month_kpis": cr.month_kpis(cash, month), "benefit_wallet": cr.benefit_wallet(cash, month),
         "spend_breakdown": cr.spend_breakdown(cash, month), "top_merchants": cr.top_merchants(cash, month),
@@ -124,9 +125,9 @@ def dashboard_refresh(spark: SparkSession, root: str, publish_root: str, month=d
         "reconciliation_matrix": cr.reconciliation_matrix(cash, year),
         "credit_card_trend": cr.credit_card_trend(cash, year), "card_statement": cr.card_statement(cash, month),
         "item_kpis": ir.item_kpis(items, purchase_month), "category_rollup": ir.category_rollup(items, purchase_month),
-        "top_items": ir.top_items(items, purchase_month), "top_brands": ir.top_brands(items, purchase_month),
+        "top_items": ir.top_items(lines, purchase_month), "top_brands": ir.top_brands(items, purchase_month),
         "merchant_frequency": ir.merchant_frequency(items, purchase_month),
-        "daily_heatmap": ir.daily_heatmap(items, purchase_month), "price_history": ir.price_history(items, "item", year),
+        "daily_heatmap": ir.daily_heatmap(items, purchase_month), "price_history": ir.price_history(lines, "item", year),
         "weekday_prices": ir.weekday_prices(items, "item", year),
         "category_drilldown": ir.category_drilldown(items, purchase_month, ir.DRILLDOWN_MACRO),
         "item_audit": ir.item_audit(items, purchase_month),

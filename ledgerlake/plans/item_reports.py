@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import as_date, month_start
 from ledgerlake.functions.text import report_name, report_name_sql, strict_name, strict_name_sql
 from ledgerlake.operators.ranking import position_within, top_k_within
-from ledgerlake.operators.views import ITEM_VIEW_SQL, item_ledger
+from ledgerlake.operators.views import ITEM_VIEW_SQL, filled_name, item_ledger, item_lines
 from ledgerlake.plans import defaults
 from ledgerlake.sources.tables import read_table
 
@@ -31,6 +31,10 @@ def _items(spark: SparkSession, root: str) -> DataFrame:
     return item_ledger(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions"))
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return item_lines(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions"))
+
+
 def _in_month(items: DataFrame, month) -> DataFrame:
     """Lines bought in ``month``, as a date range the transactions scan can use to skip row groups."""
     first = as_date(month)
@@ -182,26 +186,27 @@ def _nonblank(name: str = "name") -> Column:
     return F.max(F.col(name).isNotNull() & (F.trim(F.col(name)) != "")).alias("_nonblank")
 
 
-def price_history(items: DataFrame, by: str = "item", period=defaults.YEAR) -> DataFrame:
-    """Unit-price history per item or brand: count, extremes, mean and first date of each extreme."""
-    rows = _named(items, by, period)
-    low = F.min(F.struct("unit_price", "transaction_date", "item_id", "location_name"))
-    high = F.min(F.struct((-F.col("unit_price")).alias("neg_price"), "transaction_date", "item_id", "location_name",
-                          "unit_price"))
-    out = rows.groupBy("account_id", "name").agg(
-        F.count("*").alias("n"), low.alias("_low"), high.alias("_high"),
-        F.avg(F.col("unit_price").cast("double")).alias("mean_price"), _nonblank(),
-    ).filter(F.col("_nonblank"))
+def price_history(lines: DataFrame, by: str = "item", period=defaults.YEAR) -> DataFrame:
+    """Unit-price history per item or brand of ``item_lines``: count, extremes, mean and first date of each extreme."""
+    if by not in ("item", "brand"):
+        raise ValueError("by must be 'item' or 'brand'")
+    low = F.struct("unit_price", "transaction_date", "item_id", "location_name")
+    high = F.struct((-F.col("unit_price")).alias("neg_price"), "transaction_date", "item_id", "location_name", "unit_price")
+    spellings = _in_period(lines, period).groupBy("account_id", F.col("description" if by == "item" else "brand").alias("raw")).agg(
+        F.count("*").alias("n"), F.min(low).alias("low"), F.min(high).alias("high"), F.sum(F.col("unit_price").cast("double")).alias("total"))
+    out = spellings.groupBy("account_id", report_name(F.col("raw")).alias("name")).agg(
+        F.sum("n").alias("n"), F.min("low").alias("_low"), F.min("high").alias("_high"), (F.sum("total") / F.sum("n")).alias("mean_price"),
+    ).filter(F.trim("name") != "")
     return out.select(
         "account_id", "name", "n",
         F.col("_low.unit_price").alias("min_price"), F.col("_high.unit_price").alias("max_price"), "mean_price",
         F.col("_low.transaction_date").alias("min_date"), F.col("_high.transaction_date").alias("max_date"),
-        F.col("_low.location_name").alias("min_merchant"), F.col("_high.location_name").alias("max_merchant"),
+        report_name(F.col("_low.location_name")).alias("min_merchant"), report_name(F.col("_high.location_name")).alias("max_merchant"),
     )
 
 
 def price_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return price_history(_items(spark, root), "item", defaults.YEAR)
+    return price_history(_lines(spark, root), "item", defaults.YEAR)
 
 
 def weekday_prices(items: DataFrame, by: str = "item", period=defaults.YEAR) -> DataFrame:
@@ -219,17 +224,19 @@ def weekday_prices_job(spark: SparkSession, root: str) -> DataFrame:
     return weekday_prices(_items(spark, root), "item", defaults.YEAR)
 
 
-def top_items(items: DataFrame, month, k: int = 15) -> DataFrame:
-    """Each account's top ``k`` (item, subcategory) pairs by spend."""
-    groups = _in_month(items, month).groupBy("account_id", "item_name", "cat_subcategory").agg(
-        F.sum("item_total").cast(ITEM_SUM).alias("spend")
-    )
+def top_items(lines: DataFrame, month, k: int = 15) -> DataFrame:
+    """Each account's top ``k`` (item, subcategory) pairs of ``item_lines`` by spend."""
+    spellings = _in_month(lines, month).groupBy("account_id", "description", "cat_subcategory").agg(F.sum("item_total").alias("spend"))
+    groups = spellings.groupBy(
+        "account_id", report_name(F.col("description")).alias("item_name"),
+        filled_name(F.col("cat_subcategory"), "Sem Subcategoria").alias("cat_subcategory"),
+    ).agg(F.sum("spend").cast(ITEM_SUM).alias("spend"))
     ranked = top_k_within(groups, ["account_id"], [F.col("spend").desc(), F.col("item_name"), F.col("cat_subcategory")], k)
     return ranked.select("account_id", "item_name", "cat_subcategory", "spend", F.col("rank").cast("int"))
 
 
 def top_items_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_items(_items(spark, root), defaults.PURCHASE_MONTH)
+    return top_items(_lines(spark, root), defaults.PURCHASE_MONTH)
 
 
 def top_brands(items: DataFrame, month, k: int = 10) -> DataFrame:
