@@ -32,8 +32,8 @@ class BlockLabeller:
             self.params[f"{way}_bias"] = np.repeat([0.0, 1.0, 0.0, 0.0], hidden)  # input, forget, output, new value
         self.params = {k: v.astype(np.float32) for k, v in self.params.items()}
 
-    def _read(self, way: str, x: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step; empty places leave the state as it is."""
+    def _read(self, way: str, x: np.ndarray, filled: np.ndarray, learning: bool = True) -> tuple[np.ndarray, list]:
+        """States after each step, and all that learning needs of it; empty places leave the state as it is."""
         n = self.hidden
         gates_in = x @ self.params[f"{way}_in"] + self.params[f"{way}_bias"]
         h = c = np.zeros((x.shape[1], n), np.float32)
@@ -43,8 +43,10 @@ class BlockLabeller:
             gate, new = _sigmoid(z[:, : 3 * n]), np.tanh(z[:, 3 * n :])
             i, f, o = gate[:, :n], gate[:, n : 2 * n], gate[:, 2 * n :]
             cell = f * c + i * new
-            steps.append((t, h, c, i, f, o, new, np.tanh(cell)))
-            h = filled[t] * o * steps[-1][-1] + (1 - filled[t]) * h
+            squashed = np.tanh(cell)
+            if learning:
+                steps.append((t, h, c, i, f, o, new, squashed))
+            h = filled[t] * o * squashed + (1 - filled[t]) * h
             c = filled[t] * cell + (1 - filled[t]) * c
             states[t] = h
         return states, steps
@@ -103,6 +105,6 @@ class BlockLabeller:
     def predict(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
         """The probability of each element."""
         x, filled = _pad(sequences)
-        both = np.concatenate([self._read(way, x, filled)[0] for way in ("forward", "backward")], axis=2)
+        both = np.concatenate([self._read(way, x, filled, learning=False)[0] for way in ("forward", "backward")], axis=2)
         p = _sigmoid(both @ self.params["out"] + self.params["bias"])
         return [p[: len(s), i, 0] for i, s in enumerate(sequences)]

@@ -11,7 +11,7 @@ import html
 import random
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -32,14 +32,16 @@ _GROUP_BLOCKS = 20_000
 #: Tags, or whole elements whose content is never shown as text.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
-    |<(script|style|title|template|noscript|svg|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|template|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>?)""",
     re.S | re.I | re.X,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 #: Elements that do not interrupt a line of text.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics "
+                   "object svg g path text tspan".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -95,7 +97,7 @@ def text_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     return blocks
 
 
-@cache
+@lru_cache(maxsize=10_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     v = np.zeros(_PATH_SLOTS, np.float32)
     v[[crc32(name.encode()) % _PATH_SLOTS for name in path]] = 1

@@ -55,3 +55,9 @@ def test_pages(spark, labeller):
     found = {r.page_id: r.text for r in with_main_text(pages, labeller).collect()}
     assert found == {1: "Title here. First part été. Second part of it.", 2: "", 3: ""}
     assert main_text_job(spark, data_root("sf0.001")).where("n_chars > 0").count() > 0
+
+
+def test_formulas_and_drawings_stay_in_their_line():
+    page = "<p>Energy <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds, " \
+           "see <svg><g><text>figure</text></g></svg> <object data='x'>one</object>.</p>"
+    assert [b[0] for b in text_blocks(page)] == ["Energy E=mc2 holds, see figure one."]
