@@ -384,16 +384,17 @@ def categorize_merchants_job(spark: SparkSession, root: str) -> DataFrame:
     return categorize_merchants(read_table(spark, root, "transactions"), read_table(spark, root, "merchant_rules"))
 
 
-def _taxonomy_key(c: Column) -> Column:
+def taxonomy_key(c: Column) -> Column:
+    """A category name without case, accents and edge spaces."""
     return F.lower(trim_ws(fold_ascii(c)))
 
 
 def with_allowed(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Add ``allowed``: whether the taxonomy has the row's transaction type, macro and category."""
     pairs = taxonomy.select(
-        "transaction_type", _taxonomy_key(F.col("macro")).alias("_macro"), _taxonomy_key(F.col("category")).alias("_cat"),
+        "transaction_type", taxonomy_key(F.col("macro")).alias("_macro"), taxonomy_key(F.col("category")).alias("_cat"),
     ).filter("_macro != '' AND _cat != ''").distinct().withColumn("allowed", F.lit(True))
-    rows = items.withColumns({"_macro": _taxonomy_key(F.col("cat_macro")), "_cat": _taxonomy_key(F.col("cat_category"))})
+    rows = items.withColumns({"_macro": taxonomy_key(F.col("cat_macro")), "_cat": taxonomy_key(F.col("cat_category"))})
     return rows.join(pairs, ["transaction_type", "_macro", "_cat"], "left").drop("_macro", "_cat").fillna(False, ["allowed"])
 
 

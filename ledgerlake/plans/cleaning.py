@@ -1,4 +1,4 @@
-"""Clean the stored ledger of purchases that were entered more than once."""
+"""Clean the stored ledger: purchases entered more than once, and categories that rules or the taxonomy no longer give."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strict_name, strict_name_sql
+from ledgerlake.operators.receipts import categorize_merchants, check_taxonomy, taxonomy_key
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, snapshot_root, write_ledger
 from ledgerlake.sources.tables import read_tables
 
@@ -59,6 +60,53 @@ def dedupe_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return repeats
 
 
+def purchase_rules(transactions: DataFrame, merchant_rules: DataFrame) -> DataFrame:
+    """(account_id, transaction_id, new_macro, new_category) of purchases at merchants with a rule, in upper case as stored."""
+    rules = categorize_merchants(transactions.filter("transaction_type = 'DESPESA'"), merchant_rules)
+    return rules.select("account_id", F.col("id").alias("transaction_id"), F.upper("macro").alias("new_macro"),
+                        F.upper("category").alias("new_category"))
+
+
+def wrong_categories(transactions: DataFrame, items: DataFrame, merchant_rules: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Items of purchases whose stored categories are not right.
+
+    RULED: the merchant has a rule that gives others. INVALID: it has none, and the
+    taxonomy does not allow the stored pair; a person has to choose. Case, accents
+    and edge spaces do not count as differences.
+    """
+    purchases = transactions.filter("transaction_type = 'DESPESA'")
+    lines = items.select("account_id", F.col("id").alias("item_id"), "transaction_id", F.col("cat_macro").alias("old_macro"),
+                         F.col("cat_category").alias("old_category"))
+    allowed = check_taxonomy(items, purchases, taxonomy).withColumnRenamed("id", "item_id")
+    rows = lines.join(allowed, ["account_id", "item_id"]).join(purchase_rules(transactions, merchant_rules), ["account_id", "transaction_id"], "left")
+    same = taxonomy_key(F.col("old_macro")).eqNullSafe(taxonomy_key(F.col("new_macro"))) \
+        & taxonomy_key(F.col("old_category")).eqNullSafe(taxonomy_key(F.col("new_category")))
+    verdict = F.when(F.col("new_macro").isNotNull(), F.when(~same, "RULED")).when(~F.col("allowed"), "INVALID")
+    return rows.withColumn("verdict", verdict).filter("verdict IS NOT NULL").select(
+        "account_id", "item_id", "transaction_id", "verdict", "old_macro", "old_category", "new_macro", "new_category")
+
+
+def with_right_categories(ledger: dict[str, DataFrame], wrong: DataFrame, merchant_rules: DataFrame) -> dict[str, DataFrame]:
+    """The ledger tables with the categories that merchant rules give; INVALID ones stay."""
+    ruled = wrong.filter("verdict = 'RULED'").select("account_id", F.col("item_id").alias("id"), "new_macro", "new_category")
+    items = ledger["transaction_items"].join(ruled, ["account_id", "id"], "left").withColumns({
+        "cat_macro": F.coalesce("new_macro", "cat_macro"), "cat_category": F.coalesce("new_category", "cat_category")})
+    rules = purchase_rules(ledger["transactions"], merchant_rules).select("account_id", F.col("transaction_id").alias("id"), "new_macro")
+    parents = ledger["transactions"].join(rules, ["account_id", "id"], "left").withColumn(
+        "macro_category", F.coalesce("new_macro", "macro_category"))
+    return {**ledger, "transaction_items": items.select(*ledger["transaction_items"].columns),
+            "transactions": parents.select(*ledger["transactions"].columns)}
+
+
+def recategorize_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger with the categories of today's merchant rules, and list every item that was or stays wrong."""
+    ledger = read_tables(spark, root, *LEDGER_TABLES)
+    t = read_tables(spark, root, "merchant_rules", "taxonomy")
+    wrong = wrong_categories(ledger["transactions"], ledger["transaction_items"], t["merchant_rules"], t["taxonomy"])
+    write_ledger(with_right_categories(ledger, wrong, t["merchant_rules"]), snapshot_root(spark))
+    return wrong
+
+
 DEDUPE_LEDGER_SQL = f"""
 WITH t AS (
   SELECT DISTINCT account_id, id, transaction_type, transaction_date, total_amount,

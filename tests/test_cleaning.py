@@ -1,8 +1,10 @@
 import pytest
 
-from ledgerlake.plans.cleaning import DEDUPE_LEDGER_SQL, dedupe_ledger_job, repeated_purchases, without_repeats
+from ledgerlake.plans.cleaning import (
+    DEDUPE_LEDGER_SQL, dedupe_ledger_job, repeated_purchases, with_right_categories, without_repeats, wrong_categories,
+)
 from ledgerlake.sources.ledger_io import LEDGER_TABLES
-from ledgerlake.sources.tables import read_tables
+from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS, read_tables
 from tests.oracle import assert_same, data_root
 
 
@@ -15,3 +17,32 @@ def test_repeats_match_sql_and_are_gone_after_cleaning(spark, sf):
     assert before.filter("verdict = 'REMOVE'").count() > 0
     after = found(without_repeats(ledger, before))
     assert {r.verdict for r in after.select("verdict").distinct().collect()} <= {"REVIEW"}
+
+
+def _row(schema, **values):
+    return tuple(values.get(column.split()[0]) for column in schema.replace("(18,2)", "").replace("(10,3)", "").split(", "))
+
+
+def test_wrong_categories_of_made_up_purchases(spark):
+    tx, items = LEDGER_SCHEMAS["transactions"], LEDGER_SCHEMAS["transaction_items"]
+    places = [(1, "DESPESA", "UBER *TRIP"), (2, "DESPESA", "Loja Azul"), (3, "RECEITA", "Uber"), (4, "DESPESA", None)]
+    transactions = spark.createDataFrame([_row(tx, account_id=1, id=i, transaction_type=t, location_name=p) for i, t, p in places], tx)
+    pairs = [(1, " transporte", "Táxi"), (1, "Lazer", "Taxi"), (1, None, "Taxi"), (2, "LAZER", "cinema"), (2, "Lazer", "Taxi"), (3, "x", "y"), (4, "", "")]
+    lines = spark.createDataFrame([_row(items, account_id=1, id=i, transaction_id=t, cat_macro=m, cat_category=c)
+                                   for i, (t, m, c) in enumerate(pairs)], items)
+    rules = spark.createDataFrame([(1, "uber", "Transporte", "Taxi")], SCHEMAS["merchant_rules"])
+    taxonomy = spark.createDataFrame([("DESPESA", "Lazer", "Cinema")], SCHEMAS["taxonomy"])
+    found = {r.item_id: (r.verdict, r.new_macro, r.new_category) for r in wrong_categories(transactions, lines, rules, taxonomy).collect()}
+    ruled, invalid = ("RULED", "TRANSPORTE", "TAXI"), ("INVALID", None, None)
+    assert found == {1: ruled, 2: ruled, 4: invalid, 6: invalid}
+
+
+def test_recategorized_ledger_keeps_only_invalid_items(spark):
+    ledger = read_tables(spark, data_root("sf0.01"), *LEDGER_TABLES)
+    t = read_tables(spark, data_root("sf0.01"), "merchant_rules", "taxonomy")
+    found = lambda l: wrong_categories(l["transactions"], l["transaction_items"], t["merchant_rules"], t["taxonomy"])
+    before = found(ledger)
+    after = found(with_right_categories(ledger, before, t["merchant_rules"]))
+    rows = sorted(map(str, before.collect()))
+    assert any("RULED" in r for r in rows)
+    assert sorted(map(str, after.collect())) == [r for r in rows if "INVALID" in r]
