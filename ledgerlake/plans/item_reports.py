@@ -194,9 +194,9 @@ def price_history(lines: DataFrame, by: str = "item", period=defaults.YEAR) -> D
     high = F.struct((-F.col("unit_price")).alias("neg_price"), "transaction_date", "item_id", "location_name", "unit_price")
     spellings = _in_period(lines, period).groupBy("account_id", F.col("description" if by == "item" else "brand").alias("raw")).agg(
         F.count("*").alias("n"), F.min(low).alias("low"), F.min(high).alias("high"), F.sum(F.col("unit_price").cast("double")).alias("total"))
-    out = spellings.groupBy("account_id", report_name(F.col("raw")).alias("name")).agg(
-        F.sum("n").alias("n"), F.min("low").alias("_low"), F.min("high").alias("_high"), (F.sum("total") / F.sum("n")).alias("mean_price"),
-    ).filter(F.trim("name") != "")
+    out = spellings.withColumn("name", report_name(F.col("raw"))).groupBy("account_id", "name").agg(
+        F.sum("n").alias("n"), F.min("low").alias("_low"), F.min("high").alias("_high"), (F.sum("total") / F.sum("n")).alias("mean_price"), _nonblank(),
+    ).filter(F.col("_nonblank"))
     return out.select(
         "account_id", "name", "n",
         F.col("_low.unit_price").alias("min_price"), F.col("_high.unit_price").alias("max_price"), "mean_price",
