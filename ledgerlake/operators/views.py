@@ -99,9 +99,12 @@ def filled_name(raw: Column, default: str) -> Column:
 
 
 def item_ledger(transaction_items: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Accrual view: each expense receipt line with line total, purchase month and clean names."""
+    """Accrual view: each expense receipt line with line total, purchase month and clean names.
+
+    The merchant is cleaned before the join, once per purchase instead of once per line.
+    """
     it = transaction_items.alias("it")
-    t = transactions.filter(F.col("transaction_type") == "DESPESA").alias("t")
+    t = transactions.filter(F.col("transaction_type") == "DESPESA").withColumn("location_name", report_name(F.col("location_name"))).alias("t")
     j = it.join(t, (F.col("it.account_id") == F.col("t.account_id")) & (F.col("it.transaction_id") == F.col("t.id")))
 
     return j.select(
@@ -110,7 +113,7 @@ def item_ledger(transaction_items: DataFrame, transactions: DataFrame) -> DataFr
         F.col("it.transaction_id").alias("transaction_id"),
         F.col("t.transaction_date").alias("transaction_date"),
         month_start(F.col("t.transaction_date")).alias("purchase_month"),
-        report_name(F.col("t.location_name")).alias("location_name"),
+        F.col("t.location_name").alias("location_name"),
         F.col("t.payment_method").alias("payment_method"),
         F.coalesce(F.col("t.card_bank"), F.lit("")).alias("card_bank"),
         report_name(F.col("it.description")).alias("item_name"),

@@ -11,7 +11,10 @@ snapshots, so readers see a whole publication or none of it.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,9 @@ from ledgerlake.session import checkpoint_root, materialize
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, snapshot_root, write_ledger
 from ledgerlake.sources.tables import read_table, read_tables
 
+REPORTS_AT_ONCE = 4
+
+
 def _section(df: DataFrame, section: str, ref: Column, label: Column = None, day: Column = None,
              amount: Column = None, amount2: Column = None, flag: Column = None, n: Column = None) -> DataFrame:
     def lit_or(c, t):
@@ -92,11 +98,16 @@ def monthly_statement_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, outputs: dict[str, DataFrame], root: str, name: str) -> DataFrame:
+    """Write every report, a few at a time so that one report's last tasks leave no core idle, then the manifest."""
     base = f"{root.rstrip('/')}/{name}"
-    counts = []
-    for report, df in outputs.items():
+
+    def write(report: str, df: DataFrame) -> tuple[str, str, int]:
         df.write.mode("errorifexists").parquet(f"{base}/{report}")
-        counts.append((name, report, spark.read.parquet(f"{base}/{report}").count()))
+        return name, report, spark.read.parquet(f"{base}/{report}").count()
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        written = [pool.submit(inheritable_thread_target(spark)(partial(write, report, df))) for report, df in outputs.items()]
+        counts = [w.result() for w in written]
     manifest = spark.createDataFrame(counts, "publication string, report string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest")
     return spark.read.parquet(f"{base}/_manifest")
@@ -107,13 +118,16 @@ def dashboard_refresh(spark: SparkSession, root: str, publish_root: str, month=d
     """Recompute every dashboard report from one ledger snapshot and publish them together.
 
     The cash and item views are written once as tables in the checkpoint folder,
-    so all reports read the same rows and the views' joins run once.
+    so all reports read the same rows and the views' joins run once. Every item
+    report is about the purchase month or the year, so names are cleaned only on
+    the lines bought in them.
     """
     checkpoint_root(spark)
+    reported = ir.in_period(F.col("transaction_date"), purchase_month) | ir.in_period(F.col("transaction_date"), year)
     cash = materialize(cash_ledger(read_table(spark, root, "installments"), read_table(spark, root, "transactions")),
                        "cash-view")
-    items = materialize(item_ledger(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions")),
-                        "item-view")
+    items = materialize(item_ledger(read_table(spark, root, "transaction_items"),
+                                    read_table(spark, root, "transactions").filter(reported)), "item-view")
     lines = item_lines(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions"))
     reports = {
         "month_kpis": cr.month_kpis(cash, month), "benefit_wallet": cr.benefit_wallet(cash, month),

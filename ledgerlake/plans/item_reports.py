@@ -9,12 +9,10 @@ large account's distinct values are never shuffled row by row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import as_date, month_start
+from ledgerlake.functions.dates import as_date, in_year, month_start
 from ledgerlake.functions.text import report_name, report_name_sql, strict_name, strict_name_sql
 from ledgerlake.operators.ranking import position_within, top_k_within
 from ledgerlake.operators.views import ITEM_VIEW_SQL, filled_name, item_ledger, item_lines
@@ -35,17 +33,20 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return item_lines(read_table(spark, root, "transaction_items"), read_table(spark, root, "transactions"))
 
 
+def in_period(day: Column, period) -> Column:
+    """Whether a date lies in a year (an int) or month, as a range the transactions scan can use to skip row groups."""
+    if isinstance(period, int):
+        return in_year(day, period)
+    first = as_date(period)
+    return (day >= first) & (day < F.add_months(first, 1))
+
+
 def _in_month(items: DataFrame, month) -> DataFrame:
-    """Lines bought in ``month``, as a date range the transactions scan can use to skip row groups."""
-    first = as_date(month)
-    return items.filter((F.col("transaction_date") >= first) & (F.col("transaction_date") < F.add_months(first, 1)))
+    return _in_period(items, month)
 
 
 def _in_period(items: DataFrame, period) -> DataFrame:
-    if isinstance(period, int):
-        return items.filter((F.col("transaction_date") >= F.lit(dt.date(period, 1, 1)))
-                            & (F.col("transaction_date") <= F.lit(dt.date(period, 12, 31))))
-    return _in_month(items, period)
+    return items.filter(in_period(F.col("transaction_date"), period))
 
 
 def item_ledger_job(spark: SparkSession, root: str) -> DataFrame:

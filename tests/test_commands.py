@@ -7,6 +7,8 @@ import pytest
 
 from ledgerlake.operators.settle import cancel_installments
 from ledgerlake.operators.views import live_installments_with_parent
+from ledgerlake.plans import commands
+from ledgerlake.plans import item_reports as ir
 from ledgerlake.plans.commands import bills_report, learn_item_categories, monthly_statement
 from ledgerlake.sources.tables import LEDGER_SCHEMAS, SCHEMAS
 
@@ -67,3 +69,24 @@ def test_learned_categories(spark):
     taxonomy = spark.createDataFrame([("DESPESA", "Mercado", "Bebidas"), ("DESPESA", "Casa", "Luz")], SCHEMAS["taxonomy"])
     found = {r.id: (r.learned_macro, r.learned_category, r.support) for r in learn_item_categories(items, taxonomy).collect()}
     assert found == {4: ("MERCADO", "Bebidas", 2), 5: (None, None, None)}
+
+
+def test_refresh_cleans_only_lines_of_its_periods(spark, installments, tmp_path, monkeypatch):
+    days = {1: D(2024, 12, 31), 2: D(2025, 1, 1), 3: D(2025, 12, 31), 4: D(2026, 2, 28), 5: D(2026, 3, 31), 6: D(2026, 4, 1)}
+    purchases = [(*_purchase(n, "DESPESA", "10")[:5], day, *_purchase(n, "DESPESA", "10")[6:]) for n, day in days.items()]
+    lines = [(1, n, n, "PRODUTO", "1", "", " CAFÉ ", "", M("2"), M("3"), "Mercado", "Bebidas", "", "") for n in days]
+    tables = {"transactions": purchases, "transaction_items": lines, "credit_cards": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, LEDGER_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
+    installments.write.parquet(f"{tmp_path}/installments")
+    views, materialize = {}, commands.materialize
+    monkeypatch.setattr(commands, "materialize", lambda df, label: views.setdefault(label, materialize(df, label)))
+
+    manifest = commands.dashboard_refresh(spark, str(tmp_path), f"{tmp_path}/out", D(2026, 4, 1), D(2026, 3, 1), 2025).collect()
+    assert sorted(r.item_id for r in views["item-view"].collect()) == [2, 3, 5]
+    assert len(manifest) == 26
+    items = ir._items(spark, str(tmp_path))
+    for report, expected in {"item_audit": ir.item_audit(items, D(2026, 3, 1)), "weekday_prices": ir.weekday_prices(items, "item", 2025)}.items():
+        found = spark.read.parquet(f"{tmp_path}/out/{manifest[0].publication}/{report}").collect()
+        assert found and sorted(found) == sorted(expected.collect())
+        assert [r.rows for r in manifest if r.report == report] == [len(found)]
