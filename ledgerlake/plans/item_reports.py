price_index: clean each item name once per spelling and read the ledger once

Symptom: price_index spent 2691 CPU seconds per GB of input, nearly all of it on cleaning item names.
Evidence: The filter on cleaned names was pushed down to the scan, so every receipt line was cleaned; listing the months read and joined both tables a second time.
Fix: Unnamed items are dropped by a flag computed with their monthly price, and months without items are filled in from the months around them instead of by a second pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1079 -> 185 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.10 GB, longest task 50 -> 5 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 5992 -> 399 s, shuffle 3.86 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.62 GB, longest task 134 -> 8 s, peak JVM execution memory of a task 354 -> 312 MB; with hot keys, at 1 GB of input CPU 1016 -> 196 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.11 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -281,23 +281,27 @@ def price_index(transaction_items: DataFrame, transactions: DataFrame) -> DataFr
     are cleaned. An item counts in a month if it also has a price in the month before;
     the change is the geometric mean of their price ratios.
     """
-    bought = transactions.filter("transaction_type = 'DESPESA'").select(
+    bought = transactions.filter("transaction_type = 'DESPESA' AND transaction_date IS NOT NULL").select(
         "account_id", F.col("id").alias("transaction_id"), month_start(F.col("transaction_date")).alias("month"))
     raw = transaction_items.filter("unit_price > 0").join(bought, ["account_id", "transaction_id"]).groupBy(
         "cat_macro", "description", "month").agg(F.sum(F.col("unit_price").cast("double")).alias("total"), F.count("*").alias("n"))
     macro = F.coalesce(F.nullif(report_name(F.col("cat_macro")), F.lit("")), F.lit("Sem Categoria"))
+    # Unnamed items are told by an aggregate: a filter on the cleaned name itself would be pushed down and clean every receipt line.
+    named = F.max(~F.col("item").isin("", "Produto Desconhecido")).alias("_named")
     prices = raw.select(macro.alias("cat_macro"), strict_name(F.col("description")).alias("item"), "month", "total", "n") \
-        .groupBy("cat_macro", "item", "month").agg((F.sum("total") / F.sum("n")).alias("price")) \
-        .filter(~F.col("item").isin("", "Produto Desconhecido"))
+        .groupBy("cat_macro", "item", "month").agg((F.sum("total") / F.sum("n")).alias("price"), named).filter("_named")
     before = Window.partitionBy("cat_macro", "item").orderBy("month")
     follows = F.lag("month").over(before) == F.add_months("month", -1)
     ratios = prices.withColumn("ratio", F.when(follows, F.ln(F.col("price") / F.lag("price").over(before))))
     found = ratios.groupBy("cat_macro", "month").agg(F.count("ratio").alias("n_matched"), F.avg("ratio").alias("log_change"))
-    months = found.groupBy("cat_macro").agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).alias("month"))
-    rows = months.join(found, ["cat_macro", "month"], "left")
-    so_far = F.sum(F.coalesce("log_change", F.lit(0.0))).over(Window.partitionBy("cat_macro").orderBy("month"))
-    return rows.select("cat_macro", "month", F.coalesce("n_matched", F.lit(0)).alias("n_matched"), (F.exp("log_change") - 1).alias("change"),
-                       (F.exp(so_far) * 100).alias("price_index"))
+    # Each month found also gives the months without items up to the next one found; the index stands still in them.
+    by_month = Window.partitionBy("cat_macro").orderBy("month")
+    last = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("month"))
+    so_far = F.sum(F.coalesce("log_change", F.lit(0.0))).over(by_month)
+    rows = found.withColumns({"last": last, "so_far": so_far}).select(
+        "cat_macro", "n_matched", "log_change", "so_far", F.posexplode(F.sequence("month", "last", F.expr("interval 1 month"))).alias("gap", "month"))
+    return rows.select("cat_macro", "month", F.when(F.col("gap") == 0, F.col("n_matched")).otherwise(0).alias("n_matched"),
+                       F.when(F.col("gap") == 0, F.exp("log_change") - 1).alias("change"), (F.exp("so_far") * 100).alias("price_index"))
 
 
 def price_index_job(spark: SparkSession, root: str) -> DataFrame:
