recategorize_ledger: judge each receipt line once, without joining the lines to themselves

Symptom: recategorize_ledger shuffled 323 MB for a ledger of 0.03 GB.
Evidence: The list of wrong categories was computed twice, for the new ledger and for the result, and each time the receipt lines were dealt out by purchase, by line and by purchase again.
Fix: Rules are attached to the purchases, the taxonomy check returns the columns that the list needs, and the purchases with a rule and the list are stored once and read from there.
Effect: at 1 GB of input CPU 1048 -> 548 s, shuffle 2.93 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.46 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 321 -> 210 MB; at 6 GB of input CPU 3530 -> 1744 s, shuffle 20.78 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.77 GB, longest task 26 -> 44 s, peak JVM execution memory of a task 520 -> 554 MB; with hot keys, at 1 GB of input CPU 774 -> 405 s, shuffle 2.81 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 312 -> 210 MB.

@@ -398,12 +398,17 @@ def with_allowed(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return rows.join(pairs, ["transaction_type", "_macro", "_cat"], "left").drop("_macro", "_cat").fillna(False, ["allowed"])
 
 
-def check_taxonomy(items: DataFrame, transactions: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Whether each item's (macro, category) pair is allowed for its parent's transaction type."""
-    parents = transactions.select("account_id", F.col("id").alias("transaction_id"), "transaction_type")
-    rows = items.select("account_id", "id", "transaction_id", "cat_macro", "cat_category").join(
-        parents, ["account_id", "transaction_id"])
-    return with_allowed(rows, taxonomy).select("account_id", "id", "allowed")
+def check_taxonomy(items: DataFrame, transactions: DataFrame, taxonomy: DataFrame,
+                   keep: tuple[str, ...] = (), keep_parent: tuple[str, ...] = ()) -> DataFrame:
+    """Whether each item's (macro, category) pair is allowed for its parent's transaction type.
+
+    ``keep`` and ``keep_parent`` name columns of the items and the transactions to return as well,
+    so that callers need not join them again.
+    """
+    parents = transactions.select("account_id", F.col("id").alias("transaction_id"), "transaction_type", *keep_parent)
+    columns = dict.fromkeys(["account_id", "id", "transaction_id", "cat_macro", "cat_category", *keep])
+    rows = items.select(*columns).join(parents, ["account_id", "transaction_id"])
+    return with_allowed(rows, taxonomy).select("account_id", "id", *keep, *keep_parent, "allowed")
 
 
 def check_taxonomy_job(spark: SparkSession, root: str) -> DataFrame:

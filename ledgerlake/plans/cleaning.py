@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strict_name, strict_name_sql
 from ledgerlake.operators.receipts import categorize_merchants, check_taxonomy, taxonomy_key
+from ledgerlake.session import materialize
 from ledgerlake.sources.ledger_io import LEDGER_TABLES, snapshot_root, write_ledger
 from ledgerlake.sources.tables import read_tables
 
@@ -67,31 +68,42 @@ def purchase_rules(transactions: DataFrame, merchant_rules: DataFrame) -> DataFr
                         F.upper("category").alias("new_category"))
 
 
-def wrong_categories(transactions: DataFrame, items: DataFrame, merchant_rules: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def wrong_categories(transactions: DataFrame, items: DataFrame, merchant_rules: DataFrame, taxonomy: DataFrame,
+                     ruled: DataFrame | None = None) -> DataFrame:
     """Items of purchases whose stored categories are not right.
 
     RULED: the merchant has a rule that gives others. INVALID: it has none, and the
     taxonomy does not allow the stored pair; a person has to choose. Case, accents
-    and edge spaces do not count as differences.
+    and edge spaces do not count as differences. ``ruled`` is the result of ``purchase_rules``, if it is at hand.
     """
-    purchases = transactions.filter("transaction_type = 'DESPESA'")
-    lines = items.select("account_id", F.col("id").alias("item_id"), "transaction_id", F.col("cat_macro").alias("old_macro"),
-                         F.col("cat_category").alias("old_category"))
-    allowed = check_taxonomy(items, purchases, taxonomy).withColumnRenamed("id", "item_id")
-    rows = lines.join(allowed, ["account_id", "item_id"]).join(purchase_rules(transactions, merchant_rules), ["account_id", "transaction_id"], "left")
+    ruled = purchase_rules(transactions, merchant_rules) if ruled is None else ruled
+    purchases = transactions.filter("transaction_type = 'DESPESA'").join(ruled.withColumnRenamed("transaction_id", "id"), ["account_id", "id"], "left")
+    # Rows of a purchase that are equal in id; dealt by purchase, like the join with the purchases.
+    copies = F.count("*").over(Window.partitionBy("account_id", "transaction_id").orderBy("id").rangeBetween(Window.currentRow, Window.currentRow))
+    rows = check_taxonomy(
+        items.filter("id IS NOT NULL").withColumn("_copies", copies), purchases, taxonomy,
+        keep=("transaction_id", "cat_macro", "cat_category", "_copies"), keep_parent=("new_macro", "new_category"),
+    ).withColumnsRenamed({"id": "item_id", "cat_macro": "old_macro", "cat_category": "old_category"})
     same = taxonomy_key(F.col("old_macro")).eqNullSafe(taxonomy_key(F.col("new_macro"))) \
         & taxonomy_key(F.col("old_category")).eqNullSafe(taxonomy_key(F.col("new_category")))
     verdict = F.when(F.col("new_macro").isNotNull(), F.when(~same, "RULED")).when(~F.col("allowed"), "INVALID")
-    return rows.withColumn("verdict", verdict).filter("verdict IS NOT NULL").select(
+    # An item that is stored more than once is listed once for every pair of its copies.
+    listed = rows.withColumn("verdict", verdict).filter("verdict IS NOT NULL").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return listed.select(
         "account_id", "item_id", "transaction_id", "verdict", "old_macro", "old_category", "new_macro", "new_category")
 
 
-def with_right_categories(ledger: dict[str, DataFrame], wrong: DataFrame, merchant_rules: DataFrame) -> dict[str, DataFrame]:
-    """The ledger tables with the categories that merchant rules give; INVALID ones stay."""
-    ruled = wrong.filter("verdict = 'RULED'").select("account_id", F.col("item_id").alias("id"), "new_macro", "new_category")
-    items = ledger["transaction_items"].join(ruled, ["account_id", "id"], "left").withColumns({
+def with_right_categories(ledger: dict[str, DataFrame], wrong: DataFrame, merchant_rules: DataFrame,
+                          ruled: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The ledger tables with the categories that merchant rules give; INVALID ones stay.
+
+    ``ruled`` is the result of ``purchase_rules``, if it is at hand.
+    """
+    ruled = purchase_rules(ledger["transactions"], merchant_rules) if ruled is None else ruled
+    mended = wrong.filter("verdict = 'RULED'").select("account_id", F.col("item_id").alias("id"), "new_macro", "new_category")
+    items = ledger["transaction_items"].join(mended, ["account_id", "id"], "left").withColumns({
         "cat_macro": F.coalesce("new_macro", "cat_macro"), "cat_category": F.coalesce("new_category", "cat_category")})
-    rules = purchase_rules(ledger["transactions"], merchant_rules).select("account_id", F.col("transaction_id").alias("id"), "new_macro")
+    rules = ruled.select("account_id", F.col("transaction_id").alias("id"), "new_macro")
     parents = ledger["transactions"].join(rules, ["account_id", "id"], "left").withColumn(
         "macro_category", F.coalesce("new_macro", "macro_category"))
     return {**ledger, "transaction_items": items.select(*ledger["transaction_items"].columns),
@@ -99,11 +111,17 @@ def with_right_categories(ledger: dict[str, DataFrame], wrong: DataFrame, mercha
 
 
 def recategorize_ledger_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the ledger with the categories of today's merchant rules, and list every item that was or stays wrong."""
+    """Write the ledger with the categories of today's merchant rules, and list every item that was or stays wrong.
+
+    The purchases with a rule and the list are computed and stored once, since each is read more than once;
+    Spark then picks the joins with them by their stored size.
+    """
     ledger = read_tables(spark, root, *LEDGER_TABLES)
     t = read_tables(spark, root, "merchant_rules", "taxonomy")
-    wrong = wrong_categories(ledger["transactions"], ledger["transaction_items"], t["merchant_rules"], t["taxonomy"])
-    write_ledger(with_right_categories(ledger, wrong, t["merchant_rules"]), snapshot_root(spark))
+    ruled = materialize(purchase_rules(ledger["transactions"], t["merchant_rules"]), "purchase-rules")
+    wrong = materialize(wrong_categories(ledger["transactions"], ledger["transaction_items"], t["merchant_rules"], t["taxonomy"], ruled),
+                        "wrong-categories")
+    write_ledger(with_right_categories(ledger, wrong, t["merchant_rules"], ruled), snapshot_root(spark))
     return wrong
 
 

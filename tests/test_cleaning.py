@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from ledgerlake.plans.cleaning import (
@@ -37,6 +39,28 @@ def test_wrong_categories_of_made_up_purchases(spark):
     assert found == {1: ruled, 2: ruled, 4: invalid, 6: invalid}
 
 
+def _made_up_ledger(spark, copies=1):
+    """Made-up purchases, one at a merchant with a rule, and their items; each row is stored ``copies`` times."""
+    tx, items = LEDGER_SCHEMAS["transactions"], LEDGER_SCHEMAS["transaction_items"]
+    places = [(1, "UBER *TRIP"), (2, "Loja Azul"), (None, "Uber")]
+    lines = [(10, 1, "Lazer"), (11, 2, "Lazer"), (12, 2, None), (None, 1, "Lazer"), (None, 2, "Lazer"), (13, None, "Lazer"), (14, 99, "Lazer")]
+    return (spark.createDataFrame([_row(tx, account_id=1, id=i, transaction_type="DESPESA", location_name=p) for i, p in places] * copies, tx),
+            spark.createDataFrame([_row(items, account_id=1, id=i, transaction_id=t, cat_macro=m) for i, t, m in lines] * copies, items),
+            spark.createDataFrame([(1, "uber", "Transporte", "Taxi")], SCHEMAS["merchant_rules"]),
+            spark.createDataFrame([("DESPESA", "Lazer", "Cinema")], SCHEMAS["taxonomy"]))
+
+
+@pytest.mark.parametrize("copies, ruled, invalid", [(1, 1, 1), (2, 16, 8), (3, 81, 27)])
+def test_wrong_categories_pair_copies_and_skip_missing_ids(spark, copies, ruled, invalid):
+    found = Counter((r.item_id, r.verdict) for r in wrong_categories(*_made_up_ledger(spark, copies)).collect())
+    assert found == {(10, "RULED"): ruled, (11, "INVALID"): invalid, (12, "INVALID"): invalid}
+
+
+def test_wrong_categories_read_the_items_once(spark):
+    plan = wrong_categories(*_made_up_ledger(spark))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("LogicalRDD" in line and "cat_subcategory" in line for line in plan) == 1
+
+
 def test_recategorized_ledger_keeps_only_invalid_items(spark):
     ledger = read_tables(spark, data_root("sf0.01"), *LEDGER_TABLES)
     t = read_tables(spark, data_root("sf0.01"), "merchant_rules", "taxonomy")
