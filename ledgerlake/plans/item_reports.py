@@ -262,12 +262,13 @@ def item_audit(items: DataFrame, month=None, macro: str | None = None, category:
     for col, value in (("cat_macro", macro), ("cat_category", category), ("location_name", merchant)):
         if value is not None:
             rows = rows.filter(F.col(col) == F.lit(value))
-    rows = rows.select("account_id", "item_id", "transaction_date", "location_name", "item_name", "quantity",
-                       "unit_price", "item_total")
+    # Line totals are worked out again after numbering, so that they are not dealt out with the rows.
+    line_total = F.col("unit_price") * F.col("quantity")
+    rows = rows.select("account_id", "item_id", "transaction_date", "location_name", "item_name", "quantity", "unit_price")
     out = position_within(rows, ["account_id"], -F.unix_date("transaction_date"),
                           [F.col("transaction_date").desc(), F.col("item_id").desc()], "row_no",
-                          totals={"n_rows": F.count("*"), "total": F.sum("item_total")})
-    return out.withColumn("total", F.col("total").cast(ITEM_SUM))
+                          totals={"n_rows": F.count("*"), "total": F.sum(line_total)})
+    return out.select(*rows.columns, line_total.alias("item_total"), "n_rows", F.col("total").cast(ITEM_SUM).alias("total"), "row_no")
 
 
 def item_audit_job(spark: SparkSession, root: str) -> DataFrame:
